@@ -12,6 +12,8 @@ open, so a default call covers the whole table.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import events as ev
@@ -19,8 +21,18 @@ from shopflow.operators import metrics as m
 from shopflow.operators import points as pt
 from shopflow.operators import unified as un
 from shopflow.operators import views as vw
-from shopflow.session import read_table, use_utc
-from shopflow.sources.log import parse_log
+from shopflow.plans.dashboard import dashboard
+from shopflow.plans.export import line_protocol
+from shopflow.plans.publish import publish_events as publish
+from shopflow.plans.refresh import refresh_metrics
+from shopflow.plans.serving import sync_serving
+from shopflow.session import read_table, use_utc, work_dir
+from shopflow.sources.lake import scan_raw_lake
+from shopflow.sources.log import parse_log, stream_log
+from shopflow.sources.points import scan_points
+from shopflow.streaming import aggregates as agg
+from shopflow.streaming.ingest import ingest_available, lake_events
+from shopflow.streaming.live import start_live_points, start_preview
 
 # Fixed defaults so that repeated runs give equal results.
 AS_OF = "2026-03-01 00:00:00"      # sync time stamped on snapshot points
@@ -308,3 +320,114 @@ def live_aov(spark, tables_dir, start=None, stop=None):
 
 def top_k_viewed_per_hour(spark, tables_dir, k: int = 5):
     return un.top_k_viewed_per_hour(_measures(spark, tables_dir), k)
+
+
+# ---- streams over the log, run to the end of what it holds ---------------------------------
+
+def _log_stream(spark, tables_dir, **options):
+    use_utc(spark)
+    return stream_log(spark, tables_dir, glob="event_log.parquet", **options)
+
+
+def _await(query):
+    query.awaitTermination()
+    exc = query.exception()
+    if exc is not None:
+        raise exc
+    return query
+
+
+def ingest_log_to_lake(spark, tables_dir):
+    """Stream the whole log into a new raw lake and return the lake's raw columns."""
+    work = work_dir(spark, "ingest_log_to_lake")
+    ingest_available(_log_stream(spark, tables_dir), f"{work}/lake", f"{work}/checkpoint")
+    return lake_events(scan_raw_lake(spark, f"{work}/lake"))
+
+
+def parse_log_preview(spark, tables_dir, out=None):
+    """Show every parsed event per micro-batch (to ``out``, stderr by default).
+
+    Returns the parsed rows that the preview showed, read from the same log.
+    """
+    work = work_dir(spark, "parse_log_preview")
+    stream = _log_stream(spark, tables_dir)
+    _await(start_preview(stream, f"{work}/checkpoint", out=out or sys.stderr,
+                         trigger={"availableNow": True}))
+    return _parsed_log(spark, tables_dir)
+
+
+def live_points_stream(spark, tables_dir, now=NOW):
+    """Stream the log into the speed layer of a new point store; return the stored points."""
+    work = work_dir(spark, "live_points_stream")
+    store = f"{work}/points"
+    _await(start_live_points(_log_stream(spark, tables_dir), store, f"{work}/checkpoint", now,
+                             {"availableNow": True}))
+    return scan_points(spark, store, "speed")
+
+
+def _aggregate_stream(spark, tables_dir, name, build, keys):
+    work = work_dir(spark, name)
+    aggregate = build(_log_stream(spark, tables_dir))
+    _await(agg.start_update_sink(aggregate, f"{work}/result", f"{work}/checkpoint", {"availableNow": True}))
+    return agg.read_update_sink(spark, f"{work}/result", keys)
+
+
+def stream_hourly(spark, tables_dir):
+    return _aggregate_stream(spark, tables_dir, "stream_hourly", agg.hourly_totals, ["window_start"])
+
+
+def stream_late_events(spark, tables_dir):
+    return _aggregate_stream(spark, tables_dir, "stream_late_events", agg.hourly_counts, ["window_start"])
+
+
+def stream_hourly_watermarked(spark, tables_dir, delay: str = "1 hour"):
+    return _aggregate_stream(
+        spark, tables_dir, "stream_hourly_watermarked",
+        lambda log: agg.hourly_counts_watermarked(log, delay), ["window_start"],
+    )
+
+
+def stream_running_totals_by_type(spark, tables_dir):
+    return _aggregate_stream(
+        spark, tables_dir, "stream_running_totals_by_type", agg.running_totals_by_type, ["event_type"]
+    )
+
+
+def stream_running_totals_by_user(spark, tables_dir):
+    return _aggregate_stream(
+        spark, tables_dir, "stream_running_totals_by_user", agg.running_totals_by_user, ["user_id"]
+    )
+
+
+# ---- writing jobs: the lake's metric set, the serving sync, the log and exports ------------
+
+def refresh_batch_metrics(spark, tables_dir, root: str | None = None):
+    """Recompute and publish the thirteen metric tables; returns ``(metric, rows)``."""
+    root = root or work_dir(spark, "metrics")
+    return refresh_metrics(spark, _raw(spark, tables_dir), root)
+
+
+def sync_serving_layer(spark, tables_dir, as_of=AS_OF, write_seq: int = 1,
+                       metric_root: str | None = None, store: str | None = None):
+    """Refresh the metrics, then publish them as batch-layer points; returns the status rows."""
+    work = work_dir(spark, "sync_serving_layer")
+    metric_root = metric_root or f"{work}/metrics"
+    store = store or f"{work}/points"
+    if metric_root.startswith(work):
+        refresh_metrics(spark, _raw(spark, tables_dir), metric_root)
+    return sync_serving(spark, metric_root, store, as_of, write_seq)
+
+
+def publish_events(spark, tables_dir, target: str | None = None):
+    """Append every raw lake event to a JSON-lines log folder; returns the written values."""
+    target = target or f"{work_dir(spark, 'publish_events')}/log"
+    publish(_raw(spark, tables_dir), target)
+    return spark.read.text(target)
+
+
+def export_line_protocol(spark, tables_dir, precision: str = "ns"):
+    return line_protocol(_points(spark, tables_dir), precision)
+
+
+def dashboard_refresh(spark, tables_dir, start=None, stop=None):
+    return dashboard(_points(spark, tables_dir), start, stop)
