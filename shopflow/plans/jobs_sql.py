@@ -383,3 +383,20 @@ STREAM_RUNNING_TOTALS_BY_TYPE_SQL = _with(PARSED) + (
 STREAM_RUNNING_TOTALS_BY_USER_SQL = _with(PARSED) + (
     "SELECT user_id, count(*) AS events FROM parsed GROUP BY user_id"
 )
+
+# ---- export -------------------------------------------------------------------------------
+
+
+def _esc(c: str) -> str:
+    return f"regexp_replace({c}, '([, =])', '\\\\\\1', 'g')"
+
+
+EXPORT_LINE_PROTOCOL_SQL = (
+    f"SELECT {_esc('measurement')} || concat_ws('', "
+    + ", ".join(
+        f"CASE WHEN {t} IS NOT NULL THEN ',{t}=' || {_esc(t)} END"
+        for t in ("event_type", "product_id", "ratio", "stage", "user_id")
+    )
+    + ") || ' ' || field || '=' || CASE WHEN is_int THEN CAST(CAST(trunc(value) AS BIGINT) AS VARCHAR) || 'i' "
+    "ELSE CAST(value AS VARCHAR) END || ' ' || CAST(epoch_ns(time) AS VARCHAR) AS line FROM series_points"
+)
