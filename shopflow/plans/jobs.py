@@ -28,7 +28,7 @@ from shopflow.plans.refresh import refresh_metrics
 from shopflow.plans.serving import sync_serving
 from shopflow.session import read_table, use_utc, work_dir
 from shopflow.sources.lake import scan_raw_lake
-from shopflow.sources.log import parse_log, stream_log
+from shopflow.sources.log import parse_log, stream_table
 from shopflow.sources.points import scan_points
 from shopflow.streaming import aggregates as agg
 from shopflow.streaming.ingest import ingest_available, lake_events
@@ -326,7 +326,7 @@ def top_k_viewed_per_hour(spark, tables_dir, k: int = 5):
 
 def _log_stream(spark, tables_dir, **options):
     use_utc(spark)
-    return stream_log(spark, tables_dir, glob="event_log.parquet", **options)
+    return stream_table(spark, tables_dir, "event_log", **options)
 
 
 def _await(query):

@@ -61,6 +61,26 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet", **options) ->
     return spark.read.options(**options).parquet(path)
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can reach."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str = "event_log", **options) -> DataFrame:
+    """Stream a log table kept as ``<tables_dir>/<name>.parquet``, a folder or a single file.
+
+    A file source watches folders, so a single file is streamed from its
+    parent folder with a file-name filter.
+    """
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    if is_directory(spark, path):
+        return stream_log(spark, path, **options)
+    return stream_log(spark, tables_dir, glob=f"{name}.parquet", **options)
+
+
 def stream_log(
     spark: SparkSession,
     path: str | None = None,

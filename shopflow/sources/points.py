@@ -11,6 +11,7 @@ series and time win when the store is read through
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +32,13 @@ def write_points(points: DataFrame, store: str) -> None:
 
 
 def scan_points(spark: SparkSession, store: str, layer: str | None = None) -> DataFrame:
-    """Open the store, or one layer of it."""
-    points = spark.read.schema(POINT).parquet(store).select(*POINT_COLUMNS)
+    """Open the store, or one layer of it; a store never written to is empty."""
+    try:
+        points = spark.read.schema(POINT).parquet(store).select(*POINT_COLUMNS)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        points = spark.createDataFrame([], POINT)
     if layer is not None:
         points = points.where(F.col("layer") == layer)
     return points
