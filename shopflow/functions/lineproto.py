@@ -41,7 +41,8 @@ CASE WHEN _e >= 0 AND _e < 16 THEN
             ELSE substring(_d, 1, _e + 1) || '.' || substring(_d, _e + 2) END
      WHEN _e < 0 AND _e >= -4 THEN '0.' || repeat('0', -_e - 1) || _d
      ELSE CASE WHEN length(_d) = 1 THEN _d ELSE substring(_d, 1, 1) || '.' || substring(_d, 2) END
-          || 'e' || CASE WHEN _e < 0 THEN '-' ELSE '+' END || lpad(CAST(abs(_e) AS STRING), 2, '0') END
+          || 'e' || CASE WHEN _e < 0 THEN '-' ELSE '+' END
+          || CASE WHEN abs(_e) < 10 THEN '0' ELSE '' END || CAST(abs(_e) AS STRING) END
 """
 _FLOAT = """
 CASE WHEN isnan(_v) THEN 'nan'
