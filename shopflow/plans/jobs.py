@@ -12,8 +12,6 @@ open, so a default call covers the whole table.
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import events as ev
@@ -344,15 +342,14 @@ def ingest_log_to_lake(spark, tables_dir):
     return lake_events(scan_raw_lake(spark, f"{work}/lake"))
 
 
-def parse_log_preview(spark, tables_dir, out=None):
-    """Show every parsed event per micro-batch (to ``out``, stderr by default).
+def parse_log_preview(spark, tables_dir):
+    """Show every parsed event per micro-batch, printed by the executors to standard error.
 
     Returns the parsed rows that the preview showed, read from the same log.
     """
     work = work_dir(spark, "parse_log_preview")
     stream = _log_stream(spark, tables_dir)
-    _await(start_preview(stream, f"{work}/checkpoint", out=out or sys.stderr,
-                         trigger={"availableNow": True}))
+    _await(start_preview(stream, f"{work}/checkpoint", trigger={"availableNow": True}))
     return _parsed_log(spark, tables_dir)
 
 

@@ -11,7 +11,6 @@ parsed events of the same stream.
 from __future__ import annotations
 
 import sys
-from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -56,29 +55,35 @@ def start_live_points(
     return writer.start()
 
 
-def preview_writer(rows: int = 2**31 - 1, out=None):
-    """The micro-batch callback that shows a batch of parsed events, untruncated."""
+def print_rows(batch_id: int, out=None):
+    """Print each row of a partition in full, one line per row, where the partition lives."""
+
+    def show(rows) -> None:
+        target = out if out is not None else sys.stderr
+        for row in rows:
+            print(f"batch {batch_id}: {row!r}", file=target)
+
+    return show
+
+
+def preview_writer(out=None):
+    """The micro-batch callback that shows every parsed event of a batch, untruncated.
+
+    The executors print their own partitions, so no batch is collected to the driver.
+    """
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        target = out if out is not None else sys.stdout
-        with redirect_stdout(target):
-            print(f"-- micro-batch {batch_id}")
-            batch.show(rows, truncate=False)
+        batch.foreachPartition(print_rows(batch_id, out))
 
     return show
 
 
 def start_preview(
-    log_stream: DataFrame, checkpoint: str, rows: int = 2**31 - 1, out=None,
-    trigger: dict | None = None,
+    log_stream: DataFrame, checkpoint: str, out=None, trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Show every parsed, flattened event per micro-batch; nothing is stored.
-
-    Showing brings each batch to the driver, so bound batch sizes with the
-    source's ``maxFilesPerTrigger`` or ``maxOffsetsPerTrigger``.
-    """
+    """Show every parsed, flattened event per micro-batch; nothing is stored."""
     writer = (
-        parse_log(log_stream).writeStream.foreachBatch(preview_writer(rows, out))
+        parse_log(log_stream).writeStream.foreachBatch(preview_writer(out))
         .option("checkpointLocation", checkpoint)
     )
     if trigger:
