@@ -56,23 +56,25 @@ def event_rollup(measures: DataFrame) -> DataFrame:
     return measures.groupBy(*ROLLUP_KEYS).agg(*[F.sum(m).alias(m) for m in MEASURES])
 
 
-def events_by_type(measures: DataFrame) -> DataFrame:
+def _shown(df: DataFrame, ordered: bool, *order) -> DataFrame:
+    """Sort for presentation; stored tables skip the sort, since scans keep no order."""
+    return df.orderBy(*order) if ordered else df
+
+
+def events_by_type(measures: DataFrame, ordered: bool = True) -> DataFrame:
     """Events per exact type (NULL is a group), largest first."""
-    return (
-        measures.groupBy("event_type")
-        .agg(F.sum("n").alias("total_eventos"))
-        .orderBy(F.desc("total_eventos"), F.asc_nulls_last("event_type"))
-    )
+    counts = measures.groupBy("event_type").agg(F.sum("n").alias("total_eventos"))
+    return _shown(counts, ordered, F.desc("total_eventos"), F.asc_nulls_last("event_type"))
 
 
-def events_per_day(measures: DataFrame) -> DataFrame:
+def events_per_day(measures: DataFrame, ordered: bool = True) -> DataFrame:
     """Events per UTC day; days without events have no row."""
-    return measures.groupBy("day").agg(F.sum("n").alias("eventos_por_dia")).orderBy("day")
+    return _shown(measures.groupBy("day").agg(F.sum("n").alias("eventos_por_dia")), ordered, "day")
 
 
-def events_per_hour(measures: DataFrame) -> DataFrame:
+def events_per_hour(measures: DataFrame, ordered: bool = True) -> DataFrame:
     """Events per dated UTC hour (not hour of day)."""
-    return measures.groupBy("hour").agg(F.sum("n").alias("eventos_por_hora")).orderBy("hour")
+    return _shown(measures.groupBy("hour").agg(F.sum("n").alias("eventos_por_hora")), ordered, "hour")
 
 
 def top_viewed_products(measures: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -95,10 +97,10 @@ def view_counts_per_hour(measures: DataFrame) -> DataFrame:
     )
 
 
-def top_viewed_per_hour(measures: DataFrame) -> DataFrame:
+def top_viewed_per_hour(measures: DataFrame, ordered: bool = True) -> DataFrame:
     """Views of every (hour, product) pair, with no limit, most viewed first."""
-    return view_counts_per_hour(measures).orderBy(
-        F.desc("views"), "hour", F.asc_nulls_last("product_id")
+    return _shown(
+        view_counts_per_hour(measures), ordered, F.desc("views"), "hour", F.asc_nulls_last("product_id")
     )
 
 
@@ -112,23 +114,23 @@ def top_products_by_qty(lines: DataFrame, n: int = TOP_N) -> DataFrame:
     )
 
 
-def _revenue(measures: DataFrame, key: str, name: str) -> DataFrame:
-    return (
+def _revenue(measures: DataFrame, key: str, name: str, ordered: bool) -> DataFrame:
+    sums = (
         events_of_type(measures, PURCHASE)
         .groupBy(key)
         .agg(exact_sum_double("total_sum").alias(name), F.sum("n").alias("num_orders"))
-        .orderBy(key)
     )
+    return _shown(sums, ordered, key)
 
 
-def revenue_per_day(measures: DataFrame) -> DataFrame:
+def revenue_per_day(measures: DataFrame, ordered: bool = True) -> DataFrame:
     """Exact purchase revenue and order count per UTC day."""
-    return _revenue(measures, "day", "revenue_dia")
+    return _revenue(measures, "day", "revenue_dia", ordered)
 
 
-def revenue_per_hour(measures: DataFrame) -> DataFrame:
+def revenue_per_hour(measures: DataFrame, ordered: bool = True) -> DataFrame:
     """Exact purchase revenue and order count per dated UTC hour."""
-    return _revenue(measures, "hour", "revenue_hora")
+    return _revenue(measures, "hour", "revenue_hora", ordered)
 
 
 def aov(measures: DataFrame) -> DataFrame:

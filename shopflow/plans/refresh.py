@@ -14,6 +14,9 @@ large share of all events reaches the shuffle as one row per task.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +42,15 @@ METRIC_NAMES = [
     "funnel_ratios",
 ]
 
-# Metrics derived from the hour x type x product rollup.
+# Metrics derived from the hour x type x product rollup; stored tables are not sorted.
 FROM_ROLLUP = {
-    "events_by_type": m.events_by_type,
-    "events_per_day": m.events_per_day,
-    "events_per_hour": m.events_per_hour,
+    "events_by_type": partial(m.events_by_type, ordered=False),
+    "events_per_day": partial(m.events_per_day, ordered=False),
+    "events_per_hour": partial(m.events_per_hour, ordered=False),
     "top_viewed_products": m.top_viewed_products,
-    "top_viewed_per_hour": m.top_viewed_per_hour,
-    "revenue_per_day": m.revenue_per_day,
-    "revenue_per_hour": m.revenue_per_hour,
+    "top_viewed_per_hour": partial(m.top_viewed_per_hour, ordered=False),
+    "revenue_per_day": partial(m.revenue_per_day, ordered=False),
+    "revenue_per_hour": partial(m.revenue_per_hour, ordered=False),
     "aov": m.aov,
     "avg_items_per_order": m.avg_items_per_order,
     "funnel_counts": m.funnel_counts,
@@ -66,21 +69,29 @@ def metric_tables(raw: DataFrame, rollup: DataFrame | None = None) -> dict[str,
     return {name: tables[name] for name in METRIC_NAMES}
 
 
-def refresh_metrics(spark: SparkSession, raw: DataFrame, root: str, run: str | None = None) -> DataFrame:
+def refresh_metrics(
+    spark: SparkSession, raw: DataFrame, root: str, run: str | None = None, parallel: int = 8
+) -> DataFrame:
     """Write all thirteen tables under a new run of ``root``, then publish the run.
 
-    Returns ``(metric, rows)``: the row count of each written table.
+    The tables are written by up to ``parallel`` concurrent Spark jobs. Returns
+    ``(metric, rows)``: the row count of each written table.
     """
     run = run or run_id()
     rollup = m.event_rollup(m.event_measures(ev.timed_events(raw))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    counts = []
+
+    def write(item):
+        name, table = item
+        seen = Observation(name)
+        write_metric_table(table.observe(seen, F.count(F.lit(1)).alias("rows")), root, run, name)
+        return name, int(seen.get["rows"])
+
     try:
-        for name, table in metric_tables(raw, rollup).items():
-            seen = Observation(name)
-            write_metric_table(table.observe(seen, F.count(F.lit(1)).alias("rows")), root, run, name)
-            counts.append((name, int(seen.get["rows"])))
+        rollup.count()
+        with ThreadPoolExecutor(max_workers=parallel) as pool:
+            counts = list(pool.map(write, metric_tables(raw, rollup).items()))
     finally:
         rollup.unpersist()
     commit_run(spark, root, run)

@@ -10,6 +10,7 @@ to the driver.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -32,20 +33,26 @@ def sync_metric(metric: DataFrame, name: str, store: str, as_of, write_seq: int)
 
 
 def sync_serving(
-    spark: SparkSession, metric_root: str, store: str, as_of, write_seq: int
+    spark: SparkSession, metric_root: str, store: str, as_of, write_seq: int, parallel: int = 8
 ) -> DataFrame:
-    """Publish the newest committed metric set; returns ``(metric, points, status)``."""
+    """Publish the newest committed metric set; returns ``(metric, points, status)``.
+
+    Metrics are converted and written by up to ``parallel`` concurrent Spark jobs.
+    """
     run = latest_run(spark, metric_root)
-    rows = []
-    for name in POINT_SPECS:
+
+    def publish(name: str):
         try:
             metric = scan_metric_table(spark, metric_root, name, run)
             if metric is None:
-                rows.append((name, 0, "skipped"))
-                continue
+                return name, 0, "skipped"
             written = sync_metric(metric, name, store, as_of, write_seq)
-            rows.append((name, written, "written" if written else "skipped"))
-        except Exception:  # one failed metric must not stop the others
+            return name, written, "written" if written else "skipped"
+        except Exception:
+            # One failed metric must not stop the others.
             log.exception("sync of metric %s failed", name)
-            rows.append((name, 0, "failed"))
+            return name, 0, "failed"
+
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        rows = list(pool.map(publish, POINT_SPECS))
     return spark.createDataFrame(rows, STATUS_SCHEMA)
