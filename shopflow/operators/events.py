@@ -31,8 +31,13 @@ def valid_events(df: DataFrame, ts: str = "ts") -> DataFrame:
 def timed_events(raw: DataFrame) -> DataFrame:
     """Raw events with a usable time, plus ``ts``, ``day`` and ``hour``.
 
-    Repeated rows stay; nothing else is filtered.
+    Repeated rows stay; nothing else is filtered. A lake written by the
+    streaming ingest already stores ``ts`` and the ``day`` partition under the
+    same rules; they are reused, so filters on ``day`` prune whole partitions.
     """
+    if {"ts", "day"} <= set(raw.columns):
+        stored = valid_events(raw.select(*RAW_COLUMNS, "ts", "day"))
+        return stored.withColumn("hour", hour_label("ts"))
     base = raw.select(*RAW_COLUMNS)
     return time_buckets(valid_events(with_event_time(base)))
 

@@ -23,8 +23,14 @@ def _hour(df: DataFrame) -> DataFrame:
 
 
 def _split(batch: DataFrame, live: DataFrame, cutoff):
+    """Batch rows before the cutoff, live rows from it on.
+
+    The batch side also bounds ``day``, which lets a day-partitioned lake skip
+    every partition after the cutoff's day.
+    """
     cut = time_lit(cutoff)
-    return _hour(batch.where(F.col("ts") < cut)), _hour(live.where(F.col("ts") >= cut))
+    before = batch.where((F.col("ts") < cut) & (F.col("day") <= F.date_format(cut, "yyyy-MM-dd")))
+    return _hour(before), _hour(live.where(F.col("ts") >= cut))
 
 
 def unified_revenue_hourly(batch: DataFrame, live: DataFrame, cutoff) -> DataFrame:

@@ -390,6 +390,13 @@ def stream_running_totals_by_type(spark, tables_dir):
     )
 
 
+def stream_running_totals_by_product(spark, tables_dir):
+    return _aggregate_stream(
+        spark, tables_dir, "stream_running_totals_by_product", agg.running_totals_by_product,
+        ["product_id"],
+    )
+
+
 def stream_running_totals_by_user(spark, tables_dir):
     return _aggregate_stream(
         spark, tables_dir, "stream_running_totals_by_user", agg.running_totals_by_user, ["user_id"]

@@ -380,6 +380,10 @@ STREAM_RUNNING_TOTALS_BY_TYPE_SQL = _with(PARSED) + (
     "SELECT event_type, count(*) AS events, CAST(sum(total) AS DOUBLE) AS total, "
     "CAST(sum(total) AS DOUBLE) / nullif(count(total), 0) AS mean_total FROM parsed GROUP BY event_type"
 )
+STREAM_RUNNING_TOTALS_BY_PRODUCT_SQL = _with(PARSED) + (
+    "SELECT coalesce(CAST(product_id AS VARCHAR), 'none') AS product_id, count(*) AS events, "
+    "CAST(sum(total) AS DOUBLE) AS total FROM parsed GROUP BY 1"
+)
 STREAM_RUNNING_TOTALS_BY_USER_SQL = _with(PARSED) + (
     "SELECT user_id, count(*) AS events FROM parsed GROUP BY user_id"
 )

@@ -61,18 +61,33 @@ def hourly_counts_watermarked(log: DataFrame, delay: str = "1 hour") -> DataFram
     )
 
 
-def running_totals_by_type(log: DataFrame) -> DataFrame:
-    """Per exact event type, over all messages: count, exact sales sum and mean sale total."""
-    return parse_log(log, with_items=False).groupBy("event_type").agg(
+def running_totals(log: DataFrame, *keys: str) -> DataFrame:
+    """Per key (NULL is a group), over all messages: count, exact sales sum and mean sale total."""
+    return parse_log(log, with_items=False).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("events"),
         exact_sum_double("total").alias("total"),
         F.try_divide(F.sum("total").cast("double"), F.count("total").cast("double")).alias("mean_total"),
     )
 
 
+def running_totals_by_type(log: DataFrame) -> DataFrame:
+    """Per exact event type: count, exact sales sum and mean sale total."""
+    return running_totals(log, "event_type")
+
+
+def running_totals_by_product(log: DataFrame) -> DataFrame:
+    """Per product tag of the speed layer (``none`` for purchases): count and exact sales sum."""
+    parsed = parse_log(log, with_items=False).withColumn(
+        "product_id", F.coalesce(F.col("product_id").cast("string"), F.lit("none"))
+    )
+    return parsed.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("events"), exact_sum_double("total").alias("total")
+    )
+
+
 def running_totals_by_user(log: DataFrame) -> DataFrame:
-    """Per user (NULL is a group), over all messages: the number of messages."""
-    return parse_log(log, with_items=False).groupBy("user_id").agg(F.count(F.lit(1)).alias("events"))
+    """Per user (NULL is a group): the number of messages, ranked when read."""
+    return running_totals(log, "user_id").select("user_id", "events")
 
 
 def update_writer(path: str):
