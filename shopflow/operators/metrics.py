@@ -67,12 +67,12 @@ def events_by_type(measures: DataFrame, ordered: bool = True) -> DataFrame:
     return _shown(counts, ordered, F.desc("total_eventos"), F.asc_nulls_last("event_type"))
 
 
-def events_per_day(measures: DataFrame, ordered: bool = True) -> DataFrame:
+def events_per_day(measures: DataFrame, ordered: bool = False) -> DataFrame:
     """Events per UTC day; days without events have no row."""
     return _shown(measures.groupBy("day").agg(F.sum("n").alias("eventos_por_dia")), ordered, "day")
 
 
-def events_per_hour(measures: DataFrame, ordered: bool = True) -> DataFrame:
+def events_per_hour(measures: DataFrame, ordered: bool = False) -> DataFrame:
     """Events per dated UTC hour (not hour of day)."""
     return _shown(measures.groupBy("hour").agg(F.sum("n").alias("eventos_por_hora")), ordered, "hour")
 
@@ -123,12 +123,12 @@ def _revenue(measures: DataFrame, key: str, name: str, ordered: bool) -> DataFra
     return _shown(sums, ordered, key)
 
 
-def revenue_per_day(measures: DataFrame, ordered: bool = True) -> DataFrame:
+def revenue_per_day(measures: DataFrame, ordered: bool = False) -> DataFrame:
     """Exact purchase revenue and order count per UTC day."""
     return _revenue(measures, "day", "revenue_dia", ordered)
 
 
-def revenue_per_hour(measures: DataFrame, ordered: bool = True) -> DataFrame:
+def revenue_per_hour(measures: DataFrame, ordered: bool = False) -> DataFrame:
     """Exact purchase revenue and order count per dated UTC hour."""
     return _revenue(measures, "hour", "revenue_hora", ordered)
 

@@ -42,7 +42,7 @@ def unified_revenue_hourly(batch: DataFrame, live: DataFrame, cutoff) -> DataFra
             exact_sum_double("total").alias("revenue")
         ).withColumn("layer", F.lit(layer))
 
-    return per_hour(b, "batch").unionByName(per_hour(s, "speed")).orderBy("hour")
+    return per_hour(b, "batch").unionByName(per_hour(s, "speed"))
 
 
 def unified_events_hourly(batch: DataFrame, live: DataFrame, cutoff) -> DataFrame:
@@ -54,7 +54,7 @@ def unified_events_hourly(batch: DataFrame, live: DataFrame, cutoff) -> DataFram
             F.count(F.lit(1)).alias("events")
         ).withColumn("layer", F.lit(layer))
 
-    return per_hour(b, "batch").unionByName(per_hour(s, "speed")).orderBy("hour")
+    return per_hour(b, "batch").unionByName(per_hour(s, "speed"))
 
 
 def unified_events_by_type(batch: DataFrame, live: DataFrame, cutoff) -> DataFrame:
@@ -71,7 +71,6 @@ def unified_events_by_type(batch: DataFrame, live: DataFrame, cutoff) -> DataFra
         per_type[0].unionByName(per_type[1])
         .groupBy("event_type")
         .agg(F.sum("total").cast("bigint").alias("total"))
-        .orderBy(F.desc("total"), F.asc_nulls_last("event_type"))
     )
 
 
@@ -146,8 +145,4 @@ def top_k_viewed_per_hour(measures: DataFrame, k: int = 5) -> DataFrame:
     """
     counts = view_counts_per_hour(measures)
     w = Window.partitionBy("hour").orderBy(F.desc("views"), F.asc_nulls_last("product_id"))
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .orderBy("hour", "rank")
-    )
+    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -48,7 +48,7 @@ def _hour_windows(df: DataFrame, stop, agg) -> DataFrame:
 
 def batch_revenue_hourly(points, start=None, stop=None) -> DataFrame:
     s = select_series(points, BATCH, "revenue_per_hour", "revenue", start, stop)
-    return label_layer(s.select("time", "value"), BATCH).orderBy("time")
+    return label_layer(s.select("time", "value"), BATCH)
 
 
 def live_revenue_hourly(points, start=None, stop=None) -> DataFrame:
@@ -58,12 +58,12 @@ def live_revenue_hourly(points, start=None, stop=None) -> DataFrame:
 
 def batch_revenue_daily(points, start=None, stop=None) -> DataFrame:
     s = select_series(points, BATCH, "revenue_per_day", "revenue", start, stop)
-    return s.select("time", "value").orderBy("time")
+    return s.select("time", "value")
 
 
 def batch_events_hourly(points, start=None, stop=None) -> DataFrame:
     s = select_series(points, BATCH, "events_per_hour", "event_count", start, stop)
-    return s.select("time", "value").orderBy("time")
+    return s.select("time", "value")
 
 
 def live_events_hourly(points, start=None, stop=None) -> DataFrame:
