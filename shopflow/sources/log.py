@@ -28,9 +28,14 @@ def decode_payload(log: DataFrame) -> DataFrame:
 
 
 def parse_envelope(json: Column | str) -> Column:
-    """Parse message text against the fixed envelope schema."""
+    """Parse message text against the fixed envelope schema.
+
+    Spark's permissive parser keeps the fields it read before a syntax error,
+    so a truncated message would keep its id and time. Only text that is one
+    complete JSON object is parsed; anything else gives NULL.
+    """
     c = F.col(json) if isinstance(json, str) else json
-    return F.from_json(c, ENVELOPE)
+    return F.when(F.json_object_keys(c).isNotNull(), F.from_json(c, ENVELOPE))
 
 
 def flatten_events(parsed: DataFrame, root: str = "root", with_items: bool = True) -> DataFrame:

@@ -91,3 +91,13 @@ def test_clean_lines_survive_encoding(spark, line):
     raw = parse_log(log_frame(spark, [line]))
     again = parse_log(encode_events(raw).select(F.col("value").cast("binary").alias("value")))
     assert raw.collect() == again.collect()
+
+
+def test_truncated_after_whole_fields_is_all_null(spark):
+    # Made-up message cut off after two complete fields.
+    lines = ['{"id": "t1", "timestamp": "2026-02-26T17:15:26", "data": {"',
+             '{"id": "t2", "timestamp": "2026-02-26T17:15:26"',
+             '{"id": "t3", "timestamp": "2026-02-26T17:15:26", "data": {}}']
+    rows = parse_log(log_frame(spark, lines)).collect()
+    assert all(v is None for v in rows[0]) and all(v is None for v in rows[1])
+    assert rows[2].id == "t3"
