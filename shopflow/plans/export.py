@@ -16,5 +16,5 @@ def line_protocol(points: DataFrame, precision: str = "ns") -> DataFrame:
 
 
 def write_line_protocol(points: DataFrame, path: str, precision: str = "ns") -> None:
-    """Write the lines as text files (one line per point), compressed per file."""
-    line_protocol(points, precision).write.mode("overwrite").option("compression", "gzip").text(path)
+    """Write the lines as gzip text files (one line per point) into a new folder ``path``."""
+    line_protocol(points, precision).write.option("compression", "gzip").text(path)

@@ -28,7 +28,8 @@ def sync_metric(metric: DataFrame, name: str, store: str, as_of, write_seq: int)
     """Write one metric's points; returns how many were written."""
     points = as_stored(metric_points(metric, POINT_SPECS[name], as_of), "batch", write_seq)
     seen = Observation(f"sync-{name}")
-    write_points(points.observe(seen, F.count(F.lit(1)).alias("points")), store)
+    observed = points.observe(seen, F.count(F.lit(1)).alias("points"))
+    write_points(observed, store, "batch", POINT_SPECS[name].measurement, write_seq)
     return int(seen.get["points"])
 
 

@@ -29,8 +29,9 @@ def run_dir(root: str, run: str) -> str:
 
 
 def write_metric_table(df: DataFrame, root: str, run: str, name: str) -> str:
+    """Write one table of a run; a run's folders are new, so nothing is replaced."""
     path = f"{run_dir(root, run)}/{name}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return path
 
 

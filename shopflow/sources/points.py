@@ -2,11 +2,11 @@
 
 Layout: ``<store>/layer=<layer>/measurement=<measurement>/write_seq=<n>/``.
 Queries name a layer and a measurement, so partition pruning skips the rest
-of the store. A write replaces exactly the partitions it touches (dynamic
-partition overwrite), so retrying a sync run or a micro-batch with the same
-``write_seq`` rewrites its own points and nothing else. Later writes of a
-series and time win when the store is read through
-:func:`shopflow.operators.points.upsert_points`.
+of the store. Writes only append: later writes of a series and time win when
+the store is read through :func:`shopflow.operators.points.upsert_points`,
+and a sync or micro-batch replayed with the same ``write_seq`` appends the
+same rows again, which that resolution collapses. A write that fails commits
+no files.
 """
 
 from __future__ import annotations
@@ -20,15 +20,25 @@ from shopflow.schema import POINT, POINT_COLUMNS
 PARTITIONS = ["layer", "measurement", "write_seq"]
 
 
-def write_points(points: DataFrame, store: str) -> None:
-    """Store points (all point columns), replacing only the partitions they touch."""
-    (
-        points.select(*POINT_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*PARTITIONS)
-        .parquet(store)
-    )
+def partition_path(store: str, layer: str, measurement: str, write_seq: int) -> str:
+    return f"{store.rstrip('/')}/layer={layer}/measurement={measurement}/write_seq={int(write_seq)}"
+
+
+def write_points(points: DataFrame, store: str, layer: str | None = None,
+                 measurement: str | None = None, write_seq: int | None = None) -> None:
+    """Append points (all point columns) to the store.
+
+    When the caller names the one layer, measurement and write sequence of
+    the points, they go straight into that partition's folder, so writers of
+    different partitions can run at the same time.
+    """
+    if layer is not None and measurement is not None and write_seq is not None:
+        data = [c for c in POINT_COLUMNS if c not in PARTITIONS]
+        points.select(*data).write.mode("append").parquet(
+            partition_path(store, layer, measurement, write_seq)
+        )
+        return
+    points.select(*POINT_COLUMNS).write.mode("append").partitionBy(*PARTITIONS).parquet(store)
 
 
 def scan_points(spark: SparkSession, store: str, layer: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Live aggregates kept current from the log stream.
 
 The aggregates run in ``update`` mode: each micro-batch emits only the groups
-it changed. The sink writes those rows into a folder per batch id (a retried
-batch rewrites its own folder), and readers take the newest row per key, so
-the stored result is always the latest value of every group.
+it changed. The sink appends those rows under a folder per batch id, and
+readers take the newest row per key, so the stored result is always the
+latest value of every group. A batch replayed after a crash appends the same
+rows again under the same id, which the read collapses.
 
 Without a watermark every group's state is kept, so late messages still
 change the hour they belong to; state then grows with the number of hours or
@@ -94,7 +95,7 @@ def update_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
 
     return write
 

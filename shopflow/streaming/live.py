@@ -1,11 +1,12 @@
 """The speed layer: live log messages become sales points in the point store.
 
-Each non-empty micro-batch is converted on the executors and written to the
-point store with the micro-batch id as ``write_seq``. The write replaces only
-that batch's partition, so a batch that fails is retried by the stream
-(after a restart, from the checkpoint) and rewrites its own points; a write
-error fails the batch instead of being lost. An optional preview shows the
-parsed events of the same stream.
+Each non-empty micro-batch is converted on the executors and appended to the
+point store with the micro-batch id as ``write_seq``. A write error fails the
+batch instead of being lost; after a restart the stream replays the batch
+from the checkpoint. A replayed batch appends the same points again under
+the same ``write_seq``, and reads collapse them. With a fixed ``now``, that
+holds for messages without a usable time as well. An optional preview shows
+the parsed events of the same stream.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ def points_writer(store: str, now=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        write_points(live_points(batch, now, batch_id), store)
+        write_points(live_points(batch, now, batch_id), store, "speed", "sales", batch_id)
 
     return write
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import shopflow.plans.serving as serving
 from shopflow.operators import views
+from shopflow.operators.points import upsert_points
 from shopflow.plans import jobs
 from shopflow.plans.refresh import METRIC_NAMES, refresh_metrics
 from shopflow.session import read_table
@@ -86,9 +87,11 @@ def test_later_sync_replaces_values(spark, tables):
     assert [(r.time.day, r.value) for r in daily] == [(25, 160.49), (26, 70.01)]
     latest = views.latest_funnel_counts(pts).collect()
     assert {r.time.day for r in latest} == {2}
-    # Retrying sync 2 rewrites its own partitions only.
+    # Replaying sync 2 appends identical rows, which the resolution collapses.
+    resolved = upsert_points(scan_points(spark, store)).count()
     serving.sync_serving(spark, root, store, "2026-03-02 00:00:00", 2)
-    assert scan_points(spark, store).count() == stored
+    assert scan_points(spark, store).count() > stored
+    assert upsert_points(scan_points(spark, store)).count() == resolved
 
 
 def test_sync_of_an_empty_lake_skips_every_metric_with_no_rows(spark):

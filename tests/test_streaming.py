@@ -89,11 +89,11 @@ def test_failed_point_write_is_retried_after_restart(spark, scratch, monkeypatch
     real_write = live.write_points
     calls = {"n": 0}
 
-    def flaky(points, path):
+    def flaky(points, path, *where):
         calls["n"] += 1
         if calls["n"] == 1:
             raise OSError("store unavailable")
-        real_write(points, path)
+        real_write(points, path, *where)
 
     monkeypatch.setattr(live, "write_points", flaky)
     first = live.start_live_points(stream_log(spark, log_dir), store, cp, "2026-03-10",
