@@ -71,14 +71,24 @@ def live_events_hourly(points, start=None, stop=None) -> DataFrame:
     return _hour_windows(s, stop, F.count(F.lit(1)))
 
 
+def latest_by(points: DataFrame, *keys: str) -> DataFrame:
+    """Per key, the greatest time and its value (the highest value if several share it).
+
+    Two hash aggregations: the highest value per key and time, then the value
+    at the greatest time, which is unique per key by then. A key with few
+    values (three funnel stages) still spreads over many tasks in the first
+    step, because times are many.
+    """
+    per_time = points.groupBy(*keys, "time").agg(F.max("value").alias("value"))
+    return per_time.groupBy(*keys).agg(
+        F.max("time").alias("time"), F.max_by("value", "time").alias("value")
+    )
+
+
 def _latest_per(points, measurement, field, tag, start, stop) -> DataFrame:
     """Per tag value, the point with the greatest time (stale members included)."""
     s = select_series(points, BATCH, measurement, field, start, stop)
-    return (
-        s.groupBy(tag)
-        .agg(F.max(F.struct("time", "value")).alias("p"))
-        .select(tag, "p.time", "p.value")
-    )
+    return latest_by(s, tag).select(tag, "time", "value")
 
 
 def latest_events_by_type(points, start=None, stop=None) -> DataFrame:
@@ -110,11 +120,7 @@ def latest_funnel_ratios(points, start=None, stop=None) -> DataFrame:
 def latest_aov(points, start=None, stop=None) -> DataFrame:
     """The latest stored order value; no row when no point is in range."""
     s = select_series(points, BATCH, "aov", "avg_order_value", start, stop)
-    return (
-        s.agg(F.max(F.struct("time", "value")).alias("p"))
-        .where(F.col("p").isNotNull())
-        .select("p.time", "p.value")
-    )
+    return latest_by(s).where(F.col("time").isNotNull()).select("time", "value")
 
 
 def live_mean_total(points, start=None, stop=None) -> DataFrame:

@@ -7,7 +7,6 @@ streaming checkpoints put them under the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from datetime import datetime, timezone
@@ -59,12 +58,3 @@ def run_id() -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new folder for one run of a job, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}/{run_id()}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be used by Python code."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

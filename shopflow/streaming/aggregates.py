@@ -118,5 +118,6 @@ def read_update_sink(spark: SparkSession, path: str, keys: list[str]) -> DataFra
     """The newest row of every key written by :func:`start_update_sink`."""
     rows = spark.read.parquet(path)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    newest = F.max(F.struct(F.col("batch_id"), *[F.col(c) for c in values])).alias("r")
-    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
+    # Rows of one key and batch are equal (a replay appends the same rows).
+    newest = [F.max_by(c, "batch_id").alias(c) for c in values]
+    return rows.groupBy(*keys).agg(*newest)

@@ -67,3 +67,15 @@ def test_per_hour_ranking_limits_groups_before_the_window(spark, sf001):
 def test_newest_snapshot_broadcasts_one_row(spark, sf001):
     text = plan(jobs.latest_snapshot(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
+
+
+@pytest.mark.parametrize("name", ["upsert_points", "latest_top_users", "latest_aov", "latest_snapshot",
+                                  "live_revenue_hourly", "events_by_type", "top_users"])
+def test_aggregations_hash_without_sorting(spark, sf001, name):
+    text = plan(getattr(jobs, name)(spark, sf001))
+    assert "SortAggregate" not in text and "HashAggregate" in text
+
+
+def test_rewrite_resolution_shuffles_once(spark, sf001):
+    text = plan(jobs.upsert_points(spark, sf001))
+    assert text.count("Exchange (") == 1
