@@ -81,8 +81,8 @@ def live_events(spark, tables_dir, now=NOW):
 
 # ---- the thirteen metrics -------------------------------------------------------------
 
-def events_by_type(spark, tables_dir):
-    return m.events_by_type(_measures(spark, tables_dir))
+def events_by_type(spark, tables_dir, ordered: bool = True):
+    return m.events_by_type(_measures(spark, tables_dir), ordered)
 
 
 def events_per_day(spark, tables_dir):
@@ -97,8 +97,8 @@ def top_viewed_products(spark, tables_dir, n: int = m.TOP_N):
     return m.top_viewed_products(_measures(spark, tables_dir), n)
 
 
-def top_viewed_per_hour(spark, tables_dir):
-    return m.top_viewed_per_hour(_measures(spark, tables_dir))
+def top_viewed_per_hour(spark, tables_dir, ordered: bool = True):
+    return m.top_viewed_per_hour(_measures(spark, tables_dir), ordered)
 
 
 def top_products_by_qty(spark, tables_dir, n: int = m.TOP_N):
@@ -152,8 +152,14 @@ METRICS = {
 
 # ---- metrics as points ----------------------------------------------------------------
 
+# Metrics whose rows are shown in order; points need no order.
+SHOWN_IN_ORDER = {"events_by_type", "top_viewed_per_hour"}
+
+
 def _metric_points(name: str, spark, tables_dir, as_of):
-    return pt.metric_points(METRICS[name](spark, tables_dir), pt.POINT_SPECS[name], as_of)
+    job = METRICS[name]
+    table = job(spark, tables_dir, ordered=False) if name in SHOWN_IN_ORDER else job(spark, tables_dir)
+    return pt.metric_points(table, pt.POINT_SPECS[name], as_of)
 
 
 def points_revenue_per_day(spark, tables_dir, as_of=AS_OF):
