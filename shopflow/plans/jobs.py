@@ -372,7 +372,7 @@ def _aggregate_stream(spark, tables_dir, name, build, keys):
     work = work_dir(spark, name)
     aggregate = build(_log_stream(spark, tables_dir))
     _await(agg.start_update_sink(aggregate, f"{work}/result", f"{work}/checkpoint", {"availableNow": True}))
-    return agg.read_update_sink(spark, f"{work}/result", keys)
+    return agg.read_update_sink(spark, f"{work}/result", keys, aggregate.schema)
 
 
 def stream_hourly(spark, tables_dir):

@@ -20,8 +20,13 @@ from shopflow.schema import LAKE
 
 
 def scan_raw_lake(spark: SparkSession, path: str) -> DataFrame:
-    """All committed raw events of a lake written by the streaming ingest."""
-    return spark.read.schema(LAKE).parquet(path)
+    """All committed raw events of a lake written by the streaming ingest (empty if none)."""
+    try:
+        return spark.read.schema(LAKE).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], LAKE)
 
 
 def run_dir(root: str, run: str) -> str:

@@ -16,9 +16,11 @@ later than it are dropped too.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shopflow.functions.time import event_time
 from shopflow.functions.values import exact_sum_double
@@ -114,9 +116,19 @@ def start_update_sink(
     return writer.start()
 
 
-def read_update_sink(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """The newest row of every key written by :func:`start_update_sink`."""
-    rows = spark.read.parquet(path)
+def read_update_sink(
+    spark: SparkSession, path: str, keys: list[str], schema: StructType | None = None
+) -> DataFrame:
+    """The newest row of every key written by :func:`start_update_sink`.
+
+    ``schema`` (the aggregate's) gives an empty result when no batch wrote rows.
+    """
+    try:
+        rows = spark.read.parquet(path)
+    except AnalysisException as err:
+        if schema is None or "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     # Rows of one key and batch are equal (a replay appends the same rows).
     newest = [F.max_by(c, "batch_id").alias(c) for c in values]
