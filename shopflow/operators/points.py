@@ -164,19 +164,12 @@ def upsert_points(points: DataFrame) -> DataFrame:
 
     NULL tags equal each other. Applying it twice changes nothing.
 
-    The points are shuffled once, by series and time. Two hash aggregations
-    with fixed-width buffers then run in place: the highest value per write
-    sequence, then the row of the highest write sequence, which is unique by
-    then. There is no sort on either side of the shuffle.
+    One aggregation keeps the greatest ``(write_seq, value, is_int)`` per series
+    and time. It combines map-side before its single shuffle, so copies of one
+    point (a replayed batch, or many unparseable messages stamped with the same
+    time) reach the shuffle once per task. The struct buffer makes the
+    aggregation sort-based; hash aggregation would need a second full shuffle.
     """
     keys = SERIES + ["time"]
-    per_seq = (
-        points.repartition(*keys)
-        .groupBy(*keys, "write_seq")
-        .agg(F.max("value").alias("value"), F.max_by("is_int", "value").alias("is_int"))
-    )
-    return per_seq.groupBy(*keys).agg(
-        F.max_by("value", "write_seq").alias("value"),
-        F.max_by("is_int", "write_seq").alias("is_int"),
-        F.max("write_seq").alias("write_seq"),
-    )
+    latest = F.max(F.struct("write_seq", "value", "is_int")).alias("w")
+    return points.groupBy(*keys).agg(latest).select(*keys, "w.value", "w.is_int", "w.write_seq")

@@ -69,13 +69,21 @@ def test_newest_snapshot_broadcasts_one_row(spark, sf001):
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
 
 
-@pytest.mark.parametrize("name", ["upsert_points", "latest_top_users", "latest_aov", "latest_snapshot",
-                                  "live_revenue_hourly", "events_by_type", "top_users"])
+@pytest.mark.parametrize("name", ["events_by_type", "top_users", "revenue_per_hour", "top_products_by_revenue",
+                                  "unified_events_by_type", "live_aov"])
 def test_aggregations_hash_without_sorting(spark, sf001, name):
     text = plan(getattr(jobs, name)(spark, sf001))
     assert "SortAggregate" not in text and "HashAggregate" in text
 
 
-def test_rewrite_resolution_shuffles_once(spark, sf001):
-    text = plan(jobs.upsert_points(spark, sf001))
+@pytest.mark.parametrize("name", ["latest_top_users", "latest_aov", "live_revenue_hourly", "live_mean_total"])
+def test_only_the_rewrite_resolution_sorts(spark, sf001, name):
+    text = plan(getattr(jobs, name)(spark, sf001)).split("\n\n")[0]
+    assert text.count("SortAggregate") == 2        # partial and final of the resolution
+
+
+def test_rewrite_resolution_combines_before_one_shuffle(spark, sf001):
+    text = plan(jobs.upsert_points(spark, sf001)).split("\n\n")[0]
     assert text.count("Exchange (") == 1
+    exchange = text.index("Exchange (")
+    assert "SortAggregate" in text[exchange:]      # the partial aggregate sits below the shuffle
