@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the table-level jobs, used to test them.
+"""Independent SQL (DuckDB dialect) for the table-level jobs, used to test them.
 
 Each constant is one self-contained query over views named after the tables
 (``shop_events``, ``event_log``, ``series_points``), written independently of

@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result as multisets of rows."""
+"""Comparing a Spark result with a DuckDB result as multisets of rows."""
 
 from __future__ import annotations
 
@@ -63,6 +63,6 @@ def assert_same_rows(spark_rows, duck, columns=None):
         assert list(columns) == list(dcols), (columns, dcols)
     left = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=repr)
     right = sorted((tuple(_norm(v) for v in r) for r in drows), key=repr)
-    assert len(left) == len(right), f"{len(left)} rows from Spark, {len(right)} from the reference"
+    assert len(left) == len(right), f"{len(left)} rows from Spark, {len(right)} from DuckDB"
     bad = [(a, b) for a, b in zip(left, right) if not _close(a, b)]
     assert not bad, f"{len(bad)} rows differ, first: {bad[0]}"

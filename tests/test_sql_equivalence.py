@@ -1,4 +1,4 @@
-"""Each table-level job equals its DuckDB reference query on the sf0.01 tables."""
+"""Each table-level job equals its independent DuckDB query on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import pytest
 from shopflow.plans import jobs, jobs_sql
 from tests.compare import assert_same_rows, duck_rows
 
-# job name -> reference query
+# job name -> DuckDB query
 CASES = {
     name: getattr(jobs_sql, f"{name.upper()}_SQL")
     for name in [
@@ -32,7 +32,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference(spark, data_dir, name):
+def test_job_matches_sql(spark, data_dir, name):
     for sf in ("sf0.01",):
         tables = f"{data_dir}/{sf}"
         result = getattr(jobs, name)(spark, tables)
@@ -41,7 +41,7 @@ def test_job_matches_reference(spark, data_dir, name):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_on_odd_rows(spark, data_dir, name):
+def test_job_matches_sql_on_odd_rows(spark, data_dir, name):
     tables = f"{data_dir}/odd"
     result = getattr(jobs, name)(spark, tables)
     assert_same_rows(result.collect(), duck_rows(tables, CASES[name]), result.columns)

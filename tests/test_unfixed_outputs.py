@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against a plain batch computation of the same result."""
+"""Queries without an SQL formulation, checked against a plain batch computation of the same result."""
 
 from __future__ import annotations
 
