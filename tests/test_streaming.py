@@ -120,3 +120,32 @@ def test_messages_without_time_get_now(spark):
         ("unknown", "none", "quantity", 0.0), ("unknown", "none", "total", 0.0),
     ]
     assert {r.write_seq for r in pts} == {4}
+
+
+def test_fanout_feeds_points_and_preview_from_one_stream(spark, scratch, capsys):
+    log_dir, store = f"{scratch}/log", f"{scratch}/points"
+    log_frame(spark, CLEAN).coalesce(1).write.parquet(log_dir)
+    queries = live.start_fanout(stream_log(spark, log_dir), store, f"{scratch}/cp", "2026-03-10",
+                                preview=True, trigger={"availableNow": True})
+    assert len(queries) == 2
+    for q in queries:
+        q.awaitTermination()
+    live.stop_all(queries)
+    assert scan_points(spark, store, "speed").count() == 2 * len(CLEAN)
+
+
+def test_publish_stream_replays_the_lake(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from shopflow.plans.publish import publish_stream
+    from shopflow.schema import RAW
+    from shopflow.sources.log import parse_log
+
+    raw = parse_log(log_frame(spark, CLEAN + ["{oops"]))
+    raw.coalesce(1).write.parquet(f"{scratch}/raw")
+    stream = spark.readStream.schema(RAW).parquet(f"{scratch}/raw")
+    q = publish_stream(stream, f"{scratch}/published", f"{scratch}/cp", trigger={"availableNow": True})
+    q.awaitTermination()
+    back = parse_log(spark.read.text(f"{scratch}/published").select(F.col("value").cast("binary").alias("value")))
+    assert back.count() == raw.count() == len(CLEAN) + 1
+    assert back.exceptAll(raw).count() == 0
