@@ -84,8 +84,3 @@ def live_events(parsed: DataFrame, now=None) -> DataFrame:
         F.coalesce(F.col("total").cast("double"), F.lit(0.0)).alias("total"),
         F.coalesce(event_time("timestamp"), now_col).alias("event_time"),
     )
-
-
-def timed_live_events(parsed: DataFrame) -> DataFrame:
-    """Parsed log messages with a usable time, labelled like the batch layer."""
-    return timed_events(parsed)
