@@ -149,3 +149,15 @@ def test_publish_stream_replays_the_lake(spark, scratch):
     back = parse_log(spark.read.text(f"{scratch}/published").select(F.col("value").cast("binary").alias("value")))
     assert back.count() == raw.count() == len(CLEAN) + 1
     assert back.exceptAll(raw).count() == 0
+
+
+def test_text_log_round_trip_through_the_ingest(spark, scratch, data_dir):
+    from shopflow.plans.publish import publish_events
+    from shopflow.schema import RAW_COLUMNS
+
+    raw = spark.read.parquet(f"{data_dir}/odd/shop_events.parquet")
+    publish_events(raw, f"{scratch}/log")
+    ingest_available(stream_log(spark, f"{scratch}/log", fmt="text"), f"{scratch}/lake", f"{scratch}/cp")
+    lake = scan_raw_lake(spark, f"{scratch}/lake").select(*RAW_COLUMNS)
+    assert lake.count() == raw.count()
+    assert lake.exceptAll(raw).count() == 0 and raw.exceptAll(lake).count() == 0
