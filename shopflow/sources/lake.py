@@ -2,7 +2,7 @@
 
 Metric tables are written as a *set*: every refresh writes all tables into a
 new run folder ``<root>/run=<id>/<metric>`` and, only after every table is
-complete, appends one row naming the run to the commit log ``<root>/_runs``.
+complete, adds one row naming the run to the commit log ``<root>/_runs``.
 Readers open the newest committed run, so they never see old and new tables
 mixed, and a failed refresh leaves the previous set in place. Old runs stay
 until an operator removes them.
@@ -41,16 +41,20 @@ def write_metric_table(df: DataFrame, root: str, run: str, name: str) -> str:
 
 
 def commit_run(spark: SparkSession, root: str, run: str) -> None:
-    """Publish a run: readers switch to it once this row is written."""
+    """Publish a run: readers switch to it once its commit row is written.
+
+    Each commit row goes into a folder of its own, so refreshes that finish at
+    the same time do not share a write.
+    """
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     row = spark.createDataFrame([(run, now)], "run string, committed_at timestamp")
-    row.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/_runs")
+    row.coalesce(1).write.parquet(f"{root.rstrip('/')}/_runs/commit={run}")
 
 
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """Id of the newest committed run, or None when nothing was published."""
     try:
-        runs = spark.read.parquet(f"{root.rstrip('/')}/_runs")
+        runs = spark.read.schema("run string, committed_at timestamp").parquet(f"{root.rstrip('/')}/_runs")
     except AnalysisException:
         return None
     newest = runs.agg(F.max("run").alias("run")).first()

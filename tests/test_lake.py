@@ -102,3 +102,16 @@ def test_sync_of_an_empty_lake_skips_every_metric_with_no_rows(spark):
     assert status["revenue_per_day"] == "skipped"
     assert status["funnel_counts"] == "written"      # three zero counts are still points
     assert status["aov"] == "skipped"                # a NULL mean gives no point
+
+
+def test_concurrent_refreshes_both_commit(spark, tables):
+    from concurrent.futures import ThreadPoolExecutor
+
+    root = tempfile.mkdtemp(prefix="shopflow-metrics-")
+    raw = read_table(spark, tables, "shop_events")
+    runs = ["20260101T000000-a", "20260101T000001-b"]
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda r: refresh_metrics(spark, raw, root, run=r, parallel=2), runs))
+    assert latest_run(spark, root) == runs[1]
+    for run in runs:
+        assert scan_metric_table(spark, root, "funnel_counts", run).count() == 3
