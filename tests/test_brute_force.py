@@ -1,4 +1,7 @@
-"""Column expressions checked against plain-Python versions of the same rules on generated input."""
+"""Column expressions checked against plain-Python versions of the same rules on generated input.
+
+The generated times and numbers are made up for the tests.
+"""
 
 from __future__ import annotations
 

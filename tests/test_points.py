@@ -1,4 +1,7 @@
-"""Points: rewrite resolution, latest values, the newest snapshot, panels and line protocol."""
+"""Points: rewrite resolution, latest values, the newest snapshot, panels and line protocol.
+
+Point rows built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Laws that hold for any input: totals agree across grains, shares add up, layers merge cleanly."""
+"""Laws that hold for any input: totals agree across grains, shares add up, layers merge cleanly.
+
+Generated orders and events are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Streams: late and repeated messages, restarts on one checkpoint, and a failing sink."""
+"""Streams: late and repeated messages, restarts on one checkpoint, and a failing sink.
+
+Messages built here are made up for the tests; the failing store is simulated.
+"""
 
 from __future__ import annotations
 
