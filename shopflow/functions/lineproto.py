@@ -3,9 +3,10 @@
 A line is ``measurement[,tag=value...] field=value time``. Tags appear in key
 order, NULL tags are left out, and each comma, space and equals sign in the
 measurement, tag keys and tag values is escaped with a backslash. Integer
-fields are written as ``<n>i``. Float fields use round-trip digits in the
-familiar layout of ``repr``: plain notation for decimal exponents -4..15
-(``100.0``, ``0.001``), scientific otherwise (``1e+16``, ``1.5e-05``).
+fields are written as ``<n>i``. Float fields use the shortest digits that read
+back as the same double, in the familiar layout of ``repr``: plain notation
+for decimal exponents -4..15 (``100.0``, ``0.001``), scientific otherwise
+(``1e+16``, ``1.5e-05``).
 """
 
 from __future__ import annotations
@@ -21,20 +22,18 @@ def escape(c: Column) -> Column:
     return F.regexp_replace(c, r"([, =])", r"\\$1")
 
 
-# Significant digits and decimal exponent from Java's text of |v|
-# (forms 123.45, 0.00123 and 1.2345E7).
-_DIGITS = """
-CASE WHEN instr(_s, 'E') > 0 OR substring_index(_s, '.', 1) <> '0'
-     THEN regexp_replace(replace(substring_index(_s, 'E', 1), '.', ''), '0+$', '')
-     ELSE regexp_replace(regexp_replace(substring_index(_s, '.', -1), '^0+', ''), '0+$', '') END
-"""
-_EXP = """
-CASE WHEN instr(_s, 'E') > 0
-       THEN CAST(substring_index(_s, 'E', -1) AS INT) + length(substring_index(substring_index(_s, 'E', 1), '.', 1)) - 1
-     WHEN substring_index(_s, '.', 1) <> '0' THEN length(substring_index(_s, '.', 1)) - 1
-     ELSE -(length(substring_index(_s, '.', -1))
-            - length(regexp_replace(substring_index(_s, '.', -1), '^0+', '')) + 1) END
+# Scientific text of |v| with the fewest significant digits (15, 16 or 17) that
+# read back as v. For a normal double at most one 15-digit decimal lies within
+# half an ulp of it, so when 15 digits read back, the digits with trailing zeros
+# stripped are the shortest round-trip digits; otherwise the nearest 16- or
+# 17-digit decimal is. (For subnormal values this may keep a few extra digits.)
+_SCI = """
+CASE WHEN CAST(format_string('%.14e', abs(_v)) AS DOUBLE) = abs(_v) THEN format_string('%.14e', abs(_v))
+     WHEN CAST(format_string('%.15e', abs(_v)) AS DOUBLE) = abs(_v) THEN format_string('%.15e', abs(_v))
+     ELSE format_string('%.16e', abs(_v)) END
 """
+_DIGITS = "regexp_replace(replace(substring_index(_s, 'e', 1), '.', ''), '0+$', '')"
+_EXP = "CAST(substring_index(_s, 'e', -1) AS INT)"
 _LAYOUT = """
 CASE WHEN _e >= 0 AND _e < 16 THEN
        CASE WHEN length(_d) <= _e + 1 THEN _d || repeat('0', _e + 1 - length(_d)) || '.0'
@@ -57,7 +56,8 @@ def with_value_text(points: DataFrame, out: str = "value_text") -> DataFrame:
     """Add the field value as line-protocol text: ``<n>i`` for integer fields."""
     return (
         points.withColumn("_v", F.col("value"))
-        .withColumn("_s", F.abs("_v").cast("string"))
+        .withColumn("_s", F.when(~F.isnan("_v") & (F.abs("_v") < float("inf")) & (F.col("_v") != 0),
+                                 F.expr(_SCI)))
         .withColumn("_d", F.expr(_DIGITS))
         .withColumn("_e", F.expr(_EXP))
         .withColumn("_t", F.expr(_LAYOUT))

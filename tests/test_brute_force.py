@@ -81,4 +81,5 @@ def test_float_text_reads_back_exactly(spark, values):
     for v, line in zip(values, lines):
         text = line.split(" ")[1].split("=", 1)[1]
         assert float(text) == v and math.copysign(1, float(text)) == math.copysign(1, v)
-        assert "E" not in text
+        if v == 0 or abs(v) >= 2.2250738585072014e-308:     # normal doubles: exactly repr's text
+            assert text == repr(v)

@@ -97,7 +97,8 @@ def test_metric_points_skip_nulls_and_stamp_seconds(spark):
 
 
 FLOATS = [100.0, 0.1, 1e7, 12345678.9, 1e-5, 1e-4, 0.001, 1e16, 1.5e300, -12.5, 0.30000000000000004,
-          123456789.125, 9999999.0, 1e15, 123.0, 5.0e-5, 2.5e-7, -0.0, 0.0, 1.7976931348623157e308]
+          123456789.125, 9999999.0, 1e15, 123.0, 5.0e-5, 2.5e-7, -0.0, 0.0, 1.7976931348623157e308,
+          1e23, 2e-3, 1 / 3, 2 / 3, 9007199254740993.0, 2.2250738585072014e-308, 8.41e21, 5e-310]
 
 
 def test_float_text_reads_back_and_matches_repr(spark):
