@@ -67,24 +67,27 @@ def print_rows(batch_id: int, out=None):
     return show
 
 
-def preview_writer(out=None):
-    """The micro-batch callback that shows every parsed event of a batch, untruncated.
+def preview_writer(out=None, rows: int | None = None):
+    """The micro-batch callback that shows the parsed events of a batch, untruncated.
 
-    The executors print their own partitions, so no batch is collected to the driver.
+    The executors print their own partitions, so no batch is collected to the
+    driver. ``rows`` bounds the rows shown per batch; by default all are shown.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.foreachPartition(print_rows(batch_id, out))
+        shown = batch if rows is None else batch.limit(rows)
+        shown.foreachPartition(print_rows(batch_id, out))
 
     return show
 
 
 def start_preview(
     log_stream: DataFrame, checkpoint: str, out=None, trigger: dict | None = None,
+    rows: int | None = None,
 ) -> StreamingQuery:
-    """Show every parsed, flattened event per micro-batch; nothing is stored."""
+    """Show the parsed, flattened events of every micro-batch; nothing is stored."""
     writer = (
-        parse_log(log_stream).writeStream.foreachBatch(preview_writer(out))
+        parse_log(log_stream).writeStream.foreachBatch(preview_writer(out, rows))
         .option("checkpointLocation", checkpoint)
     )
     if trigger:

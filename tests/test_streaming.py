@@ -164,3 +164,16 @@ def test_text_log_round_trip_through_the_ingest(spark, scratch, data_dir):
     lake = scan_raw_lake(spark, f"{scratch}/lake").select(*RAW_COLUMNS)
     assert lake.count() == raw.count()
     assert lake.exceptAll(raw).count() == 0 and raw.exceptAll(lake).count() == 0
+
+
+def test_preview_prints_each_row_in_full(spark):
+    import io
+
+    from shopflow.sources.log import parse_log
+
+    rows = parse_log(log_frame(spark, CLEAN)).collect()
+    out = io.StringIO()
+    live.print_rows(7, out)(iter(rows))
+    lines = out.getvalue().splitlines()
+    assert len(lines) == len(CLEAN) and all(ln.startswith("batch 7: Row(") for ln in lines)
+    assert "items=[Row(product_id=1002, quantity=3), Row(product_id=1002, quantity=1)" in lines[7]
