@@ -45,6 +45,18 @@ def unified_revenue_hourly(batch: DataFrame, live: DataFrame, cutoff) -> DataFra
     return per_hour(b, "batch").unionByName(per_hour(s, "speed"))
 
 
+def unified_revenue_daily(batch: DataFrame, live: DataFrame, cutoff_day) -> DataFrame:
+    """Daily purchase revenue and orders: batch days before ``cutoff_day``, live days from it on."""
+    b, s = _split(events_of_type(batch, PURCHASE), events_of_type(live, PURCHASE), cutoff_day)
+
+    def per_day(df, layer):
+        return df.groupBy(F.date_trunc("day", "ts").alias("day")).agg(
+            exact_sum_double("total").alias("revenue"), F.count(F.lit(1)).alias("num_orders")
+        ).withColumn("layer", F.lit(layer))
+
+    return per_day(b, "batch").unionByName(per_day(s, "speed"))
+
+
 def unified_events_hourly(batch: DataFrame, live: DataFrame, cutoff) -> DataFrame:
     """Hourly event counts: batch hours before the cutoff, live hours from it on."""
     b, s = _split(batch, live, cutoff)

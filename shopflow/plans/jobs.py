@@ -302,6 +302,11 @@ def unified_revenue_hourly(spark, tables_dir, cutoff=CUTOFF):
     return un.unified_revenue_hourly(_timed(spark, tables_dir), _live_timed(spark, tables_dir), cutoff)
 
 
+def unified_revenue_daily(spark, tables_dir, cutoff_day=CUTOFF):
+    """Daily revenue and orders, batch before the cutoff day and live from it on."""
+    return un.unified_revenue_daily(_timed(spark, tables_dir), _live_timed(spark, tables_dir), cutoff_day)
+
+
 def unified_events_hourly(spark, tables_dir, cutoff=CUTOFF):
     return un.unified_events_hourly(_timed(spark, tables_dir), _live_timed(spark, tables_dir), cutoff)
 

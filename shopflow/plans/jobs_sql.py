@@ -322,6 +322,12 @@ UNIFIED_REVENUE_HOURLY_SQL = BOTH + (
     "SELECT date_trunc('hour', ts), CAST(sum(total) AS DOUBLE), 'speed' "
     f"FROM live WHERE event_type = 'compra' AND ts >= {CUT} GROUP BY 1 ORDER BY hour"
 )
+UNIFIED_REVENUE_DAILY_SQL = BOTH + (
+    "SELECT date_trunc('day', ts) AS day, CAST(sum(total) AS DOUBLE) AS revenue, count(*) AS num_orders, "
+    f"'batch' AS layer FROM timed WHERE event_type = 'compra' AND ts < {CUT} GROUP BY 1 UNION ALL "
+    "SELECT date_trunc('day', ts), CAST(sum(total) AS DOUBLE), count(*), 'speed' "
+    f"FROM live WHERE event_type = 'compra' AND ts >= {CUT} GROUP BY 1"
+)
 UNIFIED_EVENTS_HOURLY_SQL = BOTH + (
     "SELECT date_trunc('hour', ts) AS hour, count(*) AS events, 'batch' AS layer "
     f"FROM timed WHERE ts < {CUT} GROUP BY 1 UNION ALL "

@@ -25,7 +25,7 @@ CASES = {
         "latest_events_by_type", "live_events_by_type", "live_total_by_product",
         "latest_products_by_qty", "latest_funnel_counts", "latest_funnel_ratios", "latest_aov",
         "live_mean_total", "latest_top_users", "live_count_by_user", "latest_snapshot",
-        "unified_revenue_hourly", "unified_events_hourly", "unified_events_by_type",
+        "unified_revenue_hourly", "unified_revenue_daily", "unified_events_hourly", "unified_events_by_type",
         "top_products_by_revenue", "live_top_users", "live_aov", "top_k_viewed_per_hour",
     ]
 }
