@@ -416,10 +416,14 @@ def stream_running_totals_by_user(spark, tables_dir):
 
 # ---- writing jobs: the lake's metric set, the serving sync, the log and exports ------------
 
-def refresh_batch_metrics(spark, tables_dir, root: str | None = None):
-    """Recompute and publish the thirteen metric tables; returns ``(metric, rows)``."""
+def refresh_batch_metrics(spark, tables_dir, root: str | None = None, since_day: str | None = None):
+    """Recompute and publish the thirteen metric tables; returns ``(metric, rows)``.
+
+    With ``since_day`` and an existing ``root``, only days from it on are
+    recomputed from the lake.
+    """
     root = root or work_dir(spark, "metrics")
-    return refresh_metrics(spark, _raw(spark, tables_dir), root)
+    return refresh_metrics(spark, _raw(spark, tables_dir), root, since_day=since_day)
 
 
 def sync_serving_layer(spark, tables_dir, as_of=AS_OF, write_seq: int = 1,

@@ -1,15 +1,22 @@
-"""Recompute all thirteen metric tables from the raw lake and publish them as one set.
+"""Recompute the thirteen metric tables from the raw lake and publish them as one set.
 
-The lake is read three times, each time for a few columns only:
+A refresh first writes three per-day intermediates into its run folder:
 
-1. one aggregation into the hour x type x product rollup, from which eleven
-   metrics are derived (the rollup is persisted for the duration of the
-   refresh; it holds at most one row per hour, event type and product);
-2. one aggregation per user for ``top_users``;
-3. one pass over purchase lines for ``top_products_by_qty``.
+1. ``_rollup``: the hour x type x product rollup of event measures, from which
+   eleven metrics are derived (at most one row per hour, event type and product);
+2. ``_user_days``: events per day and user, for ``top_users``;
+3. ``_line_days``: units bought per day and product, for ``top_products_by_qty``.
 
-Each partial aggregation runs map-side, so even a user or product holding a
-large share of all events reaches the shuffle as one row per task.
+Each is one pass over a few columns of the lake with map-side partial
+aggregation, so even a user or product holding a large share of all events
+reaches the shuffle as one row per task. The written intermediates cut the
+lineage: the thirteen tables are computed from them, not from the lake, and a
+lost executor costs a re-read of small tables.
+
+With ``since_day`` the refresh is incremental. Days before it are taken from
+the previous run's intermediates, and only days from it on are recomputed from
+the lake; a lake partitioned by ``day`` then reads only those partitions. Events
+that arrive late for a day before ``since_day`` are not seen until a full refresh.
 """
 
 from __future__ import annotations
@@ -17,14 +24,13 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import events as ev
 from shopflow.operators import metrics as m
 from shopflow.session import run_id
-from shopflow.sources.lake import commit_run, write_metric_table
+from shopflow.sources.lake import commit_run, latest_run, run_dir, write_metric_table
 
 METRIC_NAMES = [
     "events_by_type",
@@ -58,41 +64,68 @@ FROM_ROLLUP = {
 }
 
 
-def metric_tables(raw: DataFrame, rollup: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All thirteen metrics as lazy DataFrames over the raw events."""
+INTERMEDIATES = ["_rollup", "_user_days", "_line_days"]
+
+
+def intermediates(raw: DataFrame, since_day: str | None = None) -> dict[str, DataFrame]:
+    """The per-day intermediates of the raw events (from ``since_day`` on, when given)."""
     timed = ev.timed_events(raw)
+    if since_day is not None:
+        timed = timed.where(F.col("day") >= since_day)
     measures = m.event_measures(timed)
-    rollup = m.event_rollup(measures) if rollup is None else rollup
-    tables = {name: fn(rollup) for name, fn in FROM_ROLLUP.items()}
-    tables["top_users"] = m.top_users(measures)
-    tables["top_products_by_qty"] = m.top_products_by_qty(ev.order_lines(timed))
+    return {
+        "_rollup": m.event_rollup(measures),
+        "_user_days": measures.groupBy("day", "user_id").agg(F.sum("n").alias("n")),
+        "_line_days": ev.order_lines(timed)
+        .groupBy("day", "product_id")
+        .agg(F.sum("quantity").cast("bigint").alias("quantity")),
+    }
+
+
+def metrics_from(parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """All thirteen metrics from the intermediates; their measures add up across days."""
+    tables = {name: fn(parts["_rollup"]) for name, fn in FROM_ROLLUP.items()}
+    tables["top_users"] = m.top_users(parts["_user_days"])
+    tables["top_products_by_qty"] = m.top_products_by_qty(parts["_line_days"])
     return {name: tables[name] for name in METRIC_NAMES}
 
 
-def refresh_metrics(
-    spark: SparkSession, raw: DataFrame, root: str, run: str | None = None, parallel: int = 8
-) -> DataFrame:
-    """Write all thirteen tables under a new run of ``root``, then publish the run.
+def metric_tables(raw: DataFrame) -> dict[str, DataFrame]:
+    """All thirteen metrics as lazy DataFrames over the raw events."""
+    return metrics_from(intermediates(raw))
 
-    The tables are written by up to ``parallel`` concurrent Spark jobs. Returns
-    ``(metric, rows)``: the row count of each written table.
-    """
-    run = run or run_id()
-    rollup = m.event_rollup(m.event_measures(ev.timed_events(raw))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
 
+def _write_all(tables: dict[str, DataFrame], root: str, run: str, parallel: int) -> list[tuple[str, int]]:
     def write(item):
         name, table = item
         seen = Observation(name)
         write_metric_table(table.observe(seen, F.count(F.lit(1)).alias("rows")), root, run, name)
         return name, int(seen.get["rows"])
 
-    try:
-        rollup.count()
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            counts = list(pool.map(write, metric_tables(raw, rollup).items()))
-    finally:
-        rollup.unpersist()
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        return list(pool.map(write, tables.items()))
+
+
+def refresh_metrics(
+    spark: SparkSession, raw: DataFrame, root: str, run: str | None = None, parallel: int = 8,
+    since_day: str | None = None,
+) -> DataFrame:
+    """Write the intermediates and all thirteen tables under a new run of ``root``, then publish it.
+
+    Tables are written by up to ``parallel`` concurrent Spark jobs. Returns
+    ``(metric, rows)``: the row count of each written metric table.
+    """
+    run = run or run_id()
+    parts = intermediates(raw, since_day)
+    if since_day is not None:
+        previous = latest_run(spark, root)
+        if previous is None:
+            raise ValueError("an incremental refresh needs a published run to start from")
+        for name in INTERMEDIATES:
+            kept = spark.read.parquet(f"{run_dir(root, previous)}/{name}").where(F.col("day") < since_day)
+            parts[name] = kept.unionByName(parts[name])
+    _write_all(parts, root, run, parallel)
+    written = {name: spark.read.parquet(f"{run_dir(root, run)}/{name}") for name in INTERMEDIATES}
+    counts = _write_all(metrics_from(written), root, run, parallel)
     commit_run(spark, root, run)
     return spark.createDataFrame(counts, "metric string, rows bigint")

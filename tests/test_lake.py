@@ -115,3 +115,25 @@ def test_concurrent_refreshes_both_commit(spark, tables):
     assert latest_run(spark, root) == runs[1]
     for run in runs:
         assert scan_metric_table(spark, root, "funnel_counts", run).count() == 3
+
+
+def test_incremental_refresh_equals_a_full_one_for_new_days(spark):
+    from shopflow.sources.log import parse_log
+    from tests.fixtures import log_frame
+
+    first = parse_log(log_frame(spark, CLEAN[:8]))                  # 2026-02-25 only
+    later = parse_log(log_frame(spark, CLEAN + DIRTY[:-1]))          # adds 2026-02-26 and bad rows
+    incremental = tempfile.mkdtemp(prefix="shopflow-metrics-")
+    refresh_metrics(spark, first, incremental, run="20260101T000000-a")
+    refresh_metrics(spark, later, incremental, run="20260101T000001-b", since_day="2026-02-26")
+    full = tempfile.mkdtemp(prefix="shopflow-metrics-")
+    refresh_metrics(spark, later, full)
+    for name in METRIC_NAMES:
+        a, b = scan_metric_table(spark, incremental, name), scan_metric_table(spark, full, name)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+
+
+def test_incremental_refresh_needs_a_published_run(spark, tables):
+    with pytest.raises(ValueError):
+        refresh_metrics(spark, read_table(spark, tables, "shop_events"),
+                        tempfile.mkdtemp(prefix="shopflow-metrics-"), since_day="2026-02-26")
