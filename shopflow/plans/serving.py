@@ -15,6 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.time import time_lit
 from shopflow.operators.points import POINT_SPECS, as_stored, metric_points
 from shopflow.sources.lake import latest_run, scan_metric_table
 from shopflow.sources.points import write_points
@@ -24,9 +25,17 @@ log = logging.getLogger(__name__)
 STATUS_SCHEMA = "metric string, points bigint, status string"
 
 
-def sync_metric(metric: DataFrame, name: str, store: str, as_of, write_seq: int) -> int:
-    """Write one metric's points; returns how many were written."""
-    points = as_stored(metric_points(metric, POINT_SPECS[name], as_of), "batch", write_seq)
+def sync_metric(metric: DataFrame, name: str, store: str, as_of, write_seq: int, since=None) -> int:
+    """Write one metric's points; returns how many were written.
+
+    With ``since``, a time-series metric (per day or hour) only writes points
+    from that time on; snapshot metrics are always written whole.
+    """
+    spec = POINT_SPECS[name]
+    points = metric_points(metric, spec, as_of)
+    if since is not None and spec.time in ("day", "hour"):
+        points = points.where(F.col("time") >= time_lit(since))
+    points = as_stored(points, "batch", write_seq)
     seen = Observation(f"sync-{name}")
     observed = points.observe(seen, F.count(F.lit(1)).alias("points"))
     write_points(observed, store, "batch", POINT_SPECS[name].measurement, write_seq)
@@ -34,11 +43,14 @@ def sync_metric(metric: DataFrame, name: str, store: str, as_of, write_seq: int)
 
 
 def sync_serving(
-    spark: SparkSession, metric_root: str, store: str, as_of, write_seq: int, parallel: int = 8
+    spark: SparkSession, metric_root: str, store: str, as_of, write_seq: int, parallel: int = 8,
+    since=None,
 ) -> DataFrame:
     """Publish the newest committed metric set; returns ``(metric, points, status)``.
 
     Metrics are converted and written by up to ``parallel`` concurrent Spark jobs.
+    ``since`` limits the time-series metrics to recent points, as a sync that
+    only rewrites the last days does; older points in the store stay as they are.
     """
     run = latest_run(spark, metric_root)
 
@@ -47,7 +59,7 @@ def sync_serving(
             metric = scan_metric_table(spark, metric_root, name, run)
             if metric is None:
                 return name, 0, "skipped"
-            written = sync_metric(metric, name, store, as_of, write_seq)
+            written = sync_metric(metric, name, store, as_of, write_seq, since)
             return name, written, "written" if written else "skipped"
         except Exception:
             # One failed metric must not stop the others.

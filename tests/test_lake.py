@@ -60,7 +60,7 @@ def test_sync_skips_missing_and_continues_after_a_failure(spark, tables, monkeyp
 
     def failing(metric, name, *args):
         if name == "aov":
-            raise RuntimeError("conversion failed")
+            raise RuntimeError("conversion failed")   # a simulated failure
         return real(metric, name, *args)
 
     monkeypatch.setattr(serving, "sync_metric", failing)
@@ -137,3 +137,16 @@ def test_incremental_refresh_needs_a_published_run(spark, tables):
     with pytest.raises(ValueError):
         refresh_metrics(spark, read_table(spark, tables, "shop_events"),
                         tempfile.mkdtemp(prefix="shopflow-metrics-"), since_day="2026-02-26")
+
+
+def test_sync_since_rewrites_recent_series_and_whole_snapshots(spark, tables):
+    work = tempfile.mkdtemp(prefix="shopflow-sync-")
+    root, store = f"{work}/metrics", f"{work}/points"
+    refresh_metrics(spark, read_table(spark, tables, "shop_events"), root)
+    status = {r.metric: r.points for r in serving.sync_serving(
+        spark, root, store, "2026-03-01", 3, since="2026-02-26").collect()}
+    assert status["revenue_per_day"] == 2           # only 2026-02-26: revenue and orders
+    assert status["events_per_hour"] == 3           # hours 00, 09 and 10 of 2026-02-26
+    assert status["funnel_counts"] == 3             # snapshots are whole
+    days = {r.time.day for r in scan_points(spark, store).where(F.col("measurement") == "revenue_per_day").collect()}
+    assert days == {26}
