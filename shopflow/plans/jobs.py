@@ -427,14 +427,18 @@ def refresh_batch_metrics(spark, tables_dir, root: str | None = None, since_day:
 
 
 def sync_serving_layer(spark, tables_dir, as_of=AS_OF, write_seq: int = 1,
-                       metric_root: str | None = None, store: str | None = None):
-    """Refresh the metrics, then publish them as batch-layer points; returns the status rows."""
+                       metric_root: str | None = None, store: str | None = None, since=None):
+    """Publish the metrics as batch-layer points; returns the status rows.
+
+    Without ``metric_root`` the metrics are first refreshed into a new folder.
+    ``since`` limits the time-series metrics to points from that time on.
+    """
     work = work_dir(spark, "sync_serving_layer")
-    metric_root = metric_root or f"{work}/metrics"
-    store = store or f"{work}/points"
-    if metric_root.startswith(work):
+    if metric_root is None:
+        metric_root = f"{work}/metrics"
         refresh_metrics(spark, _raw(spark, tables_dir), metric_root)
-    return sync_serving(spark, metric_root, store, as_of, write_seq)
+    store = store or f"{work}/points"
+    return sync_serving(spark, metric_root, store, as_of, write_seq, since=since)
 
 
 def publish_events(spark, tables_dir, target: str | None = None):
