@@ -70,8 +70,9 @@ def live_events(parsed: DataFrame, now=None) -> DataFrame:
     """Flat live events with the speed layer's defaults.
 
     A NULL type becomes ``unknown``, a NULL product ``none``, NULL quantity and
-    total ``0.0``, and a missing or unusable time becomes ``now`` (the current
-    time when not given). ``id``, ``timestamp`` and ``user_id`` stay as parsed.
+    total ``0.0``, and a missing or unusable time becomes ``now`` (a time or a
+    column; the current time when not given). ``id``, ``timestamp`` and
+    ``user_id`` stay as parsed.
     """
     now_col = time_lit(now) if now is not None else F.current_timestamp()
     return parsed.select(

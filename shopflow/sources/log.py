@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from shopflow.schema import ENVELOPE, LOG, RAW_COLUMNS
 
 
-def decode_payload(log: DataFrame) -> DataFrame:
-    """Message bytes to text; keys, offsets and broker times are dropped."""
-    return log.select(F.col("value").cast("string").alias("json"))
+def decode_payload(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Message bytes to text; keys, offsets and broker times are dropped unless kept."""
+    return log.select(F.col("value").cast("string").alias("json"), *keep)
 
 
 def parse_envelope(json: Column | str) -> Column:
@@ -38,20 +38,33 @@ def parse_envelope(json: Column | str) -> Column:
     return F.when(F.json_object_keys(c).isNotNull(), F.from_json(c, ENVELOPE))
 
 
-def flatten_events(parsed: DataFrame, root: str = "root", with_items: bool = True) -> DataFrame:
+def flatten_events(parsed: DataFrame, root: str = "root", with_items: bool = True,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Lift ``data.*`` next to ``id`` and ``timestamp``: the raw event columns."""
     cols = [F.col(f"{root}.id").alias("id"), F.col(f"{root}.timestamp").alias("timestamp")]
     for name in RAW_COLUMNS[2:]:
         if name == "items" and not with_items:
             continue
         cols.append(F.col(f"{root}.data.{name}").alias(name))
-    return parsed.select(*cols)
+    return parsed.select(*cols, *keep)
 
 
-def parse_log(log: DataFrame, with_items: bool = True) -> DataFrame:
-    """Log messages (any transport) to flat raw events, one row per message."""
-    parsed = decode_payload(log).select(parse_envelope("json").alias("root"))
-    return flatten_events(parsed, with_items=with_items)
+def parse_log(log: DataFrame, with_items: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Log messages (any transport) to flat raw events, one row per message.
+
+    ``keep`` names columns of the log to carry along after the event columns.
+    """
+    parsed = decode_payload(log, keep).select(parse_envelope("json").alias("root"), *keep)
+    return flatten_events(parsed, with_items=with_items, keep=keep)
+
+
+def arrival_time(log: DataFrame) -> str | None:
+    """The log's column holding when the broker stored each message, if it has one."""
+    types = dict(log.dtypes)
+    for name in ("broker_time", "timestamp"):     # broker layout, Kafka source
+        if types.get(name) == "timestamp":
+            return name
+    return None
 
 
 def read_log(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:

@@ -4,9 +4,10 @@ Each non-empty micro-batch is converted on the executors and appended to the
 point store with the micro-batch id as ``write_seq``. A write error fails the
 batch instead of being lost; after a restart the stream replays the batch
 from the checkpoint. A replayed batch appends the same points again under
-the same ``write_seq``, and reads collapse them. With a fixed ``now``, that
-holds for messages without a usable time as well. An optional preview shows
-the parsed events of the same stream.
+the same ``write_seq``, and reads collapse them; messages without a usable
+time are stamped with a fixed ``now`` or their broker arrival time, so they
+repeat exactly too. An optional preview shows the parsed events of the same
+stream.
 """
 
 from __future__ import annotations
@@ -14,17 +15,28 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.operators.events import live_events
 from shopflow.operators.points import as_stored, sales_points
-from shopflow.sources.log import parse_log
+from shopflow.sources.log import arrival_time, parse_log
 from shopflow.sources.points import write_points
 
 
 def live_points(log: DataFrame, now=None, write_seq=0) -> DataFrame:
-    """Stored speed-layer points for a batch of log messages."""
-    events = live_events(parse_log(log, with_items=False), now)
+    """Stored speed-layer points for a batch of log messages.
+
+    Without ``now``, a message with no usable time is stamped with its arrival
+    at the broker when the log has that column, so a replayed batch gives the
+    same points; otherwise with the current time.
+    """
+    arrival = arrival_time(log) if now is None else None
+    if arrival is None:
+        events = live_events(parse_log(log, with_items=False), now)
+    else:
+        parsed = parse_log(log.withColumn("_arrival", F.col(arrival)), with_items=False, keep=("_arrival",))
+        events = live_events(parsed, F.col("_arrival"))
     return as_stored(sales_points(events), "speed", write_seq)
 
 

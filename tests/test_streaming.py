@@ -177,3 +177,13 @@ def test_preview_prints_each_row_in_full(spark):
     lines = out.getvalue().splitlines()
     assert len(lines) == len(CLEAN) and all(ln.startswith("batch 7: Row(") for ln in lines)
     assert "items=[Row(product_id=1002, quantity=3), Row(product_id=1002, quantity=1)" in lines[7]
+
+
+def test_without_now_messages_get_their_arrival_time(spark):
+    # Made-up messages: one without a usable time, delivered at a known broker time.
+    frame = log_frame(spark, ['{"id":"n1","timestamp":"nope","data":{"event_type":"compra","total":5}}'],
+                      "2026-03-01 08:00:00")
+    first = live.live_points(frame, None, 3).collect()
+    again = live.live_points(frame, None, 3).collect()
+    assert {r.time for r in first} == {dt.datetime(2026, 3, 1, 8, 0)}
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
