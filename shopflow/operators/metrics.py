@@ -178,6 +178,28 @@ def funnel_counts(measures: DataFrame) -> DataFrame:
     )
 
 
+def funnel_users(timed: DataFrame) -> DataFrame:
+    """Always three rows: distinct users with at least one view, cart add/change and purchase.
+
+    Unlike :func:`funnel_counts` this counts people, not events; a NULL user is
+    not a user. Each distinct count is de-duplicated map-side first, so a user
+    with a large share of all events reaches the shuffle once per task.
+    """
+    t = F.col("event_type")
+
+    def users(cond):
+        return F.count_distinct(F.when(cond, F.col("user_id")))
+
+    totals = timed.agg(
+        users(t == VIEW).alias("views"),
+        users(t.isin(ADD, MODIFY)).alias("adds"),
+        users(t == PURCHASE).alias("buys"),
+    )
+    return totals.select(
+        F.expr("stack(3, 'views', views, 'adds', adds, 'buys', buys) AS (stage, users)")
+    )
+
+
 def funnel_ratios(measures: DataFrame) -> DataFrame:
     """Always three rows of stage conversion ratios; 0.0 on a zero denominator."""
     t = funnel_totals(measures)

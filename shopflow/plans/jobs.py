@@ -129,6 +129,11 @@ def funnel_counts(spark, tables_dir):
     return m.funnel_counts(_measures(spark, tables_dir))
 
 
+def funnel_users(spark, tables_dir):
+    """Distinct users reaching each funnel stage over the whole lake."""
+    return m.funnel_users(_timed(spark, tables_dir))
+
+
 def funnel_ratios(spark, tables_dir):
     return m.funnel_ratios(_measures(spark, tables_dir))
 

@@ -166,6 +166,13 @@ TOP_USERS_SQL = _metric("top_users")
 FUNNEL_COUNTS_SQL = _metric("funnel_counts")
 FUNNEL_RATIOS_SQL = _metric("funnel_ratios")
 
+FUNNEL_USERS_SQL = _with(TIMED) + (
+    "SELECT 'views' AS stage, count(DISTINCT user_id) FILTER (WHERE event_type = 'view_product') AS users "
+    "FROM timed UNION ALL SELECT 'adds', count(DISTINCT user_id) FILTER (WHERE event_type IN "
+    "('agregar_carrito', 'modificar_carrito')) FROM timed UNION ALL SELECT 'buys', "
+    "count(DISTINCT user_id) FILTER (WHERE event_type = 'compra') FROM timed"
+)
+
 # ---- metrics as points ------------------------------------------------------------------
 
 SNAP = f"date_trunc('second', TIMESTAMP '{AS_OF}')"

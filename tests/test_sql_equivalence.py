@@ -14,7 +14,7 @@ CASES = {
         "timed_events", "order_lines", "live_events",
         "events_by_type", "events_per_day", "events_per_hour", "top_viewed_products",
         "top_viewed_per_hour", "top_products_by_qty", "revenue_per_day", "revenue_per_hour",
-        "aov", "avg_items_per_order", "top_users", "funnel_counts", "funnel_ratios",
+        "aov", "avg_items_per_order", "top_users", "funnel_counts", "funnel_ratios", "funnel_users",
         "points_revenue_per_day", "points_revenue_per_hour", "points_events_per_day",
         "points_events_per_hour", "points_top_viewed_per_hour", "points_events_by_type",
         "points_top_viewed_products", "points_top_products_by_qty", "points_aov",
