@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shopflow.functions.time import in_range, time_lit
 from shopflow.functions.values import cents, exact_sum_double
 from shopflow.operators.events import events_of_type
-from shopflow.operators.metrics import view_counts_per_hour
+from shopflow.operators.metrics import event_measures, funnel_counts, view_counts_per_hour
 from shopflow.schema import PURCHASE
 
 
@@ -148,6 +148,11 @@ def live_aov(live: DataFrame, start=None, stop=None) -> DataFrame:
     )
 
 
+def live_funnel_counts(live: DataFrame, start=None, stop=None) -> DataFrame:
+    """Funnel stage counts (views, adds, buys) over live events in a time range; always three rows."""
+    return funnel_counts(event_measures(live.where(in_range("ts", start, stop))))
+
+
 def top_k_viewed_per_hour(measures: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most viewed products within each dated hour.
 

@@ -328,6 +328,11 @@ def live_top_users(spark, tables_dir, start=None, stop=None, n: int = 20):
     return un.live_top_users(_live_timed(spark, tables_dir), start, stop, n)
 
 
+def live_funnel_counts(spark, tables_dir, start=None, stop=None):
+    """Funnel stage counts over live log events with a usable time in the range."""
+    return un.live_funnel_counts(_live_timed(spark, tables_dir), start, stop)
+
+
 def live_aov(spark, tables_dir, start=None, stop=None):
     return un.live_aov(_live_timed(spark, tables_dir), start, stop)
 

@@ -365,6 +365,11 @@ LIVE_TOP_USERS_SQL = BOTH + (
     "SELECT user_id, count(*) AS events FROM live GROUP BY user_id "
     "ORDER BY events DESC, user_id NULLS LAST LIMIT 20"
 )
+LIVE_FUNNEL_COUNTS_SQL = BOTH + (
+    "SELECT 'views' AS stage, count(*) FILTER (WHERE event_type = 'view_product') AS count FROM live "
+    "UNION ALL SELECT 'adds', count(*) FILTER (WHERE event_type IN ('agregar_carrito', 'modificar_carrito')) "
+    "FROM live UNION ALL SELECT 'buys', count(*) FILTER (WHERE event_type = 'compra') FROM live"
+)
 LIVE_AOV_SQL = BOTH + (
     "SELECT CAST(sum(total) AS DOUBLE) / nullif(count(total), 0) AS avg_order_value "
     "FROM live WHERE event_type = 'compra'"

@@ -26,7 +26,7 @@ CASES = {
         "latest_products_by_qty", "latest_funnel_counts", "latest_funnel_ratios", "latest_aov",
         "live_mean_total", "latest_top_users", "live_count_by_user", "latest_snapshot",
         "unified_revenue_hourly", "unified_revenue_daily", "unified_events_hourly", "unified_events_by_type",
-        "top_products_by_revenue", "live_top_users", "live_aov", "top_k_viewed_per_hour",
+        "top_products_by_revenue", "live_top_users", "live_aov", "live_funnel_counts", "top_k_viewed_per_hour",
     ]
 }
 
