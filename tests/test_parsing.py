@@ -101,3 +101,15 @@ def test_truncated_after_whole_fields_is_all_null(spark):
     rows = parse_log(log_frame(spark, lines)).collect()
     assert all(v is None for v in rows[0]) and all(v is None for v in rows[1])
     assert rows[2].id == "t3"
+
+
+def test_read_log_at_rest_from_either_folder_transport(spark, tmp_path):
+    from shopflow.plans.publish import publish_events
+    from shopflow.sources.log import read_log
+
+    raw = parse_log(log_frame(spark, CLEAN + DIRTY))
+    publish_events(raw, str(tmp_path / "text"))
+    log_frame(spark, CLEAN + DIRTY).write.parquet(str(tmp_path / "broker"))
+    for fmt in ("text", "parquet"):
+        back = parse_log(read_log(spark, str(tmp_path / ("text" if fmt == "text" else "broker")), fmt))
+        assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0, fmt
