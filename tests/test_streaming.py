@@ -187,3 +187,14 @@ def test_without_now_messages_get_their_arrival_time(spark):
     again = live.live_points(frame, None, 3).collect()
     assert {r.time for r in first} == {dt.datetime(2026, 3, 1, 8, 0)}
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_stream_without_now_uses_broker_arrival(spark, scratch):
+    # Made-up log: one unparseable message, stored by the broker at a known time.
+    log_dir, store = f"{scratch}/log", f"{scratch}/points"
+    log_frame(spark, ["{oops"], "2026-03-02 07:30:00").coalesce(1).write.parquet(log_dir)
+    q = live.start_live_points(stream_log(spark, log_dir), store, f"{scratch}/cp", None, {"availableNow": True})
+    q.awaitTermination()
+    points = scan_points(spark, store, "speed").collect()
+    assert len(points) == 2 and {p.time for p in points} == {dt.datetime(2026, 3, 2, 7, 30)}
+    assert {(p.event_type, p.product_id) for p in points} == {("unknown", "none")}
