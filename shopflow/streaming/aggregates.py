@@ -117,11 +117,15 @@ def start_update_sink(
 
 
 def read_update_sink(
-    spark: SparkSession, path: str, keys: list[str], schema: StructType | None = None
+    spark: SparkSession, path: str, keys: list[str], schema: StructType | None = None,
+    compacted: str | None = None,
 ) -> DataFrame:
     """The newest row of every key written by :func:`start_update_sink`.
 
     ``schema`` (the aggregate's) gives an empty result when no batch wrote rows.
+    With ``compacted`` (a folder written by :func:`compact_update_sink`), only
+    batches after the compacted one are read from ``path``; partition pruning
+    on ``batch_id`` skips the rest.
     """
     try:
         rows = spark.read.parquet(path)
@@ -129,7 +133,26 @@ def read_update_sink(
         if schema is None or "PATH_NOT_FOUND" not in str(err):
             raise
         return spark.createDataFrame([], schema)
+    if compacted is not None:
+        base = spark.read.parquet(compacted)
+        upto = base.agg(F.max("batch_id")).first()[0]
+        if upto is not None:
+            rows = base.unionByName(rows.where(F.col("batch_id") > upto))
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     # Rows of one key and batch are equal (a replay appends the same rows).
     newest = [F.max_by(c, "batch_id").alias(c) for c in values]
     return rows.groupBy(*keys).agg(*newest)
+
+
+def compact_update_sink(spark: SparkSession, path: str, keys: list[str], out: str) -> int:
+    """Write the newest row of every key into the new folder ``out``; returns the last batch id.
+
+    The rows keep the id of the newest batch seen, so
+    :func:`read_update_sink` with ``compacted=out`` reads only later batches
+    from ``path``. Nothing is removed from ``path``.
+    """
+    rows = spark.read.parquet(path)
+    upto = rows.agg(F.max("batch_id")).first()[0]
+    newest = read_update_sink(spark, path, keys).withColumn("batch_id", F.lit(upto).cast("int"))
+    newest.write.parquet(out)
+    return int(upto)

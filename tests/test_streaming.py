@@ -198,3 +198,23 @@ def test_stream_without_now_uses_broker_arrival(spark, scratch):
     points = scan_points(spark, store, "speed").collect()
     assert len(points) == 2 and {p.time for p in points} == {dt.datetime(2026, 3, 2, 7, 30)}
     assert {(p.event_type, p.product_id) for p in points} == {("unknown", "none")}
+
+
+def test_compacted_sink_reads_like_the_full_one(spark, scratch):
+    log_dir = os.path.join(scratch, "log")
+    _deliver(spark, log_dir, DELIVERIES[:3])
+    sink, cp = f"{scratch}/out", f"{scratch}/cp"
+    build = agg.hourly_counts
+    q = agg.start_update_sink(build(stream_log(spark, log_dir, max_files_per_trigger=1)), sink, cp,
+                              {"availableNow": True})
+    q.awaitTermination()
+    upto = agg.compact_update_sink(spark, sink, ["window_start"], f"{scratch}/compacted")
+    assert upto == 2
+    _deliver(spark, log_dir, DELIVERIES[3:])
+    q = agg.start_update_sink(build(stream_log(spark, log_dir, max_files_per_trigger=1)), sink, cp,
+                              {"availableNow": True})
+    q.awaitTermination()
+    full = agg.read_update_sink(spark, sink, ["window_start"])
+    fast = agg.read_update_sink(spark, sink, ["window_start"], compacted=f"{scratch}/compacted")
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, fast.collect()))
+    assert {r.window_end.hour: r.events for r in fast.collect()} == {11: 3, 14: 2, 15: 1}
