@@ -15,6 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.operators.points import upsert_points
 from shopflow.schema import POINT, POINT_COLUMNS
 
 PARTITIONS = ["layer", "measurement", "write_seq"]
@@ -41,14 +42,48 @@ def write_points(points: DataFrame, store: str, layer: str | None = None,
     points.select(*POINT_COLUMNS).write.mode("append").partitionBy(*PARTITIONS).parquet(store)
 
 
-def scan_points(spark: SparkSession, store: str, layer: str | None = None) -> DataFrame:
-    """Open the store, or one layer of it; a store never written to is empty."""
+def _read(spark: SparkSession, store: str) -> DataFrame:
     try:
-        points = spark.read.schema(POINT).parquet(store).select(*POINT_COLUMNS)
+        return spark.read.schema(POINT).parquet(store).select(*POINT_COLUMNS)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        points = spark.createDataFrame([], POINT)
+        return spark.createDataFrame([], POINT)
+
+
+def _compacted_upto(spark: SparkSession, compacted: str) -> dict[str, int]:
+    """The highest write sequence per layer in a compacted copy (one row per layer)."""
+    rows = _read(spark, compacted).groupBy("layer").agg(F.max("write_seq").alias("upto")).collect()
+    return {r.layer: r.upto for r in rows}
+
+
+def scan_points(spark: SparkSession, store: str, layer: str | None = None,
+                compacted: str | None = None) -> DataFrame:
+    """Open the store, or one layer of it; a store never written to is empty.
+
+    With ``compacted`` (a folder written by :func:`compact_points`), the
+    compacted points are read together with only the store's later writes of
+    each layer, which partition pruning on ``write_seq`` keeps cheap.
+    """
+    points = _read(spark, store)
+    if compacted is not None:
+        upto = _compacted_upto(spark, compacted)
+        later = F.lit(True)
+        for name, seq in upto.items():
+            later = later & ~((F.col("layer") == name) & (F.col("write_seq") <= seq))
+        points = _read(spark, compacted).unionByName(points.where(later))
     if layer is not None:
         points = points.where(F.col("layer") == layer)
     return points
+
+
+def compact_points(spark: SparkSession, store: str, out: str) -> dict[str, int]:
+    """Write the store's resolved points (one per series and time) into the new folder ``out``.
+
+    Each point keeps the write sequence that won, so later writes still replace
+    it when read with ``scan_points(..., compacted=out)``. Returns the highest
+    write sequence per layer. Nothing is removed from ``store``.
+    """
+    resolved = upsert_points(_read(spark, store))
+    resolved.select(*POINT_COLUMNS).write.partitionBy(*PARTITIONS).parquet(out)
+    return _compacted_upto(spark, out)

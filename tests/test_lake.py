@@ -150,3 +150,26 @@ def test_sync_since_rewrites_recent_series_and_whole_snapshots(spark, tables):
     assert status["funnel_counts"] == 3             # snapshots are whole
     days = {r.time.day for r in scan_points(spark, store).where(F.col("measurement") == "revenue_per_day").collect()}
     assert days == {26}
+
+
+def test_compacted_point_store_answers_like_the_full_one(spark, tables):
+    from shopflow.sources.points import compact_points
+    from shopflow.streaming.live import live_points
+    from shopflow.sources.points import write_points
+    from tests.fixtures import log_frame
+
+    work = tempfile.mkdtemp(prefix="shopflow-compact-")
+    root, store = f"{work}/metrics", f"{work}/points"
+    refresh_metrics(spark, read_table(spark, tables, "shop_events"), root)
+    serving.sync_serving(spark, root, store, "2026-03-01 00:00:00", 100)
+    write_points(live_points(log_frame(spark, CLEAN), "2026-03-10", 0), store, "speed", "sales", 0)
+    upto = compact_points(spark, store, f"{work}/compacted")
+    assert upto == {"batch": 100, "speed": 0}
+    serving.sync_serving(spark, root, store, "2026-03-02 00:00:00", 101)
+    write_points(live_points(log_frame(spark, CLEAN + DIRTY), "2026-03-10", 1), store, "speed", "sales", 1)
+    full, fast = scan_points(spark, store), scan_points(spark, store, compacted=f"{work}/compacted")
+    a, b = upsert_points(full), upsert_points(fast)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    for name, panel in views.PANELS.items():
+        x, y = panel(full), panel(fast)
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
