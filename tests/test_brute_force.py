@@ -12,6 +12,8 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from shopflow.functions.time import event_time
 from shopflow.plans.export import line_protocol
 from shopflow.schema import POINT
@@ -66,10 +68,18 @@ def time_texts(draw):
 @settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(time_texts(), min_size=1, max_size=60))
 def test_event_time_matches_python_rules(spark, texts):
+    # Compared as text: Python cannot turn every early-year timestamp into a datetime.
     got = spark.createDataFrame([(t,) for t in texts], "s string").select(
-        event_time("s").alias("t")
+        F.date_format(event_time("s"), "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("t")
     ).collect()
-    assert [r.t for r in got] == [python_event_time(t) for t in texts]
+
+    def text(d):
+        if d is None:
+            return None
+        return (f"{d.year:04d}-{d.month:02d}-{d.day:02d} "
+                f"{d.hour:02d}:{d.minute:02d}:{d.second:02d}.{d.microsecond:06d}")
+
+    assert [r.t for r in got] == [text(python_event_time(t)) for t in texts]
 
 
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
