@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import packing, simhash, toxicity, urls
+from shopflow.llm import packing, sharding, simhash, toxicity, urls
 from shopflow.llm.codec import BytePairCodec
 from shopflow.llm.counts import TokenCounter
 from shopflow.session import read_table
@@ -73,3 +73,11 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_LIMIT).alias("over_limit"),
     )
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in eight shards of equal bytes."""
+    placed = sharding.shard_by_bytes(read_table(spark, tables_dir, "documents"), shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
