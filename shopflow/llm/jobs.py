@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import packing, sharding, simhash, toxicity, urls
+from shopflow.llm import forest, inner_products, packing, personal, sharding, simhash, toxicity, urls
 from shopflow.llm.codec import BytePairCodec
 from shopflow.llm.counts import TokenCounter
+from shopflow.llm.vectors import usable
 from shopflow.session import read_table
 
 #: Which sites and sections to take or leave, whatever their addresses say.
@@ -81,3 +82,34 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document has personal data: counts and places by kind."""
+    found = personal.personal_spans(read_table(spark, tables_dir, "documents"))
+    kinds = F.array(*(F.lit(kind) for kind in personal.KINDS))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        F.col("row")["doc_id"].alias("doc_id"),
+        *(number(i).alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)),
+        F.sha2(listed("plain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector, scored in whole numbers."""
+    vectors = read_table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
+    whole = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("embedding"))
+    return inner_products.top_inner_products(whole, F.col("vec_id") % 50 == 0, k=5)
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with one label and nearly one direction."""
+    return forest.near_vectors(read_table(spark, tables_dir, "embeddings"), least=0.93)
