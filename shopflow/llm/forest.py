@@ -41,20 +41,17 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, trees: int = 8) -> Dat
     and every vector is placed.
     """
     whole = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & usable(F.col("embedding")))
-    scaled = F.transform("embedding", lambda x: x.cast("double"))
-    largest = F.array_max(F.transform(scaled, F.abs))
-    scaled = F.transform(scaled, lambda x: x / largest)
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda s, x: s + x * x))
     ready = settle(
-        whole.where(largest > 0)
-        .select(F.col("vec_id").cast("long"), "label", F.size("embedding").alias("width"), F.transform(scaled, lambda x: x / length).alias("unit"))
+        whole.where(F.exists("embedding", lambda x: x != 0))
+        .select(F.col("vec_id").cast("long"), "label", F.col("embedding").cast("array<double>").alias("vector"))
         .dropDuplicates(["vec_id"])
+        .withColumn("label", F.xxhash64("label", F.size("vector")))
     )
-    kind = F.xxhash64("label", "width", "unit")
+    kind = F.xxhash64("label", "vector")
     copies = settle(
         ready.groupBy(kind.alias("kind"))
-        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.min_by(F.struct("label", "width", "unit"), "vec_id").alias("v"))
-        .select("kind", "first", "copies", F.xxhash64("v.label", "v.width").alias("label"), "v.unit")
+        .agg(F.min("vec_id").alias("first"), F.count("*").alias("copies"), F.min_by(F.struct("label", "vector"), "vec_id").alias("v"))
+        .select("kind", "first", "copies", "v.*")
     )
     groups = settle(connected_components(_leaf_links(copies, least, trees)))
     counted = copies.join(groups, F.col("first") == F.col("node"), "left").withColumn("component", F.coalesce("component", "first"))
@@ -71,6 +68,13 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, trees: int = 8) -> Dat
     )
 
 
+def _units(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """Vectors scaled to length one, first by their largest component so that no square overflows."""
+    rows = matrix(vectors)
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
 def _leaf_links(copies: DataFrame, least: float, trees: int) -> DataFrame:
     """Links that connect the near vectors of each leaf."""
     upper = _upper_trees(copies, trees)
@@ -80,16 +84,16 @@ def _leaf_links(copies: DataFrame, least: float, trees: int) -> DataFrame:
             labels = batch.column("label").to_numpy()
             for label in np.unique(labels):
                 rows = np.flatnonzero(labels == label)
-                units = matrix(batch.column("unit").take(pa.array(rows)))
+                units = _units(batch.column("vector").take(pa.array(rows)))
                 for tree, cuts in enumerate(upper.get(int(label), [None] * trees)):
                     for cell, members in _descend(cuts, units, np.arange(len(rows))):
                         part = batch.take(pa.array(rows[members]))
                         where = [np.full(len(members), value, "int64") for value in (tree, cell)]
-                        columns = [part.column("first"), part.column("label"), part.column("unit"), *map(pa.array, where)]
-                        yield pa.RecordBatch.from_arrays(columns, ["first", "label", "unit", "tree", "cell"])
+                        columns = [part.column("first"), part.column("label"), part.column("vector"), *map(pa.array, where)]
+                        yield pa.RecordBatch.from_arrays(columns, ["first", "label", "vector", "tree", "cell"])
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, units = table["first"].to_numpy(), matrix(table["unit"])
+        ids, units = table["first"].to_numpy(), _units(table["vector"])
         roots = np.arange(len(ids))
         random = np.random.default_rng([table["tree"][0].as_py(), table["cell"][0].as_py()])
         for _, leaf in _descend(_grow(units, LEAF, random), units, roots.copy()):
@@ -99,7 +103,7 @@ def _leaf_links(copies: DataFrame, least: float, trees: int) -> DataFrame:
         tied = np.flatnonzero(roots != np.arange(len(roots)))
         return pa.table({"a": ids[tied], "b": ids[roots[tied]]})
 
-    placed = copies.select("first", "label", "unit").mapInArrow(place, "first long, label long, unit array<double>, tree long, cell long")
+    placed = copies.select("first", "label", "vector").mapInArrow(place, "first long, label long, vector array<double>, tree long, cell long")
     return placed.groupBy("label", "tree", "cell").applyInArrow(compare, "a long, b long")
 
 
@@ -109,8 +113,8 @@ def _upper_trees(copies: DataFrame, trees: int) -> dict[int, list]:
     upper = {}
     for label, size in sizes.items():
         share = max(1, SAMPLE * size // sum(sizes.values()))
-        sample = copies.where(F.col("label") == label).orderBy(F.xxhash64("first")).limit(share).select("unit").toArrow()
-        units = matrix(sample["unit"])
+        sample = copies.where(F.col("label") == label).orderBy(F.xxhash64("first")).limit(share).select("vector").toArrow()
+        units = _units(sample["vector"])
         leaf = max(16, math.ceil(CELL * len(units) / size))
         upper[label] = [_grow(units, leaf, np.random.default_rng([tree, len(units)])) for tree in range(trees)]
     return upper
@@ -151,19 +155,19 @@ def _count_links(grouped: DataFrame, least: float) -> DataFrame:
     blocks = F.ceil(F.col("size") / CELL).cast("int")
     small = F.pmod(F.xxhash64("component"), F.lit(math.ceil(max(1, sizes.count()) / LEAF)))
     rows = (
-        grouped.select("first", "copies", "unit", "component")
+        grouped.select("first", "copies", "vector", "component")
         .join(sizes, "component")
         .withColumn("block", F.pmod(F.xxhash64("first"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
-            "first", "copies", "unit", "component", "block",
+            "first", "copies", "vector", "component", "block",
             F.when(F.col("size") > LEAF, F.col("component")).otherwise(-1 - small).alias("task"),
             F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"),
         )
     )
 
     def count(table: pa.Table) -> pa.Table:
-        ids, copies, units = table["first"].to_numpy(), table["copies"].to_numpy(), matrix(table["unit"])
+        ids, copies, units = table["first"].to_numpy(), table["copies"].to_numpy(), _units(table["vector"])
         component, block = table["component"].to_numpy(), table["block"].to_numpy()
         links = np.zeros(len(ids), "int64")
         order = np.argsort(component, kind="stable")

@@ -18,7 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components, fold
@@ -158,3 +158,20 @@ def _near_in_one(prints: np.ndarray, distance: int) -> np.ndarray:
         if not roots.any():
             break
     return roots
+
+
+def without_near_duplicates(documents: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest ``doc_id``.
+
+    All columns are kept. Of rows that repeat an id one stays, and all without an id do.
+    """
+    groups = near_duplicates(documents, shingle, max_distance)
+    chosen = groups.where("doc_id = component_id").select("doc_id")
+    order = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row")["text"]))
+    stay = (
+        documents.select("doc_id", F.struct("*").alias("row"))
+        .join(chosen, "doc_id", "left_semi")
+        .withColumn("place", F.row_number().over(order))
+        .where("place = 1")
+    )
+    return stay.select("row.*").union(documents.where("doc_id is null"))
