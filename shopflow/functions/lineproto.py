@@ -75,7 +75,7 @@ def line_text(precision: str = "ns") -> Column:
     if precision == "s":
         ts = F.unix_seconds("time").cast("string")
     elif precision == "ns":
-        ts = (F.unix_micros("time") * F.lit(1000)).cast("string")
+        ts = (F.unix_micros("time").cast("decimal(20,0)") * 1000).cast("string")  # a long ends in 2262
     else:
         raise ValueError("precision must be 's' or 'ns'")
     tags = F.concat_ws(

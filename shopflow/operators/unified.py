@@ -91,7 +91,7 @@ def allocated_lines(orders: DataFrame) -> DataFrame:
 
     With ``c`` the running quantity up to and including a line (NULL counts 0),
     ``q`` the line's quantity, ``T`` the order's quantity and ``C`` its total in
-    cents, a line gets ``floor(C*c/T) - floor(C*(c-q)/T)`` cents, so the shares
+    cents, a line gets ``C*c div T - C*(c-q) div T`` cents, so the shares
     of an order add up to its total exactly. The running sums are computed
     inside each row's array, so no shuffle is needed to keep an order together.
     Orders with no total, no lines or ``T = 0`` give nothing.
@@ -108,10 +108,10 @@ def allocated_lines(orders: DataFrame) -> DataFrame:
     ).withColumn("t_qty", F.expr("aggregate(lines, 0L, (acc, l) -> acc + l.q)"))
     lines = with_runs.where(F.col("t_qty") != 0).select("c_total", "t_qty", F.inline("lines"))
 
-    def floor_div(a: str) -> str:
-        return f"(({a}) - pmod({a}, t_qty)) div t_qty"
+    def part(quantity: str) -> str:     # the product can exceed a long
+        return f"(cast(c_total AS DECIMAL(19,0)) * cast({quantity} AS DECIMAL(19,0))) div cast(t_qty AS DECIMAL(19,0))"
 
-    share = F.expr(f"{floor_div('c_total * c')} - {floor_div('c_total * (c - q)')}")
+    share = F.expr(f"{part('c')} - {part('c - q')}")
     return lines.select("product_id", share.cast("bigint").alias("cents"))
 
 

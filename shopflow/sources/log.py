@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 from shopflow.schema import ENVELOPE, LOG, RAW_COLUMNS
 
 
+#: What numbers, booleans, objects and arrays look like once they are text.
+NOT_TEXT = r"^(-?[0-9][0-9.eE+-]*|true|false|[\[{].*)$"
+
+
 def decode_payload(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Message bytes to text; keys, offsets and broker times are dropped unless kept."""
     return log.select(F.col("value").cast("string").alias("json"), *keep)
@@ -30,22 +34,45 @@ def decode_payload(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 def parse_envelope(json: Column | str) -> Column:
     """Parse message text against the fixed envelope schema.
 
-    Spark's permissive parser keeps the fields it read before a syntax error,
-    so a truncated message would keep its id and time. Only text that is one
-    complete JSON object is parsed; anything else gives NULL.
+    Spark's permissive parser keeps the fields it read before a syntax error and
+    ignores what follows an object, so a truncated message would keep its id and
+    time. Only text that is one complete JSON object is parsed: then it is the
+    first of exactly two elements when an array is closed after it. Anything else
+    gives NULL.
     """
     c = F.col(json) if isinstance(json, str) else json
-    return F.when(F.json_object_keys(c).isNotNull(), F.from_json(c, ENVELOPE))
+    complete = c.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2)
+    return F.when(complete, F.from_json(c, ENVELOPE, {"allowSingleQuotes": "false"}))
+
+
+def as_sent(value: Column, json: Column, path: str, suspicious: Column, kinds: str) -> Column:
+    """``value`` unless its JSON value at ``path`` has another type than ``kinds`` (a pattern).
+
+    The parser turns numbers into text and quoted numbers into decimals. Only
+    ``suspicious`` rows are looked at again, since that costs another parse.
+    """
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(json), path, "variant"))
+    return F.when(~F.coalesce(suspicious, F.lit(False)) | kind.rlike(kinds), value)
 
 
 def flatten_events(parsed: DataFrame, root: str = "root", with_items: bool = True,
-                   keep: tuple[str, ...] = ()) -> DataFrame:
-    """Lift ``data.*`` next to ``id`` and ``timestamp``: the raw event columns."""
-    cols = [F.col(f"{root}.id").alias("id"), F.col(f"{root}.timestamp").alias("timestamp")]
-    for name in RAW_COLUMNS[2:]:
+                   keep: tuple[str, ...] = (), json: str = "json") -> DataFrame:
+    """Lift ``data.*`` next to ``id`` and ``timestamp``: the raw event columns.
+
+    ``json`` names the column with the message text, to tell wrongly typed values.
+    """
+    text = F.col(json)
+    cols = []
+    for name in RAW_COLUMNS:
         if name == "items" and not with_items:
             continue
-        cols.append(F.col(f"{root}.data.{name}").alias(name))
+        path = name if name in ("id", "timestamp") else f"data.{name}"
+        value = F.col(f"{root}.{path}")
+        if name in ("id", "timestamp", "event_type"):
+            value = as_sent(value, text, f"$.{path}", value.rlike(NOT_TEXT), "^STRING$")
+        elif name == "total":
+            value = as_sent(value, text, f"$.{path}", text.rlike(r'"total"\s*:\s*"'), "^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+        cols.append(value.alias(name))
     return parsed.select(*cols, *keep)
 
 
@@ -54,7 +81,7 @@ def parse_log(log: DataFrame, with_items: bool = True, keep: tuple[str, ...] = (
 
     ``keep`` names columns of the log to carry along after the event columns.
     """
-    parsed = decode_payload(log, keep).select(parse_envelope("json").alias("root"), *keep)
+    parsed = decode_payload(log, keep).select("json", parse_envelope("json").alias("root"), *keep)
     return flatten_events(parsed, with_items=with_items, keep=keep)
 
 

@@ -19,6 +19,8 @@ from shopflow.operators.points import upsert_points
 from shopflow.schema import POINT, POINT_COLUMNS
 
 PARTITIONS = ["layer", "measurement", "write_seq"]
+#: Where a compacted copy lists the files it holds; readers pass over such names.
+INPUTS = "_inputs"
 
 
 def partition_path(store: str, layer: str, measurement: str, write_seq: int) -> str:
@@ -57,21 +59,27 @@ def _compacted_upto(spark: SparkSession, compacted: str) -> dict[str, int]:
     return {r.layer: r.upto for r in rows}
 
 
+def _later_points(spark: SparkSession, store: str, compacted: str) -> DataFrame:
+    """Points in files of the store that the compaction did not read."""
+    read = {r.file for r in spark.read.parquet(f"{compacted}/{INPUTS}").collect()}
+    later = [file for file in _read(spark, store).inputFiles() if file not in read]
+    if not later:
+        return spark.createDataFrame([], POINT)
+    return spark.read.schema(POINT).option("basePath", store).parquet(*later).select(*POINT_COLUMNS)
+
+
 def scan_points(spark: SparkSession, store: str, layer: str | None = None,
                 compacted: str | None = None) -> DataFrame:
     """Open the store, or one layer of it; a store never written to is empty.
 
     With ``compacted`` (a folder written by :func:`compact_points`), the
-    compacted points are read together with only the store's later writes of
-    each layer, which partition pruning on ``write_seq`` keeps cheap.
+    compacted points are read together with only those files of the store that
+    came later, whatever their write sequence.
     """
-    points = _read(spark, store)
-    if compacted is not None:
-        upto = _compacted_upto(spark, compacted)
-        later = F.lit(True)
-        for name, seq in upto.items():
-            later = later & ~((F.col("layer") == name) & (F.col("write_seq") <= seq))
-        points = _read(spark, compacted).unionByName(points.where(later))
+    if compacted is None:
+        points = _read(spark, store)
+    else:
+        points = _read(spark, compacted).unionByName(_later_points(spark, store, compacted))
     if layer is not None:
         points = points.where(F.col("layer") == layer)
     return points
@@ -81,9 +89,12 @@ def compact_points(spark: SparkSession, store: str, out: str) -> dict[str, int]:
     """Write the store's resolved points (one per series and time) into the new folder ``out``.
 
     Each point keeps the write sequence that won, so later writes still replace
-    it when read with ``scan_points(..., compacted=out)``. Returns the highest
-    write sequence per layer. Nothing is removed from ``store``.
+    it when read with ``scan_points(..., compacted=out)``. The files that were read
+    are listed beside them, so that points written meanwhile are not missed.
+    Returns the highest write sequence per layer. Nothing is removed from ``store``.
     """
-    resolved = upsert_points(_read(spark, store))
-    resolved.select(*POINT_COLUMNS).write.partitionBy(*PARTITIONS).parquet(out)
+    points = _read(spark, store)
+    files = [(file,) for file in points.inputFiles()]
+    upsert_points(points).select(*POINT_COLUMNS).write.partitionBy(*PARTITIONS).parquet(out)
+    spark.createDataFrame(files, "file string").coalesce(1).write.parquet(f"{out}/{INPUTS}")
     return _compacted_upto(spark, out)
