@@ -125,7 +125,7 @@ class _Counter:
             return text
         before, start = (int(tokens[whole - 1]), int(chars[whole - 1])) if whole else (0, 0)
         first = start + bool(whole)  # after the space
-        end = start
+        end = first if before < budget else start  # a last space is a token
         for at in range(first + 1, min(int(chars[whole]), first + (budget - before) * self._longest_piece) + 1):
             if before + int(self.prefixes(text[first:at])[1][-1:].sum()) <= budget:
                 end = at
