@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark.sql import Column
@@ -63,8 +64,8 @@ def _encoding(ranks: bytes, split: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=split, mergeable_ranks=table, special_tokens={})
 
 
-def _encode(encoding: tiktoken.Encoding, text: str) -> list[int]:
-    return [token for part in parts(text) for token in encoding.encode_ordinary(part)]
+def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
+    return np.concatenate([np.array(encoding.encode_ordinary(part), "int32") for part in parts(text)])
 
 
 def parts(text: str) -> Iterator[str]:
