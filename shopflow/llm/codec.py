@@ -19,6 +19,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SAFE = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 #: Characters from which a long text is encoded in parts.
 PART = 1 << 16
+#: Texts whose ids and bytes are held at once in a round trip.
+ROWS = 1000
 
 
 class BytePairCodec:
@@ -57,6 +59,24 @@ class BytePairCodec:
 
         return decoded(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and the ``bytes`` that they decode to.
+
+        As ``encode`` and then ``decode``, but one Python process per task does both,
+        which halves their memory. Results are handed on in parts of a batch.
+        """
+        ranks, split = self._ranks, self._split
+
+        @F.pandas_udf("struct<ids: array<int>, bytes: binary>")
+        def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+            encoding = _encoding(ranks, split)
+            for texts in batches:
+                for at in range(0, len(texts), ROWS):
+                    ids = [_encode(encoding, text or "") for text in texts.iloc[at : at + ROWS]]
+                    yield pd.DataFrame({"ids": ids, "bytes": [encoding.decode_bytes(x) for x in ids]})
+
+        return both(text)
+
 
 @lru_cache(maxsize=2)
 def _encoding(ranks: bytes, split: str) -> tiktoken.Encoding:

@@ -53,13 +53,13 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def encoded_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     codec = BytePairCodec(_tokenizer("byte_bpe_multi_50k.tiktoken"))
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return encoded.select(
+    documents = read_table(spark, tables_dir, "documents")
+    coded = documents.select("doc_id", codec.round_trip(F.col("text")).alias("coded")).select("doc_id", "coded.*")
+    return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(ids, 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"),
     )
 
 

@@ -223,6 +223,14 @@ def test_codec_returns_the_bytes(documents):
     assert len(digests) == len(TEXTS) + 2 and all(a == b for a, b in digests)
 
 
+def test_codec_round_trip_encodes_and_decodes_alike(documents, nothing):
+    codec = BytePairCodec(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    both = documents.select("text", codec.encode(F.col("text")).alias("ids"), codec.round_trip(F.col("text")).alias("coded"))
+    for r in both.collect():
+        assert r.coded.ids == r.ids and bytes(r.coded.bytes) == (r.text or "").encode()
+    assert nothing.select(codec.round_trip(F.col("text"))).count() == 0
+
+
 def test_token_counts_equal_the_library_at_every_word_and_budget(documents):
     counter = TokenCounter(vocabulary("piece_bpe_32k.model"))
     library = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
