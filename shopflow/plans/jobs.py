@@ -12,6 +12,8 @@ open, so a default call covers the whole table.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import events as ev
@@ -436,13 +438,18 @@ def refresh_batch_metrics(spark, tables_dir, root: str | None = None, since_day:
     return refresh_metrics(spark, _raw(spark, tables_dir), root, since_day=since_day)
 
 
-def sync_serving_layer(spark, tables_dir, as_of=AS_OF, write_seq: int = 1,
+def sync_serving_layer(spark, tables_dir, as_of=None, write_seq: int | None = None,
                        metric_root: str | None = None, store: str | None = None, since=None):
     """Publish the metrics as batch-layer points; returns the status rows.
 
     Without ``metric_root`` the metrics are first refreshed into a new folder.
     ``since`` limits the time-series metrics to points from that time on.
+    ``as_of`` defaults to the current time and ``write_seq`` to its microseconds, so
+    that a later sync of the same store replaces an earlier one.
     """
+    now = datetime.now(timezone.utc)
+    as_of = now if as_of is None else as_of
+    write_seq = int(now.timestamp() * 1_000_000) if write_seq is None else write_seq
     work = work_dir(spark, "sync_serving_layer")
     if metric_root is None:
         metric_root = f"{work}/metrics"

@@ -37,8 +37,7 @@ def sync_metric(metric: DataFrame, name: str, store: str, as_of, write_seq: int,
         points = points.where(F.col("time") >= time_lit(since))
     points = as_stored(points, "batch", write_seq)
     seen = Observation(f"sync-{name}")
-    observed = points.observe(seen, F.count(F.lit(1)).alias("points"))
-    write_points(observed, store, "batch", POINT_SPECS[name].measurement, write_seq)
+    write_points(points, store, "batch", spec.measurement, seen)
     return int(seen.get["points"])
 
 

@@ -1,56 +1,67 @@
 """The point store: time-series points of both layers in one Parquet table.
 
-Layout: ``<store>/layer=<layer>/measurement=<measurement>/write_seq=<n>/``.
-Queries name a layer and a measurement, so partition pruning skips the rest
-of the store. Writes only append: later writes of a series and time win when
-the store is read through :func:`shopflow.operators.points.upsert_points`,
-and a sync or micro-batch replayed with the same ``write_seq`` appends the
-same rows again, which that resolution collapses. A write that fails commits
-no files.
+Layout: ``<store>/layer=<layer>/measurement=<measurement>/day=<UTC day of the time>/``.
+Queries name a layer and a measurement and mostly a time range, so partition
+pruning skips the rest of the store. Writes only append: later writes of a series
+and time win when the store is read through
+:func:`shopflow.operators.points.upsert_points`, and a sync or micro-batch replayed
+with the same ``write_seq`` appends the same rows again, which that resolution
+collapses. A write that fails commits no files.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from shopflow.functions.time import day_label, in_range, time_lit
 from shopflow.operators.points import upsert_points
 from shopflow.schema import POINT, POINT_COLUMNS
+from shopflow.session import use_utc
 
-PARTITIONS = ["layer", "measurement", "write_seq"]
+PARTITIONS = ["layer", "measurement", "day"]
+STORED = T.StructType([*POINT.fields, T.StructField("day", T.StringType())])
 #: Where a compacted copy lists the files it holds; readers pass over such names.
 INPUTS = "_inputs"
 
 
-def partition_path(store: str, layer: str, measurement: str, write_seq: int) -> str:
-    return f"{store.rstrip('/')}/layer={layer}/measurement={measurement}/write_seq={int(write_seq)}"
+def _by_day(points: DataFrame, partitions: list[str]) -> DataFrame:
+    """Points with their day, gathered so that each partition gets few files.
+
+    Adaptive execution splits partitions that are too large for one task.
+    """
+    use_utc(points.sparkSession)
+    return points.select(*POINT_COLUMNS, day_label("time").alias("day")).hint("rebalance", *partitions)
 
 
-def write_points(points: DataFrame, store: str, layer: str | None = None,
-                 measurement: str | None = None, write_seq: int | None = None) -> None:
+def write_points(points: DataFrame, store: str, layer: str | None = None, measurement: str | None = None,
+                 seen: Observation | None = None) -> None:
     """Append points (all point columns) to the store.
 
-    When the caller names the one layer, measurement and write sequence of
-    the points, they go straight into that partition's folder, so writers of
-    different partitions can run at the same time.
+    When the caller names the one layer and measurement of the points, they go
+    straight into that folder, so writers of different measurements can run at the
+    same time. Each measurement of a layer takes one writer at a time. ``seen``
+    observes the number of ``points`` written.
     """
-    if layer is not None and measurement is not None and write_seq is not None:
-        data = [c for c in POINT_COLUMNS if c not in PARTITIONS]
-        points.select(*data).write.mode("append").parquet(
-            partition_path(store, layer, measurement, write_seq)
-        )
-        return
-    points.select(*POINT_COLUMNS).write.mode("append").partitionBy(*PARTITIONS).parquet(store)
+    partitions = PARTITIONS if layer is None or measurement is None else ["day"]
+    days = _by_day(points, partitions)
+    if seen is not None:
+        days = days.observe(seen, F.count(F.lit(1)).alias("points"))
+    if partitions == ["day"]:
+        store = f"{store.rstrip('/')}/layer={layer}/measurement={measurement}"
+        days = days.drop("layer", "measurement")
+    days.write.mode("append").partitionBy(*partitions).parquet(store)
 
 
 def _read(spark: SparkSession, store: str) -> DataFrame:
     try:
-        return spark.read.schema(POINT).parquet(store).select(*POINT_COLUMNS)
+        return spark.read.schema(STORED).parquet(store).select(*STORED.names)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], POINT)
+        return spark.createDataFrame([], STORED)
 
 
 def _compacted_upto(spark: SparkSession, compacted: str) -> dict[str, int]:
@@ -64,37 +75,44 @@ def _later_points(spark: SparkSession, store: str, compacted: str) -> DataFrame:
     read = {r.file for r in spark.read.parquet(f"{compacted}/{INPUTS}").collect()}
     later = [file for file in _read(spark, store).inputFiles() if file not in read]
     if not later:
-        return spark.createDataFrame([], POINT)
-    return spark.read.schema(POINT).option("basePath", store).parquet(*later).select(*POINT_COLUMNS)
+        return spark.createDataFrame([], STORED)
+    return spark.read.schema(STORED).option("basePath", store).parquet(*later).select(*STORED.names)
 
 
 def scan_points(spark: SparkSession, store: str, layer: str | None = None,
-                compacted: str | None = None) -> DataFrame:
+                compacted: str | None = None, start=None, stop=None) -> DataFrame:
     """Open the store, or one layer of it; a store never written to is empty.
 
-    With ``compacted`` (a folder written by :func:`compact_points`), the
-    compacted points are read together with only those files of the store that
+    ``start`` and ``stop`` keep points with ``start <= time < stop`` and open only the
+    days in between. With ``compacted`` (a folder written by :func:`compact_points`),
+    the compacted points are read together with only those files of the store that
     came later, whatever their write sequence.
     """
+    use_utc(spark)
     if compacted is None:
         points = _read(spark, store)
     else:
         points = _read(spark, compacted).unionByName(_later_points(spark, store, compacted))
     if layer is not None:
         points = points.where(F.col("layer") == layer)
-    return points
+    if start is not None:
+        points = points.where(F.col("day") >= day_label(time_lit(start)))
+    if stop is not None:
+        points = points.where(F.col("day") <= day_label(time_lit(stop)))
+    return points.where(in_range("time", start, stop)).select(*POINT_COLUMNS)
 
 
 def compact_points(spark: SparkSession, store: str, out: str) -> dict[str, int]:
     """Write the store's resolved points (one per series and time) into the new folder ``out``.
 
-    Each point keeps the write sequence that won, so later writes still replace
-    it when read with ``scan_points(..., compacted=out)``. The files that were read
-    are listed beside them, so that points written meanwhile are not missed.
-    Returns the highest write sequence per layer. Nothing is removed from ``store``.
+    Each day of a measurement becomes one file, or a few if it is large. Each point
+    keeps the write sequence that won, so later writes still replace it when read with
+    ``scan_points(..., compacted=out)``. The files that were read are listed beside
+    them, so that points written meanwhile are not missed. Returns the highest write
+    sequence per layer. Nothing is removed from ``store``.
     """
     points = _read(spark, store)
     files = [(file,) for file in points.inputFiles()]
-    upsert_points(points).select(*POINT_COLUMNS).write.partitionBy(*PARTITIONS).parquet(out)
+    _by_day(upsert_points(points), PARTITIONS).write.partitionBy(*PARTITIONS).parquet(out)
     spark.createDataFrame(files, "file string").coalesce(1).write.parquet(f"{out}/{INPUTS}")
     return _compacted_upto(spark, out)

@@ -46,7 +46,7 @@ def points_writer(store: str, now=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        write_points(live_points(batch, now, batch_id), store, "speed", "sales", batch_id)
+        write_points(live_points(batch, now, batch_id), store, "speed", "sales")
 
     return write
 

@@ -66,7 +66,7 @@ def test_points_written_after_compaction_under_an_old_sequence_are_read(spark, t
             "layer": "batch", "measurement": measurement, "field": "x", "time": datetime(2026, 1, 1), "value": 1.0,
             "is_int": False, "write_seq": seq,
         }
-        write_points(spark.createDataFrame([tuple(point[f.name] for f in POINT)], POINT), store, "batch", measurement, seq)
+        write_points(spark.createDataFrame([tuple(point[f.name] for f in POINT)], POINT), store, "batch", measurement)
 
     write("aov", 5)
     compact_points(spark, store, compacted)
@@ -74,3 +74,23 @@ def test_points_written_after_compaction_under_an_old_sequence_are_read(spark, t
     write("funnel_counts", 4)
     found = {r.measurement for r in scan_points(spark, store, compacted=compacted).collect()}
     assert found == {"aov", "top_users", "funnel_counts"}
+
+
+def test_compaction_lowers_the_file_count_and_time_ranges_open_only_their_days(spark, tmp_path):
+    store, compacted = str(tmp_path / "store"), str(tmp_path / "compacted")
+    for seq in range(6):
+        hours = spark.range(72).selectExpr(
+            "'speed' layer", "'sales' measurement", "'total' field", "timestamp'2026-01-01' + make_interval(0, 0, 0, 0, id) time",
+            f"double({10 - seq}) value", "false is_int", f"{seq}L write_seq",
+            *(f"string(null) {tag}" for tag in ("event_type", "product_id", "user_id", "stage", "ratio")),
+        )
+        write_points(hours, store, "speed", "sales")
+    compact_points(spark, store, compacted)
+    assert len(scan_points(spark, store).inputFiles()) == 18
+    assert len(scan_points(spark, compacted).inputFiles()) == 3
+    assert {r.value for r in scan_points(spark, store, compacted=compacted).collect()} == {5.0}
+
+    one_day = scan_points(spark, store, "speed", start="2026-01-02 05:00:00", stop="2026-01-02 07:00:00")
+    assert sorted({r.time.hour for r in one_day.collect()}) == [5, 6] and one_day.count() == 12
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0]

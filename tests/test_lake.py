@@ -162,14 +162,22 @@ def test_compacted_point_store_answers_like_the_full_one(spark, tables):
     root, store = f"{work}/metrics", f"{work}/points"
     refresh_metrics(spark, read_table(spark, tables, "shop_events"), root)
     serving.sync_serving(spark, root, store, "2026-03-01 00:00:00", 100)
-    write_points(live_points(log_frame(spark, CLEAN), "2026-03-10", 0), store, "speed", "sales", 0)
+    write_points(live_points(log_frame(spark, CLEAN), "2026-03-10", 0), store, "speed", "sales")
     upto = compact_points(spark, store, f"{work}/compacted")
     assert upto == {"batch": 100, "speed": 0}
     serving.sync_serving(spark, root, store, "2026-03-02 00:00:00", 101)
-    write_points(live_points(log_frame(spark, CLEAN + DIRTY), "2026-03-10", 1), store, "speed", "sales", 1)
+    write_points(live_points(log_frame(spark, CLEAN + DIRTY), "2026-03-10", 1), store, "speed", "sales")
     full, fast = scan_points(spark, store), scan_points(spark, store, compacted=f"{work}/compacted")
     a, b = upsert_points(full), upsert_points(fast)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     for name, panel in views.PANELS.items():
         x, y = panel(full), panel(fast)
         assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0, name
+
+
+def test_a_later_sync_with_defaults_replaces_a_higher_value(spark):
+    store = f"{tempfile.mkdtemp(prefix='shopflow-sync-')}/points"
+    without_largest = [m for m in CLEAN if '"total":100.5' not in m]
+    for messages, mean in ((CLEAN, 73.5), (without_largest, 60.0)):
+        jobs.sync_serving_layer(spark, write_tables(spark, messages), store=store).collect()
+        assert [r.value for r in views.latest_aov(scan_points(spark, store)).collect()] == [mean]
