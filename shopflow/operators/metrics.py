@@ -182,19 +182,15 @@ def funnel_users(timed: DataFrame) -> DataFrame:
     """Always three rows: distinct users with at least one view, cart add/change and purchase.
 
     Unlike :func:`funnel_counts` this counts people, not events; a NULL user is
-    not a user. Each distinct count is de-duplicated map-side first, so a user
-    with a large share of all events reaches the shuffle once per task.
+    not a user. One grouping by user notes the stages that each has reached.
     """
     t = F.col("event_type")
-
-    def users(cond):
-        return F.count_distinct(F.when(cond, F.col("user_id")))
-
-    totals = timed.agg(
-        users(t == VIEW).alias("views"),
-        users(t.isin(ADD, MODIFY)).alias("adds"),
-        users(t == PURCHASE).alias("buys"),
+    reached = timed.where("user_id is not null").groupBy("user_id").agg(
+        F.max(t == VIEW).alias("views"),
+        F.max(t.isin(ADD, MODIFY)).alias("adds"),
+        F.max(t == PURCHASE).alias("buys"),
     )
+    totals = reached.agg(*(F.count_if(stage).alias(stage) for stage in ("views", "adds", "buys")))
     return totals.select(
         F.expr("stack(3, 'views', views, 'adds', adds, 'buys', buys) AS (stage, users)")
     )

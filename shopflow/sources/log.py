@@ -139,9 +139,11 @@ def stream_log(
     """Read the log as a stream.
 
     ``starting="earliest"`` replays the whole log; ``"latest"`` reads only new
-    messages and tolerates offsets that the broker has already deleted. For
-    the folder transports, "latest" means a folder that starts empty.
+    messages and tolerates offsets that the broker has already deleted. Folders
+    have no end to start at, so only Kafka takes "latest".
     """
+    if starting != "earliest" and fmt != "kafka":
+        raise ValueError(f"a folder is read from its start, not from {starting!r}")
     if fmt == "kafka":
         reader = spark.readStream.format("kafka").option("startingOffsets", starting)
         if starting == "latest":
