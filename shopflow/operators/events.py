@@ -42,6 +42,16 @@ def timed_events(raw: DataFrame) -> DataFrame:
     return time_buckets(valid_events(with_event_time(base)))
 
 
+def dedup_events(raw: DataFrame) -> DataFrame:
+    """Keep one of each group of equal rows that carry an id.
+
+    A resent event repeats its whole row. Rows that share only the id differ for a
+    reason and stay, and so do rows without an id, which nothing shows to be copies.
+    """
+    rows = raw.select(*RAW_COLUMNS)
+    return rows.where("id is not null").distinct().unionByName(rows.where("id is null"))
+
+
 def events_of_type(df: DataFrame, *types: str) -> DataFrame:
     """Events whose type is exactly one of ``types`` (case and white space count)."""
     if len(types) == 1:

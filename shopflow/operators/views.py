@@ -71,6 +71,51 @@ def live_events_hourly(points, start=None, stop=None) -> DataFrame:
     return _hour_windows(s, stop, F.count(F.lit(1)))
 
 
+def live_aggregates(points: DataFrame, every: str = "1 hour", start=None, stop=None) -> DataFrame:
+    """Live events and revenue per sales series and window of length ``every``.
+
+    ``every`` is a whole number of minutes, hours or days; windows are counted from 1970
+    and stamped with their end, or with ``stop`` if that comes first.
+    """
+    sales = upsert_points(points.where(
+        (F.col("layer") == SPEED) & (F.col("measurement") == "sales")
+        & F.col("field").isin("quantity", "total") & in_range("time", start, stop)
+    ))
+    end = F.col("w.end") if stop is None else F.least("w.end", time_lit(stop))
+    return (
+        sales.groupBy("event_type", "product_id", F.window("time", every).alias("w"))
+        .agg(
+            F.count_if(F.col("field") == "quantity").alias("events"),
+            F.sum(F.when(F.col("field") == "total", F.col("value"))).alias("revenue"),
+        )
+        .select("event_type", "product_id", end.alias("time"), "events", "revenue")
+    )
+
+
+def compare_layers_hourly(points: DataFrame, start=None, stop=None) -> DataFrame:
+    """Stored batch and live figures of each hour side by side; NULL where a layer has none."""
+
+    def series(layer, measurement, field):
+        return (F.col("layer") == layer) & (F.col("measurement") == measurement) & (F.col("field") == field)
+
+    batch_events = series(BATCH, "events_per_hour", "event_count")
+    batch_revenue = series(BATCH, "revenue_per_hour", "revenue")
+    live_events = series(SPEED, "sales", "quantity")
+    live_revenue = series(SPEED, "sales", "total")
+    compared = batch_events | batch_revenue | live_events | live_revenue
+    return (
+        upsert_points(points.where(compared & in_range("time", start, stop)))
+        .groupBy(F.date_trunc("hour", "time").alias("hour"))
+        .agg(
+            F.sum(F.when(batch_events, F.col("value"))).alias("batch_events"),
+            F.sum(F.when(live_events, F.lit(1))).alias("live_events"),
+            F.sum(F.when(batch_revenue, F.col("value"))).alias("batch_revenue"),
+            F.sum(F.when(live_revenue, F.col("value"))).alias("live_revenue"),
+        )
+        .withColumn("events_diff", F.col("live_events") - F.col("batch_events"))
+    )
+
+
 def latest_by(points: DataFrame, *keys: str) -> DataFrame:
     """Per key, the greatest time and its value (the highest value if several share it).
 

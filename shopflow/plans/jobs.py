@@ -17,6 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shopflow.operators import events as ev
+from shopflow.operators import journeys
 from shopflow.operators import metrics as m
 from shopflow.operators import points as pt
 from shopflow.operators import unified as un
@@ -28,6 +29,7 @@ from shopflow.plans.refresh import refresh_metrics
 from shopflow.plans.serving import sync_serving
 from shopflow.session import read_table, use_utc, work_dir
 from shopflow.sources.lake import scan_raw_lake
+from shopflow.sources import log as event_log
 from shopflow.sources.log import parse_log, stream_table
 from shopflow.sources.points import scan_points
 from shopflow.streaming import aggregates as agg
@@ -81,6 +83,27 @@ def live_events(spark, tables_dir, now=NOW):
     return ev.live_events(_parsed_log(spark, tables_dir, with_items=False), now)
 
 
+def dedup_events(spark, tables_dir):
+    """The lake's events without resent copies, for metrics that count each event once."""
+    return ev.dedup_events(_raw(spark, tables_dir))
+
+
+def rejected_messages(spark, tables_dir):
+    """Log messages that no batch metric counts, with the reason."""
+    use_utc(spark)
+    return event_log.rejected_messages(read_table(spark, tables_dir, "event_log"))
+
+
+def product_funnel(spark, tables_dir):
+    """Each product from view to cart to purchase."""
+    return journeys.product_funnel(_timed(spark, tables_dir))
+
+
+def user_sessions(spark, tables_dir, gap: str = "30 minutes"):
+    """Visits of each user, with those that filled a cart and bought nothing."""
+    return journeys.user_sessions(_timed(spark, tables_dir), gap)
+
+
 # ---- the thirteen metrics -------------------------------------------------------------
 
 def events_by_type(spark, tables_dir, ordered: bool = True):
@@ -299,6 +322,16 @@ def live_count_by_user(spark, tables_dir, start=None, stop=None, n: int = 20):
     return vw.live_count_by_user(_points(spark, tables_dir), start, stop, n)
 
 
+def live_aggregates_by_window_end(spark, tables_dir, every: str = "1 hour", start=None, stop=None):
+    """Live events and revenue per sales series and window of any length."""
+    return vw.live_aggregates(_points(spark, tables_dir), every, start, stop)
+
+
+def compare_layers_hourly(spark, tables_dir, start=None, stop=None):
+    """Batch and live figures of each hour side by side, to find gaps and differences."""
+    return vw.compare_layers_hourly(_points(spark, tables_dir), start, stop)
+
+
 def latest_snapshot(spark, tables_dir, measurement="top_users"):
     return vw.latest_snapshot(_points(spark, tables_dir), measurement).select(*pt.POINT_COLUMNS)
 

@@ -406,6 +406,62 @@ STREAM_RUNNING_TOTALS_BY_USER_SQL = _with(PARSED) + (
     "SELECT user_id, count(*) AS events FROM parsed GROUP BY user_id"
 )
 
+# ---- copies, rejects, journeys and layers side by side -----------------------------------------
+
+DEDUP_EVENTS_SQL = (
+    f"SELECT DISTINCT {RAW_COLS} FROM shop_events WHERE id IS NOT NULL "
+    f"UNION ALL SELECT {RAW_COLS} FROM shop_events WHERE id IS NULL"
+)
+REJECTED_MESSAGES_SQL = (
+    "WITH texts AS (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value) END AS j FROM event_log), "
+    "times AS (SELECT *, CASE WHEN json_type(j, '$.timestamp') = 'VARCHAR' "
+    "THEN json_extract_string(j, '$.timestamp') END AS t FROM texts), "
+    "judged AS (SELECT *, CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'malformed' "
+    f"WHEN t IS NULL THEN 'no_time' WHEN {_ts('t')} IS NULL THEN 'bad_time' END AS reason FROM times) "
+    "SELECT topic, partition, \"offset\", broker_time, value, reason FROM judged WHERE reason IS NOT NULL"
+)
+PRODUCT_FUNNEL_SQL = _with(
+    TIMED,
+    "purchases AS (SELECT row_number() OVER () AS n, items FROM timed WHERE event_type = 'compra')",
+    "lines AS (SELECT n, unnest(items) AS it FROM purchases)",
+    "bought AS (SELECT it.product_id AS product_id, count(DISTINCT n) AS orders, sum(it.quantity) AS units "
+    "FROM lines GROUP BY 1)",
+    "seen AS (SELECT product_id, count(*) FILTER (event_type = 'view_product') AS views, "
+    "count(*) FILTER (event_type <> 'view_product') AS adds FROM timed "
+    "WHERE event_type IN ('view_product', 'agregar_carrito', 'modificar_carrito') GROUP BY 1)",
+) + (
+    "SELECT product_id, coalesce(views, 0) AS views, coalesce(adds, 0) AS adds, coalesce(orders, 0) AS orders, "
+    "CAST(coalesce(units, 0) AS BIGINT) AS units, coalesce(coalesce(orders, 0) / nullif(views, 0), 0.0) AS view_to_buy "
+    "FROM seen FULL JOIN bought USING (product_id) WHERE product_id IS NOT NULL"
+)
+USER_SESSIONS_SQL = _with(
+    TIMED,
+    "steps AS (SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > INTERVAL 30 MINUTE, true) "
+    "AS opens FROM timed WHERE user_id IS NOT NULL)",
+    "visits AS (SELECT *, sum(CAST(opens AS INT)) OVER (PARTITION BY user_id ORDER BY ts) AS visit FROM steps)",
+    "sums AS (SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events, "
+    "count(*) FILTER (event_type IN ('agregar_carrito', 'modificar_carrito')) AS adds, "
+    "count(*) FILTER (event_type = 'compra') AS orders, "
+    "CAST(sum(total) FILTER (event_type = 'compra') AS DOUBLE) AS revenue FROM visits GROUP BY user_id, visit)",
+) + "SELECT *, adds > 0 AND orders = 0 AS abandoned FROM sums"
+LIVE_AGGREGATES_BY_WINDOW_END_SQL = _with(RESOLVED) + (
+    "SELECT event_type, product_id, date_trunc('hour', time) + INTERVAL 1 HOUR AS time, "
+    "count(*) FILTER (field = 'quantity') AS events, sum(value) FILTER (field = 'total') AS revenue "
+    "FROM resolved WHERE layer = 'speed' AND measurement = 'sales' AND field IN ('quantity', 'total') "
+    "GROUP BY event_type, product_id, date_trunc('hour', time)"
+)
+COMPARE_LAYERS_HOURLY_SQL = _with(
+    RESOLVED,
+    "named AS (SELECT date_trunc('hour', time) AS hour, value, layer || '/' || measurement || '/' || field AS series "
+    "FROM resolved)",
+    "sides AS (SELECT hour, sum(value) FILTER (series = 'batch/events_per_hour/event_count') AS batch_events, "
+    "nullif(count(*) FILTER (series = 'speed/sales/quantity'), 0) AS live_events, "
+    "sum(value) FILTER (series = 'batch/revenue_per_hour/revenue') AS batch_revenue, "
+    "sum(value) FILTER (series = 'speed/sales/total') AS live_revenue FROM named "
+    "WHERE series IN ('batch/events_per_hour/event_count', 'batch/revenue_per_hour/revenue', "
+    "'speed/sales/quantity', 'speed/sales/total') GROUP BY hour)",
+) + "SELECT *, live_events - batch_events AS events_diff FROM sides"
+
 # ---- export -------------------------------------------------------------------------------
 
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.functions.time import event_time
 from shopflow.schema import ENVELOPE, LOG, RAW_COLUMNS
 
 
@@ -31,18 +32,23 @@ def decode_payload(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return log.select(F.col("value").cast("string").alias("json"), *keep)
 
 
+def is_object(json: Column) -> Column:
+    """Whether text is one complete JSON object; not true for NULL.
+
+    It is one if it is the first of exactly two elements when an array is closed after it.
+    """
+    return json.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), json, F.lit(",0]"))) == 2)
+
+
 def parse_envelope(json: Column | str) -> Column:
     """Parse message text against the fixed envelope schema.
 
     Spark's permissive parser keeps the fields it read before a syntax error and
     ignores what follows an object, so a truncated message would keep its id and
-    time. Only text that is one complete JSON object is parsed: then it is the
-    first of exactly two elements when an array is closed after it. Anything else
-    gives NULL.
+    time. Only text that is one complete JSON object is parsed. Anything else gives NULL.
     """
     c = F.col(json) if isinstance(json, str) else json
-    complete = c.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))) == 2)
-    return F.when(complete, F.from_json(c, ENVELOPE, {"allowSingleQuotes": "false"}))
+    return F.when(is_object(c), F.from_json(c, ENVELOPE, {"allowSingleQuotes": "false"}))
 
 
 def as_sent(value: Column, json: Column, path: str, suspicious: Column, kinds: str) -> Column:
@@ -85,6 +91,22 @@ def parse_log(log: DataFrame, with_items: bool = True, keep: tuple[str, ...] = (
     return flatten_events(parsed, with_items=with_items, keep=keep)
 
 
+def rejected_messages(log: DataFrame) -> DataFrame:
+    """Messages that no batch metric counts, as the broker holds them, with the reason.
+
+    ``malformed`` is no JSON object, ``no_time`` has no timestamp text, and the text of
+    a ``bad_time`` names no time. Other faults reject nothing.
+    """
+    message = ("topic", "partition", "offset", "broker_time", "value")
+    parsed = parse_log(log, with_items=False, keep=message)
+    reason = (
+        F.when(~F.coalesce(is_object(F.col("value").cast("string")), F.lit(False)), "malformed")
+        .when(F.col("timestamp").isNull(), "no_time")
+        .when(event_time("timestamp").isNull(), "bad_time")
+    )
+    return parsed.select(*message, reason.alias("reason")).where("reason is not null")
+
+
 def arrival_time(log: DataFrame) -> str | None:
     """The log's column holding when the broker stored each message, if it has one."""
     types = dict(log.dtypes)
