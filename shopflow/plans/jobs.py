@@ -12,6 +12,7 @@ open, so a default call covers the whole table.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,8 @@ from shopflow.streaming import aggregates as agg
 from shopflow.streaming.ingest import ingest_available, lake_events
 from shopflow.streaming.live import start_live_points, start_preview
 
+log = logging.getLogger(__name__)
+
 # Fixed defaults so that repeated runs give equal results.
 AS_OF = "2026-03-01 00:00:00"      # sync time stamped on snapshot points
 NOW = "2026-03-10 00:00:00"        # time given to live messages without a usable time
@@ -491,6 +494,20 @@ def sync_serving_layer(spark, tables_dir, as_of=None, write_seq: int | None = No
     return sync_serving(spark, metric_root, store, as_of, write_seq, since=since)
 
 
+def run_batch_layer(spark, tables_dir, as_of=AS_OF, write_seq: int = 1):
+    """Run the whole batch layer once: log to lake, lake to metrics, metrics to stored points.
+
+    Each run has folders of its own. A metric that is empty or fails doesn't stop the
+    others; the log says how many points each gave. Returns the stored points.
+    """
+    work = work_dir(spark, "run_batch_layer")
+    ingest_available(_log_stream(spark, tables_dir), f"{work}/lake", f"{work}/checkpoint")
+    refresh_metrics(spark, scan_raw_lake(spark, f"{work}/lake"), f"{work}/metrics")
+    for metric in sync_serving(spark, f"{work}/metrics", f"{work}/points", as_of, write_seq).collect():
+        log.info("%s: %s, %d points", metric.metric, metric.status, metric.points)
+    return scan_points(spark, f"{work}/points", "batch")
+
+
 def publish_events(spark, tables_dir, target: str | None = None):
     """Append every raw lake event to a JSON-lines log folder; returns the written values."""
     target = target or f"{work_dir(spark, 'publish_events')}/log"

@@ -253,6 +253,13 @@ SYNC_SERVING_LAYER_SQL = _with(
     for k in METRIC_BODIES
 )
 
+RUN_BATCH_LAYER_SQL = _with(
+    PARSED, _timed("parsed"), FUNNEL, METRIC_CTES, *[f"p_{k} AS ({_points_body(k)})" for k in METRIC_BODIES],
+    "stored AS (" + " UNION ALL BY NAME ".join(
+        f"SELECT 'batch' AS layer, *, 1 AS write_seq FROM p_{k}" for k in METRIC_BODIES
+    ) + ")",
+) + f"SELECT {POINT_COLS} FROM stored"
+
 # ---- the point store's time-range queries -----------------------------------------------
 
 

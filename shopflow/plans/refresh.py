@@ -1,6 +1,6 @@
 """Recompute the thirteen metric tables from the raw lake and publish them as one set.
 
-A refresh first writes three per-day intermediates into its run folder:
+A refresh first writes three per-day intermediates, each under ``<root>/<name>/run=<id>``:
 
 1. ``_rollup``: the hour x type x product rollup of event measures, from which
    eleven metrics are derived (at most one row per hour, event type and product);
@@ -13,24 +13,25 @@ reaches the shuffle as one row per task. The written intermediates cut the
 lineage: the thirteen tables are computed from them, not from the lake, and a
 lost executor costs a re-read of small tables.
 
-With ``since_day`` the refresh is incremental. Days before it are taken from
-the previous run's intermediates, and only days from it on are recomputed from
-the lake; a lake partitioned by ``day`` then reads only those partitions. Events
-that arrive late for a day before ``since_day`` are not seen until a full refresh.
+A run also lists its days in ``_days``: how many events each has, and which run's
+intermediates hold it. With ``since_day`` only days from it on are recomputed, and
+earlier days whose number of events has changed, since rows can arrive late. The
+other days stay where an earlier run wrote them, so that run's intermediates must be kept as
+long as the newest ``_days`` names it.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shopflow.operators import events as ev
 from shopflow.operators import metrics as m
 from shopflow.session import run_id
-from shopflow.sources.lake import commit_run, latest_run, run_dir, write_metric_table
+from shopflow.sources.lake import commit_run, latest_run, scan_metric_table, write_metric_table
 
 METRIC_NAMES = [
     "events_by_type",
@@ -67,11 +68,8 @@ FROM_ROLLUP = {
 INTERMEDIATES = ["_rollup", "_user_days", "_line_days"]
 
 
-def intermediates(raw: DataFrame, since_day: str | None = None) -> dict[str, DataFrame]:
-    """The per-day intermediates of the raw events (from ``since_day`` on, when given)."""
-    timed = ev.timed_events(raw)
-    if since_day is not None:
-        timed = timed.where(F.col("day") >= since_day)
+def intermediates(timed: DataFrame) -> dict[str, DataFrame]:
+    """The per-day intermediates of timed events."""
     measures = m.event_measures(timed)
     return {
         "_rollup": m.event_rollup(measures),
@@ -82,6 +80,24 @@ def intermediates(raw: DataFrame, since_day: str | None = None) -> dict[str, Dat
     }
 
 
+def day_holders(timed: DataFrame, previous: DataFrame, run: str, since_day: str) -> DataFrame:
+    """``(day, events, run)``: ``run`` for days to recompute, else the run that holds them.
+
+    Counting reads only event times, and no column at all of a lake partitioned by day.
+    """
+    before = previous.select("day", F.col("events").alias("had"), F.col("run").alias("holder"))
+    counts = timed.groupBy("day").agg(F.count(F.lit(1)).alias("events"))
+    same = (F.col("day") < since_day) & F.col("events").eqNullSafe(F.col("had"))
+    return counts.join(before, "day", "left").select(
+        "day", "events", F.when(same, F.col("holder")).otherwise(F.lit(run)).alias("run")
+    )
+
+
+def events_to_recompute(timed: DataFrame, days: DataFrame, run: str) -> DataFrame:
+    """The events of the days that ``run`` holds; a lake partitioned by day reads only those."""
+    return timed.join(days.where(F.col("run") == run), "day", "left_semi")
+
+
 def metrics_from(parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """All thirteen metrics from the intermediates; their measures add up across days."""
     tables = {name: fn(parts["_rollup"]) for name, fn in FROM_ROLLUP.items()}
@@ -92,40 +108,85 @@ def metrics_from(parts: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def metric_tables(raw: DataFrame) -> dict[str, DataFrame]:
     """All thirteen metrics as lazy DataFrames over the raw events."""
-    return metrics_from(intermediates(raw))
+    return metrics_from(intermediates(ev.timed_events(raw)))
 
 
 def _write_all(tables: dict[str, DataFrame], root: str, run: str, parallel: int) -> list[tuple[str, int]]:
     def write(item):
         name, table = item
         seen = Observation(name)
-        write_metric_table(table.observe(seen, F.count(F.lit(1)).alias("rows")), root, run, name)
+        table = table.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if name in INTERMEDIATES:
+            table.write.parquet(_held_by(root, name, run))
+        else:
+            write_metric_table(table, root, run, name)
         return name, int(seen.get["rows"])
 
     with ThreadPoolExecutor(max_workers=parallel) as pool:
         return list(pool.map(write, tables.items()))
 
 
+def _held_by(root: str, name: str, run: str) -> str:
+    """Where a run keeps the days of an intermediate that it computed."""
+    return f"{root.rstrip('/')}/{name}/run={run}"
+
+
+def _stored_days(spark: SparkSession, root: str) -> DataFrame | None:
+    """The newest published run's list of days, or None if there is none."""
+    newest = latest_run(spark, root)
+    return None if newest is None else scan_metric_table(spark, root, "_days", newest)
+
+
 def refresh_metrics(
     spark: SparkSession, raw: DataFrame, root: str, run: str | None = None, parallel: int = 8,
     since_day: str | None = None,
 ) -> DataFrame:
     """Write the intermediates and all thirteen tables under a new run of ``root``, then publish it.
 
-    Tables are written by up to ``parallel`` concurrent Spark jobs. Returns
-    ``(metric, rows)``: the row count of each written metric table.
+    Tables are written by up to ``parallel`` concurrent Spark jobs. With ``since_day``
+    and an earlier run, only days from it on and days with late events are recomputed.
+    Returns ``(metric, rows)``: the row count of each written metric table.
     """
     run = run or run_id()
-    parts = intermediates(raw, since_day)
-    if since_day is not None:
-        previous = latest_run(spark, root)
-        if previous is None:
-            raise ValueError("an incremental refresh needs a published run to start from")
-        for name in INTERMEDIATES:
-            kept = spark.read.parquet(f"{run_dir(root, previous)}/{name}").where(F.col("day") < since_day)
-            parts[name] = kept.unionByName(parts[name])
-    _write_all(parts, root, run, parallel)
-    written = {name: spark.read.parquet(f"{run_dir(root, run)}/{name}") for name in INTERMEDIATES}
-    counts = _write_all(metrics_from(written), root, run, parallel)
+    timed = ev.timed_events(raw)
+    previous = None if since_day is None else _stored_days(spark, root)
+    if previous is None:
+        _write_all(intermediates(timed), root, run, parallel)
+        held = {name: spark.read.parquet(_held_by(root, name, run)) for name in INTERMEDIATES}
+        days = held["_rollup"].groupBy("day").agg(F.sum("n").alias("events")).withColumn("run", F.lit(run))
+        tables = metrics_from(held) | {"_days": days}
+    else:
+        days = spark.read.parquet(
+            write_metric_table(day_holders(timed, previous, run, since_day), root, run, "_days")
+        )
+        _write_all(intermediates(events_to_recompute(timed, days, run)), root, run, parallel)
+        tables = metrics_from({
+            name: spark.read.parquet(f"{root.rstrip('/')}/{name}").join(days, ["day", "run"], "left_semi")
+            for name in INTERMEDIATES
+        })
+    counts = dict(_write_all(tables, root, run, parallel))
     commit_run(spark, root, run)
-    return spark.createDataFrame(counts, "metric string, rows bigint")
+    return spark.createDataFrame([(name, counts[name]) for name in METRIC_NAMES], "metric string, rows bigint")
+
+
+def metric_list(spark: SparkSession, root: str) -> DataFrame:
+    """The published tables as one list: ``(metric, bucket, member, measure, value)``.
+
+    ``bucket`` is a row's day or hour and ``member`` its type, product, user, stage or
+    ratio; each remaining column of a table gives a row of its own.
+    """
+    run = latest_run(spark, root)
+    parts = []
+    for name in METRIC_NAMES:
+        table = scan_metric_table(spark, root, name, run)
+
+        def label(*names: str) -> Column:
+            found = [F.col(c).cast("string") for c in names if c in table.columns]
+            return found[0] if found else F.lit(None).cast("string")
+
+        keys = ("day", "hour", "event_type", "product_id", "user_id", "stage", "ratio")
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                    for c in table.columns if c not in keys]
+        parts.append(table.select(F.lit(name).alias("metric"), label(*keys[:2]).alias("bucket"),
+                                  label(*keys[2:]).alias("member"), F.inline(F.array(*measures))))
+    return reduce(DataFrame.unionByName, parts)

@@ -117,26 +117,33 @@ def test_concurrent_refreshes_both_commit(spark, tables):
         assert scan_metric_table(spark, root, "funnel_counts", run).count() == 3
 
 
-def test_incremental_refresh_equals_a_full_one_for_new_days(spark):
-    from shopflow.sources.log import parse_log
-    from tests.fixtures import log_frame
-
-    first = parse_log(log_frame(spark, CLEAN[:8]))                  # 2026-02-25 only
-    later = parse_log(log_frame(spark, CLEAN + DIRTY[:-1]))          # adds 2026-02-26 and bad rows
-    incremental = tempfile.mkdtemp(prefix="shopflow-metrics-")
-    refresh_metrics(spark, first, incremental, run="20260101T000000-a")
-    refresh_metrics(spark, later, incremental, run="20260101T000001-b", since_day="2026-02-26")
-    full = tempfile.mkdtemp(prefix="shopflow-metrics-")
-    refresh_metrics(spark, later, full)
+def assert_same_metrics(spark, one, other):
     for name in METRIC_NAMES:
-        a, b = scan_metric_table(spark, incremental, name), scan_metric_table(spark, full, name)
+        a, b = scan_metric_table(spark, one, name), scan_metric_table(spark, other, name)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
 
 
-def test_incremental_refresh_needs_a_published_run(spark, tables):
-    with pytest.raises(ValueError):
-        refresh_metrics(spark, read_table(spark, tables, "shop_events"),
-                        tempfile.mkdtemp(prefix="shopflow-metrics-"), since_day="2026-02-26")
+def test_incremental_refresh_equals_a_full_one_with_late_events(spark):
+    from shopflow.sources.log import parse_log
+    from tests.fixtures import log_frame
+
+    # Made-up lakes: two days, then a third day, then a late copy of an event of the first day.
+    steps = [
+        CLEAN[:8] + ['{"id":"o1","timestamp":"2026-02-20"}'],
+        CLEAN + DIRTY[:-1] + ['{"id":"o1","timestamp":"2026-02-20"}'],
+        CLEAN + DIRTY[:-1] + ['{"id":"o1","timestamp":"2026-02-20"}'] * 2,
+    ]
+    incremental = tempfile.mkdtemp(prefix="shopflow-metrics-")
+    recomputed = []
+    for i, messages in enumerate(steps):
+        lake = parse_log(log_frame(spark, messages))
+        refresh_metrics(spark, lake, incremental, run=f"20260101T00000{i}-a", since_day="2026-02-26")
+        full = tempfile.mkdtemp(prefix="shopflow-metrics-")
+        refresh_metrics(spark, lake, full)
+        assert_same_metrics(spark, incremental, full)
+        rollup = spark.read.parquet(f"{incremental}/_rollup/run=20260101T00000{i}-a")
+        recomputed.append(sorted(r.day for r in rollup.select("day").distinct().collect()))
+    assert recomputed == [["2026-02-20", "2026-02-25"], ["2026-02-26"], ["2026-02-20", "2026-02-26"]]
 
 
 def test_sync_since_rewrites_recent_series_and_whole_snapshots(spark, tables):

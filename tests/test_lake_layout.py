@@ -32,16 +32,19 @@ def test_timed_events_from_the_lake_equal_those_from_the_log(spark):
     assert sum(r.events for r in merged.collect()) == from_log.count()
 
 
-def test_incremental_intermediates_read_only_recent_days(spark):
-    from shopflow.plans.refresh import intermediates
+def test_incremental_intermediates_read_only_the_days_to_recompute(spark):
+    from shopflow.plans.refresh import events_to_recompute, intermediates
 
     work = tempfile.mkdtemp(prefix="shopflow-lake-")
     log_frame(spark, CLEAN + DIRTY).coalesce(1).write.parquet(f"{work}/log")
     ingest_available(stream_log(spark, f"{work}/log"), f"{work}/lake", f"{work}/cp")
-    parts = intermediates(scan_raw_lake(spark, f"{work}/lake"), since_day="2026-02-26")
+    holders = spark.createDataFrame([("2026-02-25", 1, "old"), ("2026-02-26", 1, "new")], "day string, events int, run string")
+    holders.write.parquet(f"{work}/days")
+    timed = ev.timed_events(scan_raw_lake(spark, f"{work}/lake"))
+    parts = intermediates(events_to_recompute(timed, spark.read.parquet(f"{work}/days"), "new"))
     for name, part in parts.items():
         out = io.StringIO()
         with redirect_stdout(out):
             part.explain("formatted")
-        assert "PartitionFilters: [isnotnull(day" in out.getvalue() and "2026-02-26" in out.getvalue(), name
+        assert "dynamicpruning" in out.getvalue(), name
     assert {r.day for r in parts["_rollup"].select("day").distinct().collect()} == {"2026-02-26"}

@@ -28,7 +28,7 @@ CASES = {
         "unified_revenue_hourly", "unified_revenue_daily", "unified_events_hourly", "unified_events_by_type",
         "top_products_by_revenue", "live_top_users", "live_aov", "live_funnel_counts", "top_k_viewed_per_hour",
         "dedup_events", "rejected_messages", "product_funnel", "user_sessions",
-        "live_aggregates_by_window_end", "compare_layers_hourly",
+        "run_batch_layer", "live_aggregates_by_window_end", "compare_layers_hourly",
     ]
 }
 
