@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import io
+from contextlib import redirect_stdout
+
+import pytest
 from pyspark.sql import functions as F
 
 from shopflow.operators import views
 from shopflow.operators.points import as_stored
 from shopflow.plans import jobs
-from shopflow.plans.dashboard import COLUMNS
+from shopflow.plans.dashboard import COLUMNS, dashboard
+from tests.compare import assert_same_rows
 
 
 def same(a, b) -> bool:
@@ -21,16 +26,28 @@ def test_live_point_stream_equals_batch_sales_points(spark, sf001):
     assert same(streamed, batch)
 
 
-def test_dashboard_stacks_the_fifteen_panels(spark, sf001):
-    stacked = jobs.dashboard_refresh(spark, sf001, "2026-02-01", "2026-03-05")
+@pytest.mark.parametrize("stop", ["2026-03-05 10:20:00", None])
+def test_dashboard_stacks_the_fifteen_panels(spark, sf001, stop):
     points = spark.read.parquet(f"{sf001}/series_points.parquet")
+    # Made-up live points with a user tag, which the speed layer doesn't write, to fill the user ranking.
+    users = points.where("layer = 'speed'").limit(200).withColumn(
+        "user_id", (F.hash("time", "field") % 30).cast("string"))
+    points = points.unionByName(users)
+    stacked = dashboard(points, "2026-02-01", stop).collect()
+    assert {row.panel for row in stacked} == set(views.PANELS)
     for name, panel in views.PANELS.items():
-        alone = panel(points, "2026-02-01", "2026-03-05")
-        part = stacked.where(F.col("panel") == name).select(
-            *[c for c in COLUMNS if c in alone.columns]
-        )
-        alone = alone.select(*[F.col(c).cast(COLUMNS[c]) for c in part.columns])
-        assert same(part, alone), name
+        alone = panel(points, "2026-02-01", stop)
+        shown = [c for c in COLUMNS if c in alone.columns]
+        part = [tuple(row[c] for c in shown) for row in stacked if row.panel == name]
+        assert all(row[c] is None for row in stacked if row.panel == name for c in COLUMNS if c not in shown)
+        assert_same_rows(part, (shown, alone.select(*shown).collect()))
+
+
+def test_dashboard_resolves_each_layer_once(spark, sf001):
+    out = io.StringIO()
+    with redirect_stdout(out):
+        jobs.dashboard_refresh(spark, sf001).explain()
+    assert out.getvalue().count("FileScan") == 2
 
 
 def test_watermark_drops_nothing_within_one_batch(spark, sf001):
