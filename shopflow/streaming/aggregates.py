@@ -26,6 +26,7 @@ from shopflow.functions.time import event_time
 from shopflow.functions.values import exact_sum_double
 from shopflow.schema import PURCHASE
 from shopflow.sources.log import parse_log
+from shopflow.streaming.progress import first_batch
 
 
 def timed_messages(log: DataFrame) -> DataFrame:
@@ -93,11 +94,13 @@ def running_totals_by_user(log: DataFrame) -> DataFrame:
     return running_totals(log, "user_id").select("user_id", "events")
 
 
-def update_writer(path: str):
+def update_writer(path: str, first: int = 0):
+    """The micro-batch callback that stores changed rows; ``first`` is the number of batch 0."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        batch.write.mode("append").parquet(f"{path}/batch_id={batch_id}")
+        batch.write.mode("append").parquet(f"{path}/batch_id={first + batch_id}")
 
     return write
 
@@ -105,10 +108,15 @@ def update_writer(path: str):
 def start_update_sink(
     aggregate: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into a last-write-wins folder."""
+    """Run a streaming aggregate in update mode into a last-write-wins folder.
+
+    A run on a new checkpoint counts from the log's start again, and what it writes
+    replaces the rows of earlier checkpoints.
+    """
+    first = first_batch(aggregate.sparkSession, checkpoint)
     writer = (
         aggregate.writeStream.outputMode("update")
-        .foreachBatch(update_writer(path))
+        .foreachBatch(update_writer(path, first))
         .option("checkpointLocation", checkpoint)
     )
     if trigger:
@@ -153,6 +161,6 @@ def compact_update_sink(spark: SparkSession, path: str, keys: list[str], out: st
     """
     rows = spark.read.parquet(path)
     upto = rows.agg(F.max("batch_id")).first()[0]
-    newest = read_update_sink(spark, path, keys).withColumn("batch_id", F.lit(upto).cast("int"))
+    newest = read_update_sink(spark, path, keys).withColumn("batch_id", F.lit(upto).cast("bigint"))
     newest.write.parquet(out)
     return int(upto)

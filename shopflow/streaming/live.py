@@ -1,7 +1,8 @@
 """The speed layer: live log messages become sales points in the point store.
 
 Each non-empty micro-batch is converted on the executors and appended to the
-point store with the micro-batch id as ``write_seq``. A write error fails the
+point store with a ``write_seq`` that rises with every micro-batch, also on a new
+checkpoint. A write error fails the
 batch instead of being lost; after a restart the stream replays the batch
 from the checkpoint. A replayed batch appends the same points again under
 the same ``write_seq``, and reads collapse them; messages without a usable
@@ -22,6 +23,7 @@ from shopflow.operators.events import live_events
 from shopflow.operators.points import as_stored, sales_points
 from shopflow.sources.log import arrival_time, parse_log
 from shopflow.sources.points import write_points
+from shopflow.streaming.progress import first_batch
 
 
 def live_points(log: DataFrame, now=None, write_seq=0) -> DataFrame:
@@ -40,13 +42,13 @@ def live_points(log: DataFrame, now=None, write_seq=0) -> DataFrame:
     return as_stored(sales_points(events), "speed", write_seq)
 
 
-def points_writer(store: str, now=None):
-    """The micro-batch callback that stores one batch's points."""
+def points_writer(store: str, now=None, first: int = 0):
+    """The micro-batch callback that stores one batch's points; ``first`` is the number of batch 0."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        write_points(live_points(batch, now, batch_id), store, "speed", "sales")
+        write_points(live_points(batch, now, first + batch_id), store, "speed", "sales")
 
     return write
 
@@ -59,8 +61,9 @@ def start_live_points(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Keep the speed layer current; ``now`` stamps messages without a usable time."""
+    first = first_batch(log_stream.sparkSession, checkpoint)
     writer = (
-        log_stream.writeStream.foreachBatch(points_writer(store, now))
+        log_stream.writeStream.foreachBatch(points_writer(store, now, first))
         .option("checkpointLocation", checkpoint)
     )
     if trigger:

@@ -20,9 +20,10 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopflow.session import use_utc
-from shopflow.sources.log import stream_log
+from shopflow.sources.log import read_log, stream_log
 from shopflow.streaming.ingest import start_ingest
 from shopflow.streaming.live import start_fanout, stop_all
+from shopflow.streaming.progress import from_first_start
 
 #: Seconds between two looks at the queries.
 POLL = 1.0
@@ -60,7 +61,10 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = use_utc(SparkSession.builder.appName(f"shopflow-{args.job}").getOrCreate())
     options = dict(option.split("=", 1) for option in args.option)
-    log = stream_log(spark, args.log, args.format, starting=args.starting, **options)
+    if args.format == "parquet" and args.starting == "latest":
+        log = from_first_start(stream_log(spark, args.log, **options), read_log(spark, args.log), args.checkpoint)
+    else:
+        log = stream_log(spark, args.log, args.format, starting=args.starting, **options)
     trigger = {"availableNow": True} if args.once else None
     if args.job == "ingest":
         queries = [start_ingest(log, args.out, args.checkpoint, trigger)]

@@ -20,6 +20,7 @@ from shopflow.sources.log import stream_log
 from shopflow.sources.points import scan_points
 from shopflow.streaming import aggregates as agg
 from shopflow.streaming.ingest import ingest_available
+from shopflow.streaming.progress import first_batch
 from tests.fixtures import CLEAN, log_frame
 
 # Four deliveries on one day; the last one is an event from hours earlier.
@@ -209,7 +210,7 @@ def test_compacted_sink_reads_like_the_full_one(spark, scratch):
                               {"availableNow": True})
     q.awaitTermination()
     upto = agg.compact_update_sink(spark, sink, ["window_start"], f"{scratch}/compacted")
-    assert upto == 2
+    assert upto == first_batch(spark, cp) + 2
     _deliver(spark, log_dir, DELIVERIES[3:])
     q = agg.start_update_sink(build(stream_log(spark, log_dir, max_files_per_trigger=1)), sink, cp,
                               {"availableNow": True})
@@ -218,3 +219,23 @@ def test_compacted_sink_reads_like_the_full_one(spark, scratch):
     fast = agg.read_update_sink(spark, sink, ["window_start"], compacted=f"{scratch}/compacted")
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, fast.collect()))
     assert {r.window_end.hour: r.events for r in fast.collect()} == {11: 3, 14: 2, 15: 1}
+
+
+def test_a_new_checkpoint_replaces_what_an_older_one_wrote(spark):
+    scratch = tempfile.mkdtemp(prefix="shopflow-streams-")
+    log_dir, sink = f"{scratch}/log", f"{scratch}/out"
+
+    def run(checkpoint):
+        query = agg.start_update_sink(agg.hourly_counts(stream_log(spark, log_dir, max_files_per_trigger=1)), sink,
+                                      f"{scratch}/{checkpoint}", {"availableNow": True})
+        query.awaitTermination()
+        return {r.window_start.hour: r.events for r in agg.read_update_sink(spark, sink, ["window_start"]).collect()}
+
+    one = '{"id":"a","timestamp":"2026-02-25T10:00:00"}'     # made up for the test
+    for _ in range(2):
+        log_frame(spark, [one]).coalesce(1).write.mode("append").parquet(log_dir)
+    assert run("first") == {10: 2}
+    log_frame(spark, [one] * 3).coalesce(1).write.mode("append").parquet(log_dir)
+    assert run("second") == {10: 5}
+    log_frame(spark, [one]).coalesce(1).write.mode("append").parquet(log_dir)
+    assert run("second") == {10: 6}
