@@ -48,3 +48,32 @@ def test_incremental_intermediates_read_only_the_days_to_recompute(spark):
             part.explain("formatted")
         assert "dynamicpruning" in out.getvalue(), name
     assert {r.day for r in parts["_rollup"].select("day").distinct().collect()} == {"2026-02-26"}
+
+
+def test_compaction_keeps_rows_and_later_files(spark):
+    from shopflow.sources.compaction import compact_lake, scan_compacted_lake
+
+    work = tempfile.mkdtemp(prefix="shopflow-lake-")
+    lake, out = f"{work}/lake", f"{work}/compacted"
+
+    def ingest(messages):
+        log_frame(spark, messages).repartition(3).write.mode("append").parquet(f"{work}/log")
+        ingest_available(stream_log(spark, f"{work}/log", max_files_per_trigger=1), lake, f"{work}/cp")
+
+    def check():
+        a, b = scan_raw_lake(spark, lake), scan_compacted_lake(spark, lake, out)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+        return len(b.inputFiles())
+
+    ingest(CLEAN + DIRTY)
+    loose = check()
+    [first] = compact_lake(spark, lake, out, days=["2026-02-25"]).collect()
+    assert first.day == "2026-02-25" and first.files_before > first.files_after == 1
+    assert check() == loose - first.files_before + 1
+    assert {r.day for r in compact_lake(spark, lake, out).collect()} == {"2026-02-26", None}
+    assert check() == 3                                        # one file for each day and one without a day
+    assert compact_lake(spark, lake, out).count() == 0
+    ingest(CLEAN[:1])
+    assert check() == 4
+    assert [tuple(r) for r in compact_lake(spark, lake, out).collect()] == [("2026-02-25", 2, 1)]
+    assert check() == 3
