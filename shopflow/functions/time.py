@@ -70,6 +70,15 @@ def time_lit(value: str | datetime | date | Column | None) -> Column | None:
     return F.to_timestamp(F.lit(as_text(value)))
 
 
+def whole_units(value: str | datetime | date | Column, unit: str) -> Column:
+    """A time parameter that must be the start of an ``hour`` or ``day``; columns aren't checked."""
+    if not isinstance(value, Column):
+        time = datetime.fromisoformat(as_text(value))
+        if time.minute or time.second or time.microsecond or (unit == "day" and time.hour):
+            raise ValueError(f"{value} is not the start of a UTC {unit}")
+    return time_lit(value)
+
+
 def in_range(ts: Column | str, start=None, stop=None) -> Column:
     """``start <= ts < stop``; a missing bound is open."""
     c = F.col(ts) if isinstance(ts, str) else ts

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopflow.functions.time import in_range, time_lit
+from shopflow.functions.time import in_range, time_lit, whole_units
 from shopflow.functions.values import cents, exact_sum_double
 from shopflow.operators.events import events_of_type
 from shopflow.operators.metrics import event_measures, funnel_counts, view_counts_per_hour
@@ -22,20 +22,21 @@ def _hour(df: DataFrame) -> DataFrame:
     return df.withColumn("hour_start", F.date_trunc("hour", "ts"))
 
 
-def _split(batch: DataFrame, live: DataFrame, cutoff):
+def _split(batch: DataFrame, live: DataFrame, cutoff, unit: str | None = None):
     """Batch rows before the cutoff, live rows from it on.
 
+    The cutoff must start a whole ``unit``, or both layers would answer for the same one.
     The batch side also bounds ``day``, which lets a day-partitioned lake skip
     every partition after the cutoff's day.
     """
-    cut = time_lit(cutoff)
+    cut = time_lit(cutoff) if unit is None else whole_units(cutoff, unit)
     before = batch.where((F.col("ts") < cut) & (F.col("day") <= F.date_format(cut, "yyyy-MM-dd")))
     return _hour(before), _hour(live.where(F.col("ts") >= cut))
 
 
 def unified_revenue_hourly(batch: DataFrame, live: DataFrame, cutoff) -> DataFrame:
     """Hourly purchase revenue: batch hours before the cutoff, live hours from it on."""
-    b, s = _split(events_of_type(batch, PURCHASE), events_of_type(live, PURCHASE), cutoff)
+    b, s = _split(events_of_type(batch, PURCHASE), events_of_type(live, PURCHASE), cutoff, "hour")
 
     def per_hour(df, layer):
         return df.groupBy(F.col("hour_start").alias("hour")).agg(
@@ -47,7 +48,7 @@ def unified_revenue_hourly(batch: DataFrame, live: DataFrame, cutoff) -> DataFra
 
 def unified_revenue_daily(batch: DataFrame, live: DataFrame, cutoff_day) -> DataFrame:
     """Daily purchase revenue and orders: batch days before ``cutoff_day``, live days from it on."""
-    b, s = _split(events_of_type(batch, PURCHASE), events_of_type(live, PURCHASE), cutoff_day)
+    b, s = _split(events_of_type(batch, PURCHASE), events_of_type(live, PURCHASE), cutoff_day, "day")
 
     def per_day(df, layer):
         return df.groupBy(F.date_trunc("day", "ts").alias("day")).agg(
@@ -59,7 +60,7 @@ def unified_revenue_daily(batch: DataFrame, live: DataFrame, cutoff_day) -> Data
 
 def unified_events_hourly(batch: DataFrame, live: DataFrame, cutoff) -> DataFrame:
     """Hourly event counts: batch hours before the cutoff, live hours from it on."""
-    b, s = _split(batch, live, cutoff)
+    b, s = _split(batch, live, cutoff, "hour")
 
     def per_hour(df, layer):
         return df.groupBy(F.col("hour_start").alias("hour")).agg(

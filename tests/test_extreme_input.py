@@ -9,6 +9,7 @@ import pytest
 
 from shopflow.functions.lineproto import line_text, with_value_text
 from shopflow.operators.unified import allocated_lines
+from shopflow.plans import jobs
 from shopflow.schema import POINT, POINT_COLUMNS
 from shopflow.sources.log import parse_log
 from shopflow.sources.points import compact_points, scan_points, write_points
@@ -94,3 +95,10 @@ def test_compaction_lowers_the_file_count_and_time_ranges_open_only_their_days(s
     assert sorted({r.time.hour for r in one_day.collect()}) == [5, 6] and one_day.count() == 12
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_a_cutoff_within_an_hour_or_day_is_refused(spark, sf0001):
+    with pytest.raises(ValueError, match="start of a UTC hour"):
+        jobs.unified_events_hourly(spark, sf0001, cutoff="2026-02-25 10:30:00")
+    with pytest.raises(ValueError, match="start of a UTC day"):
+        jobs.unified_revenue_daily(spark, sf0001, cutoff_day="2026-02-25 10:00:00")
