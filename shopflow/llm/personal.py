@@ -4,10 +4,12 @@ Generators propose spans generously and overlapping. The first of each kind is a
 plain pattern whose matches are checked by a rule (card numbers by their check digit,
 for instance); what passes is personal data. Others propose what that pattern
 misses, such as one of two card numbers in a row, or a phone number without its
-country. Boosted trees judge these by format and context, having learned from the
-checked matches of all documents; a threshold that is calibrated on documents kept
-aside decides. All formats and contexts together have few different values, so the
-trees judge each combination once, and documents only look theirs up.
+country. These must pass the rule too, and boosted trees judge them by format and
+context, which tells a phone number from an order number with the same digits. The
+trees learn from the checked matches of all documents and from labelled examples; a
+threshold that is calibrated on documents kept aside decides. All formats and contexts
+together have few different values, so the trees judge each combination once, and
+documents only look theirs up.
 """
 
 from __future__ import annotations
@@ -27,7 +29,16 @@ KINDS = ("email", "ip", "card", "phone")
 #: Part of the accepted matches kept aside that must be right.
 PRECISION = 0.95
 #: The features of a span and how many values each has.
-FEATURES = {"kind": 4, "digits": 32, "separators": 16, "checked": 2, "before": 4, "after": 4}
+FEATURES = {"kind": 4, "digits": 32, "separators": 16, "groups": 8, "lead": 3, "before": 4, "after": 4, "named": 3}
+#: Words ahead of a span that name it as a person's, or as the number of a thing.
+OF_PERSONS = (
+    "appel\\p{L}*|call|cell|contact\\p{L}*|fax|fon|handy|ll[aá]m\\p{L}*|mobil\\p{L}*|m[oó]vil|phone|portable|ruf\\p{L}*|sms|"
+    "tel|telefon\\p{L}*|telephone|t[eé]l[eé]\\p{L}*|text|whatsapp"
+)
+OF_THINGS = (
+    "account|art|article|artikel\\p{L}*|art[ií]culo|batch|bestell\\p{L}*|case|commande|factura|facture|id|invoice|isbn|item|"
+    "model|order|part|pedido|product\\p{L}*|rechnung\\p{L}*|ref|reference|r[eé]f[eé]ren\\p{L}*|serial|serie\\p{L}*|sku|ticket|tracking|version"
+)
 
 
 @dataclass(frozen=True)
@@ -55,6 +66,15 @@ WIDER = (
     Generator("card", r"(?<![0-9])[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])", r"[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}"),
     Generator("phone", r"(?<![0-9+.-])(?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", r"[0-9]{3}[ .-][0-9]{4}"),
 )
+#: Made-up texts to learn from: every wider match is personal data in the first, and none in the second.
+PERSONAL = (
+    "555-010-1234", "(555) 010-1234", "555 010 1234", "555.010.1234", "call 555-010-1234", "phone: (555) 010-1234", "tel 555 010 1234",
+    "555-010-1234.", "(555) 010-1234,", "phone number is (555) 010-1234.", "call 555 010 1234!", "4111 1111 1111 1111", "4111111111111111.",
+)
+IMPERSONAL = (
+    "order 555-010-1234", "part no. 555-010-1234", "invoice 555 010 1234", "ref. 555.010.1234", "item (555) 010-1234",
+    "order number is 555-010-1234.", "x555-010-1234", "555-010-1234x", "/555-010-1234", "=555.010.1234",
+)
 EMPTY = "array<struct<kind: int, start: int, end: int, code: int>>"
 
 
@@ -141,7 +161,7 @@ def _spans(name: str, kind: int) -> Column:
 
 
 def _code(kind: int, match: Column, before: Column, after: Column) -> Column:
-    """All features of a span as one number."""
+    """All features of a span as one number, the last bit being whether it passes its rule."""
     digits = F.regexp_replace(match, "[^0-9]", "")
     separators = reduce(lambda a, b: a + b, ((match.contains(c)).cast("int") * (1 << i) for i, c in enumerate(" -.(")))
     octets = F.split(match, r"\.")
@@ -151,11 +171,20 @@ def _code(kind: int, match: Column, before: Column, after: Column) -> Column:
         "card": F.length(digits).between(13, 19) & F.call_function("luhn_check", digits),
         "phone": F.length(digits).between(9, 15),
     }[KINDS[kind]]
+    groups = F.size(F.split(F.regexp_replace(match, "^[^0-9]+|[^0-9]+$", ""), "[^0-9]+"))
+    lead = F.when(match.startswith("+"), 2).when(match.rlike(r"^\(?0"), 1).otherwise(0)
     values = [
-        F.lit(kind), F.least(F.length(digits), F.lit(31)), separators, checked.cast("int"),
-        _touching(F.right(before, F.lit(1))), _touching(F.left(after, F.lit(1))),
+        F.lit(kind), F.least(F.length(digits), F.lit(31)), separators, F.least(groups, F.lit(7)), lead,
+        _touching(F.right(before, F.lit(1))), _touching(F.left(after, F.lit(1))), _named(F.right(before, F.lit(30))),
     ]
-    return reduce(lambda code, value: code * value[1] + value[0], zip(values, FEATURES.values()), F.lit(0))
+    code = reduce(lambda code, value: code * value[1] + value[0], zip(values, FEATURES.values()), F.lit(0))
+    return code * 2 + checked.cast("int")
+
+
+def _named(before: Column) -> Column:
+    """What the words ahead of a span call it: nothing, a person's, or a thing's."""
+    ahead = r"(?iu)(?<!\p{L})(?:%s)(?!\p{L})[^\p{L}0-9]*+(?:(?:is|no|nr|num|number|nummer|n[uú]mero|at|me|us)(?!\p{L})[^\p{L}0-9]*+){0,2}$"
+    return F.when(before.rlike(ahead % OF_THINGS), 2).when(before.rlike(ahead % OF_PERSONS), 1).otherwise(0)
 
 
 def _touching(character: Column) -> Column:
@@ -164,38 +193,50 @@ def _touching(character: Column) -> Column:
 
 
 def _checked(code: Column) -> Column:
-    return F.floor(code / (FEATURES["before"] * FEATURES["after"])) % 2 == 1
+    return code % 2 == 1
 
 
 def _accepted_codes(proposed: DataFrame) -> list[int]:
-    """Feature combinations that the trees take for personal data.
+    """Feature combinations that pass their rule and that the trees take for personal data.
 
-    The plain matches of three quarters of the documents teach them, whether they
-    passed their check; the others set the threshold.
+    The trees learn from the examples and from whether the plain matches of three
+    quarters of the documents passed their rule; the others set the threshold.
     """
     aside = (F.xxhash64(F.col("row")["text"], F.lit("aside")) % 4 == 0).alias("aside")
     seen = F.concat(
-        F.transform("plain", lambda s: F.struct(s["code"].alias("code"), F.lit(True).alias("plain"))),
-        F.transform("wider", lambda s: F.struct(s["code"].alias("code"), F.lit(False).alias("plain"))),
+        F.transform("plain", lambda s: F.struct(s["code"].alias("code"), F.lit("plain").alias("source"))),
+        F.transform("wider", lambda s: F.struct(s["code"].alias("code"), F.lit("wider").alias("source"))),
     )
-    counts = settle(proposed.select(aside, F.inline(seen)).groupBy("code", "plain", "aside").count().coalesce(1))
-    rest, features = F.col("code"), []
+    counts = settle(proposed.select(aside, F.inline(seen)).groupBy("code", "source", "aside").count().coalesce(1))
+    if counts.where((F.col("source") == "wider") & _checked(F.col("code"))).isEmpty():
+        return []
+    texts = [(text, float(label)) for label, group in enumerate((IMPERSONAL, PERSONAL)) for text in group]
+    examples = _propose(proposed.sparkSession.createDataFrame(texts, "text string, label double")).select(
+        F.explode("wider.code").alias("code"), F.lit("example").alias("source"), F.lit(False).alias("aside"),
+        F.lit(1.0).alias("weight"), F.col("row")["label"].alias("label"),
+    )
+    total = counts.where("source = 'plain' and not aside").agg(F.sum("count")).first()[0] or 1
+    matches = counts.select(
+        "code", "source", "aside", (F.col("count") * (len(texts) / total)).alias("weight"), _checked(F.col("code")).cast("double").alias("label")
+    )
+    rest, features = F.floor(F.col("code") / 2), []
     for name, values in reversed(FEATURES.items()):
         features.append((rest % values).cast("double").alias(name))
         rest = F.floor(rest / values)
-    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        counts.select("*", _checked(F.col("code")).cast("double").alias("label"), F.col("count").cast("double").alias("weight"), *features)
-    )
-    lessons = table.where("plain and not aside")
-    if lessons.select("label").distinct().count() < 2:
-        return []
-    trees = GBTClassifier(weightCol="weight", maxIter=10, maxDepth=3, seed=1).fit(lessons)
-    judged = trees.transform(table).select("code", "plain", "aside", "label", "weight", vector_to_array("probability")[1].alias("p"))
-    rows = judged.collect()
-    threshold, right, all_taken = 1.0, 0.0, 0.0
-    for r in sorted((r for r in rows if r["plain"] and r["aside"]), key=lambda r: -r["p"]):
-        right, all_taken = right + r["weight"] * r["label"], all_taken + r["weight"]
-        if right < PRECISION * all_taken:
-            break
-        threshold = r["p"]
-    return sorted({r["code"] for r in rows if not r["plain"] and r["p"] >= max(threshold, 0.5)})
+    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(matches.union(examples).select("*", *features))
+    trees = GBTClassifier(weightCol="weight", maxIter=10, maxDepth=5, seed=1).fit(table.where("source != 'wider' and not aside"))
+    judged = trees.transform(table.where("source = 'wider' or aside"))
+    rows = judged.select("code", "source", "label", "weight", vector_to_array("probability")[1].alias("p")).collect()
+    threshold = _threshold([(r["p"], r["label"], r["weight"]) for r in rows if r["source"] == "plain"])
+    return sorted({r["code"] for r in rows if r["source"] == "wider" and r["label"] and r["p"] >= threshold})
+
+
+def _threshold(judged: list[tuple[float, float, float]]) -> float:
+    """The lowest probability, 0.5 at least, from which ``PRECISION`` of the weight is right."""
+    lowest, right, taken = 0.5, 0.0, 0.0
+    judged = sorted((j for j in judged if j[0] >= 0.5), reverse=True)
+    for i, (p, label, weight) in enumerate(judged):
+        right, taken = right + weight * label, taken + weight
+        if i + 1 == len(judged) or judged[i + 1][0] < p:
+            lowest = p if right >= PRECISION * taken else lowest
+    return lowest

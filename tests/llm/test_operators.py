@@ -210,6 +210,16 @@ def test_personal_spans_and_redaction(spark, documents, nothing):
     assert personal.redact(nothing).columns == nothing.columns
 
 
+def test_equal_digits_are_judged_by_their_surroundings(spark):
+    cases = {
+        "Please call 555-010-7890 today": "Please call [PHONE] today", "We sent order 555-010-7890 today": None,
+        "Part number 555-010-7890 is sold out": None, "Her phone number is (555) 010-7890.": "Her phone number is [PHONE].",
+    }
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in personal.redact(frame).collect()}
+    assert found == {i: clean or text for i, (text, clean) in enumerate(cases.items())}
+
+
 def test_long_runs_of_digits_and_letters_are_searched(spark):
     texts = ["1" * 200_000, "1.1." * 20_000, "a" * 300_000 + "@", "a.b." * 20_000 + "@x"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
