@@ -65,15 +65,40 @@ WIDER = (
     Generator("card", r"(?<![0-9])[0-9]{13,19}(?![0-9])", r"[0-9]{13}"),
     Generator("card", r"(?<![0-9])[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}(?![0-9])", r"[0-9]{4}[ -][0-9]{4}[ -][0-9]{4}"),
     Generator("phone", r"(?<![0-9+.-])(?:\+[0-9]{1,3} ?)?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])", r"[0-9]{3}[ .-][0-9]{4}"),
+    Generator(  # national numbers: 030 1234567, 01 23 45 67 89, 612 34 56 78, 612 345 678, 91 234 56 78
+        "phone",
+        r"(?<![0-9+.,/-])(?<![0-9][ )])(?:\(0[0-9]{1,4}\) ?[0-9]{2,8}(?:[ -][0-9]{2,5}){0,3}|0[0-9]{1,4}[ /-][0-9]{3,8}(?:[ -][0-9]{2,5}){0,3}"
+        r"|0[1-9](?:[ .-][0-9]{2}){4}|[6-9][0-9]{2}(?:(?:[ .-][0-9]{2}){3}|(?:[ .-][0-9]{3}){2})|[89][0-9][ .-][0-9]{3}(?:[ .-][0-9]{2}){2})"
+        r"(?![ .,/-]?[0-9])",
+        r"[0-9]{2}\)?[ ./-]?[0-9]{2}(?:[ .-]?[0-9]){4}",
+    ),
+    Generator(  # name (at) example (dot) com, name at example dot com, name@example . com
+        "email",
+        r"(?iu)(?<![a-z0-9._%+-])[a-z0-9._%+-]++(?:(?: ?[\[({] ?(?:at|ät|arroba|arobase|@) ?[\])}] ?| ?@ ?)[a-z0-9-]++"
+        r"(?:(?: ?[\[({] ?(?:dot|punkt|punto|point|\.) ?[\])}] ?| (?:dot|punkt|punto|point) | \. |\.)[a-z0-9-]++)++"
+        r"| (?:at|ät|arroba|arobase) [a-z0-9-]++(?: (?:dot|punkt|punto|point) [a-z0-9-]++)++)",
+        r"(?iu)[\[({ ](?:at|ät|arroba|arobase)[\])} ]|@ | @|[\[({] ?@|@[a-z0-9.-]++ ?[\[({. dp]",
+    ),
+    Generator(  # 10[.]0[.]0[.]25, 2001:db8:0:0:0:0:0:1, 2001:db8::1
+        "ip",
+        r"(?<![0-9A-Za-z:.])(?:[0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\[dot\]|\(dot\))[0-9]{1,3}){3}"
+        r"|(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}|(?:[0-9A-Fa-f]{1,4}:){2,6}(?::[0-9A-Fa-f]{1,4}){1,5})(?![0-9A-Za-z:])",
+        r"[0-9][\[(](?:\.|dot)[\])][0-9]|[0-9A-Fa-f]:[0-9A-Fa-f]{0,4}:[0-9A-Fa-f]",
+    ),
 )
 #: Made-up texts to learn from: every wider match is personal data in the first, and none in the second.
 PERSONAL = (
     "555-010-1234", "(555) 010-1234", "555 010 1234", "555.010.1234", "call 555-010-1234", "phone: (555) 010-1234", "tel 555 010 1234",
+    "030 1234567", "030/1234567", "(030) 1234567", "0171 123 45 67", "tel. 030 1234567.", "01 23 45 67 89", "01.23.45.67.89", "01-23-45-67-89.",
+    "612 34 56 78", "91 234 56 78", "tel. 612 34 56 78", "tel. 612 345 678", "call 612.345.678", "phone 612-345-678",
+    "jo (at) example (dot) com", "jo[at]example.org,", "jo at example dot com.", "jo@example . com", "mail jo (at) example.org",
+    "10[.]0[.]0[.]25", "2001:db8:0:0:0:0:0:1", "2001:db8::1,",
     "555-010-1234.", "(555) 010-1234,", "phone number is (555) 010-1234.", "call 555 010 1234!", "4111 1111 1111 1111", "4111111111111111.",
 )
 IMPERSONAL = (
     "order 555-010-1234", "part no. 555-010-1234", "invoice 555 010 1234", "ref. 555.010.1234", "item (555) 010-1234",
-    "order number is 555-010-1234.", "x555-010-1234", "555-010-1234x", "/555-010-1234", "=555.010.1234",
+    "order 030 1234567", "part no. 030/1234567", "invoice 01 23 45 67 89", "item 612 34 56 78", "ref. 01.23.45.67.89",
+    "612 345 678", "612.345.678", "712 345 678.", "order 612 345 678", "order number is 555-010-1234.", "x555-010-1234", "555-010-1234x", "/555-010-1234", "=555.010.1234",
 )
 EMPTY = "array<struct<kind: int, start: int, end: int, code: int>>"
 
@@ -164,10 +189,10 @@ def _code(kind: int, match: Column, before: Column, after: Column) -> Column:
     """All features of a span as one number, the last bit being whether it passes its rule."""
     digits = F.regexp_replace(match, "[^0-9]", "")
     separators = reduce(lambda a, b: a + b, ((match.contains(c)).cast("int") * (1 << i) for i, c in enumerate(" -.(")))
-    octets = F.split(match, r"\.")
+    octets = F.split(F.regexp_replace(match, r"[\[(](?:\.|dot)[\])]", "."), r"\.")
     checked = {
         "email": F.lit(True),
-        "ip": F.forall(octets, lambda o: F.coalesce(o.try_cast("int") <= 255, F.lit(False))),
+        "ip": F.forall(octets, lambda o: F.coalesce(o.try_cast("int") <= 255, F.lit(False))) | match.contains(":"),
         "card": F.length(digits).between(13, 19) & F.call_function("luhn_check", digits),
         "phone": F.length(digits).between(9, 15),
     }[KINDS[kind]]
@@ -183,7 +208,7 @@ def _code(kind: int, match: Column, before: Column, after: Column) -> Column:
 
 def _named(before: Column) -> Column:
     """What the words ahead of a span call it: nothing, a person's, or a thing's."""
-    ahead = r"(?iu)(?<!\p{L})(?:%s)(?!\p{L})[^\p{L}0-9]*+(?:(?:is|no|nr|num|number|nummer|n[uú]mero|at|me|us)(?!\p{L})[^\p{L}0-9]*+){0,2}$"
+    ahead = r"(?iu)(?<!\p{L})(?:%s)(?!\p{L})[^\p{L}0-9]*+(?:(?:is|no|nr|num|number|nummer|n[uú]mero|al|an|at|au|me|us)(?!\p{L})[^\p{L}0-9]*+){0,2}$"
     return F.when(before.rlike(ahead % OF_THINGS), 2).when(before.rlike(ahead % OF_PERSONS), 1).otherwise(0)
 
 
@@ -211,10 +236,10 @@ def _accepted_codes(proposed: DataFrame) -> list[int]:
     if counts.where((F.col("source") == "wider") & _checked(F.col("code"))).isEmpty():
         return []
     texts = [(text, float(label)) for label, group in enumerate((IMPERSONAL, PERSONAL)) for text in group]
-    examples = _propose(proposed.sparkSession.createDataFrame(texts, "text string, label double")).select(
-        F.explode("wider.code").alias("code"), F.lit("example").alias("source"), F.lit(False).alias("aside"),
-        F.lit(1.0).alias("weight"), F.col("row")["label"].alias("label"),
-    )
+    spark = proposed.sparkSession
+    found = _propose(spark.createDataFrame(texts, "text string, label double").coalesce(1)).select("row.label", "wider").collect()
+    lessons = [(s["code"], "example", False, 1.0, r["label"]) for r in found for s in r["wider"]]
+    examples = spark.createDataFrame(lessons, "code int, source string, aside boolean, weight double, label double")
     total = counts.where("source = 'plain' and not aside").agg(F.sum("count")).first()[0] or 1
     matches = counts.select(
         "code", "source", "aside", (F.col("count") * (len(texts) / total)).alias("weight"), _checked(F.col("code")).cast("double").alias("label")

@@ -220,6 +220,18 @@ def test_equal_digits_are_judged_by_their_surroundings(spark):
     assert found == {i: clean or text for i, (text, clean) in enumerate(cases.items())}
 
 
+def test_national_numbers_and_written_out_addresses_are_redacted(spark):
+    cases = {
+        "Ruf 030 1234567 an": "Ruf [PHONE] an", "le 01 23 45 67 89.": "le [PHONE].", "hoy 612 34 56 78": "hoy [PHONE]",
+        "Bestellnummer 030 1234567": None, "habitantes 612 345 678 en": None, "on 2024-01-02 10:20:30": None,
+        "to jo.doe (at) example (dot) com": "to [EMAIL]", "jo at example dot org.": "[EMAIL].", "meet at noon. Dot com": None,
+        "from 10[.]0[.]0[.]25 or 2001:db8::1": "from [IP] or [IP]", "std::vector a::b": None,
+    }
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in personal.redact(frame).collect()}
+    assert found == {i: clean or text for i, (text, clean) in enumerate(cases.items())}
+
+
 def test_long_runs_of_digits_and_letters_are_searched(spark):
     texts = ["1" * 200_000, "1.1." * 20_000, "a" * 300_000 + "@", "a.b." * 20_000 + "@x"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
