@@ -16,10 +16,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Terms that block a page on their own, and terms that do so together.
-STRICT = ("casino", "cialis", "escorts", "hentai", "porn", "porno", "sexcam", "viagra", "warez", "xxx")
+STRICT = (
+    "adserver", "adservers", "adservice", "casino", "cialis", "clickbait", "escorts", "hentai", "linkfarm", "popunder", "porn", "porno",
+    "sexcam", "spam", "spammer", "spammers", "viagra", "warez", "xxx",
+)
 SOFT = (
-    "adult", "bet", "bets", "betting", "bonus", "cheap", "dating", "free", "hot", "jackpot", "loan", "loans", "meds",
-    "nude", "pharmacy", "pills", "poker", "replica", "sex", "slots", "win", "x",
+    "ad", "ads", "adult", "advert", "advertising", "adverts", "affiliate", "affiliates", "backlinks", "banner", "banners", "bet", "bets",
+    "betting", "bonus", "cheap", "click", "clicks", "dating", "free", "hot", "jackpot", "loan", "loans", "meds", "nude", "pharmacy", "pills",
+    "pixel", "poker", "popup", "popups", "promo", "replica", "sex", "slots", "sponsored", "telemetry", "track", "tracker", "trackers",
+    "tracking", "win", "x",
 )
 
 
@@ -38,17 +43,21 @@ def blocked_by_terms(
 ) -> Column:
     """Whether an address has a strict term or ``soft_needed`` different soft ones.
 
-    A term counts where no letter touches it. Null addresses have none.
+    A term counts where no letter touches it, a soft one only outside the query, whose
+    parameters say little about the page. Null addresses have none.
     """
 
     def judge(url: str, terms: ahocorasick.Automaton) -> bool:
         url, found = url.lower(), set()
+        fragment = len(url.partition("#")[0])
+        query = len(url[:fragment].partition("?")[0])
         for end, (term, is_strict) in terms.iter(url):
             around = url[max(0, end - len(term)) : end - len(term) + 1] + url[end + 1 : end + 2]
             if not any(c.isalpha() for c in around):
                 if is_strict:
                     return True
-                found.add(term)
+                if not query < end < fragment:
+                    found.add(term)
         return len(found) >= soft_needed
 
     @F.pandas_udf("boolean")

@@ -188,6 +188,9 @@ def test_urls_are_judged_by_rules_then_terms(spark):
         "http://example.org/en": ("example.org", "/en", "org/", "allow"),
         "http://example.org": ("example.org", "", None, "allow"),
         "https://casino.example.net/": ("casino.example.net", "/", None, "block"),
+        "https://m.ads-track.example.com/en/1": ("m.ads-track.example.com", "/en/1", None, "block"),
+        "http://spam-farm.example.com/2": ("spam-farm.example.com", "/2", None, "block"),
+        "http://www.example.com/free?page=2&ref=x": ("www.example.com", "/free", None, "allow"),
         "https://freedom.example.net/pillsbury/free": ("freedom.example.net", "/pillsbury/free", None, "allow"),
     }
     pages = spark.createDataFrame(list(enumerate(cases)), "page_id long, url string")
