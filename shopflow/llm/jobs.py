@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm import forest, inner_products, packing, personal, sharding, simhash, toxicity, urls
+from shopflow.llm import codebooks, filter_audit, forest, inner_products, packing, personal, secrets, sharding, simhash, toxicity, urls
 from shopflow.llm.codec import BytePairCodec
 from shopflow.llm.counts import TokenCounter
 from shopflow.llm.vectors import usable
@@ -15,6 +16,8 @@ from shopflow.session import read_table
 
 #: Which sites and sections to take or leave, whatever their addresses say.
 PAGE_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+#: Runs of anything but the six white-space characters.
+WORD = r"[^\x20\x09-\x0D]+"
 #: Tokens that a model reads at once.
 CONTEXT_LIMIT = 4096
 
@@ -113,3 +116,53 @@ def largest_inner_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors with one label and nearly one direction."""
     return forest.near_vectors(read_table(spark, tables_dir, "embeddings"), least=0.93)
+
+
+def secret_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document has secrets: counts and places by kind."""
+    models = secrets.fit(secrets.labelled_strings(spark))
+    found = secrets.secret_spans(read_table(spark, tables_dir, "documents"), models)
+    kinds = F.array(*(F.lit(kind) for kind in secrets.KINDS))
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+
+    def number(kind: int) -> Column:
+        return F.size(F.filter("plain", lambda s: s["kind"] == kind)).cast("long")
+
+    return found.select(
+        F.col("row")["doc_id"].alias("doc_id"),
+        *(number(i).alias(f"n_{kind}") for i, kind in enumerate(secrets.KINDS[:-1])),
+        F.sha2(listed("plain"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five quality filters remove in every order, by language.
+
+    A rejects short texts, B repetitive ones, C those in capitals, D those with signs of
+    markup or tables, and E copies.
+    """
+    text = F.coalesce("text", F.lit(""))
+    documents = read_table(spark, tables_dir, "documents").withColumn("words", F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    conditions = {
+        "A": F.size("words") < 100,
+        "B": 100 * F.size(F.array_distinct("words")) < 80 * F.size("words"),
+        "C": 100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > 10 * F.length(text),
+        "D": text.rlike("[#$%&*|]"),
+    }
+    return filter_audit.audit_filters(documents, read_table(spark, tables_dir, "labels"), conditions, copies="E", part="lang")
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight-byte codes of all vectors, with their errors and the codebooks' digest."""
+    vectors = read_table(spark, tables_dir, "embeddings").where(usable(F.col("embedding")))
+    whole = vectors.select("vec_id", "label", F.transform("embedding", lambda x: F.floor(4096 * x.cast("double"))).alias("vector"))
+    books, codes = codebooks.compress(whole, parts=8, entries=16, rounds=6)
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    same = codes["label"].eqNullSafe(by_label["label"])
+    return codes.join(by_label, same).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
