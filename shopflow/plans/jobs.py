@@ -421,45 +421,43 @@ def live_points_stream(spark, tables_dir, now=NOW):
     return scan_points(spark, store, "speed")
 
 
-def _aggregate_stream(spark, tables_dir, name, build, keys):
+def _totals_stream(spark, tables_dir, name: str, totals: agg.Totals):
     work = work_dir(spark, name)
-    aggregate = build(_log_stream(spark, tables_dir))
-    _await(agg.start_update_sink(aggregate, f"{work}/result", f"{work}/checkpoint", {"availableNow": True}))
-    return agg.read_update_sink(spark, f"{work}/result", keys, aggregate.schema)
+    _await(agg.start_totals(_log_stream(spark, tables_dir), totals, f"{work}/result", f"{work}/checkpoint", {"availableNow": True}))
+    return agg.read_totals(spark, totals, f"{work}/result")
 
 
 def stream_hourly(spark, tables_dir):
-    return _aggregate_stream(spark, tables_dir, "stream_hourly", agg.hourly_totals, ["window_start"])
+    """Live messages and revenue of each hour."""
+    return _totals_stream(spark, tables_dir, "stream_hourly", agg.HOURLY_TOTALS)
 
 
 def stream_late_events(spark, tables_dir):
-    return _aggregate_stream(spark, tables_dir, "stream_late_events", agg.hourly_counts, ["window_start"])
+    """Live messages of each hour, however late they come."""
+    return _totals_stream(spark, tables_dir, "stream_late_events", agg.HOURLY_COUNTS)
 
 
 def stream_hourly_watermarked(spark, tables_dir, delay: str = "1 hour"):
-    return _aggregate_stream(
-        spark, tables_dir, "stream_hourly_watermarked",
-        lambda log: agg.hourly_counts_watermarked(log, delay), ["window_start"],
-    )
+    """Live messages of each hour, without those that come more than ``delay`` late."""
+    work = work_dir(spark, "stream_hourly_watermarked")
+    stream = _log_stream(spark, tables_dir)
+    _await(agg.start_hourly_counts_in_time(stream, f"{work}/result", f"{work}/checkpoint", delay, {"availableNow": True}))
+    return agg.read_hourly_counts_in_time(spark, f"{work}/result")
 
 
 def stream_running_totals_by_type(spark, tables_dir):
-    return _aggregate_stream(
-        spark, tables_dir, "stream_running_totals_by_type", agg.running_totals_by_type, ["event_type"]
-    )
+    """Live messages and sales of each event type."""
+    return _totals_stream(spark, tables_dir, "stream_running_totals_by_type", agg.TOTALS_BY_TYPE)
 
 
 def stream_running_totals_by_product(spark, tables_dir):
-    return _aggregate_stream(
-        spark, tables_dir, "stream_running_totals_by_product", agg.running_totals_by_product,
-        ["product_id"],
-    )
+    """Live messages and sales of each product tag."""
+    return _totals_stream(spark, tables_dir, "stream_running_totals_by_product", agg.TOTALS_BY_PRODUCT)
 
 
 def stream_running_totals_by_user(spark, tables_dir):
-    return _aggregate_stream(
-        spark, tables_dir, "stream_running_totals_by_user", agg.running_totals_by_user, ["user_id"]
-    )
+    """Live messages of each user."""
+    return _totals_stream(spark, tables_dir, "stream_running_totals_by_user", agg.TOTALS_BY_USER)
 
 
 # ---- writing jobs: the lake's metric set, the serving sync, the log and exports ------------

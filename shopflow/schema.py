@@ -38,6 +38,25 @@ ENVELOPE = T.StructType(
     ]
 )
 
+# What the parser is given: text fields and the total as the device sent them, whatever their
+# type, and a mark that follows each message.
+AS_SENT = T.StructType(
+    [
+        T.StructField("id", T.VariantType()),
+        T.StructField("timestamp", T.VariantType()),
+        T.StructField(
+            "data",
+            T.StructType(
+                [
+                    T.StructField(f.name, T.VariantType() if f.name in ("event_type", "total") else f.dataType)
+                    for f in PAYLOAD
+                ]
+            ),
+        ),
+        T.StructField("end", T.BooleanType()),
+    ]
+)
+
 # Flat raw events: the columns of the raw lake, in order.
 RAW_COLUMNS = [
     "id",

@@ -18,13 +18,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shopflow.functions.time import event_time
-from shopflow.schema import ENVELOPE, LOG, RAW_COLUMNS
-
-
-#: What numbers, booleans, objects and arrays look like once they are text.
-NOT_TEXT = r"^(-?[0-9][0-9.eE+-]*|true|false|[\[{].*)$"
+from shopflow.schema import AS_SENT, LOG, RAW_COLUMNS
 
 
 def decode_payload(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -32,53 +29,40 @@ def decode_payload(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return log.select(F.col("value").cast("string").alias("json"), *keep)
 
 
-def is_object(json: Column) -> Column:
-    """Whether text is one complete JSON object; not true for NULL.
-
-    It is one if it is the first of exactly two elements when an array is closed after it.
-    """
-    return json.rlike(r"^\s*\{") & (F.json_array_length(F.concat(F.lit("["), json, F.lit(",0]"))) == 2)
-
-
-def parse_envelope(json: Column | str) -> Column:
-    """Parse message text against the fixed envelope schema.
+def parse_envelope(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages as a struct ``root`` like the envelope, NULL unless one complete JSON object.
 
-    Spark's permissive parser keeps the fields it read before a syntax error and
-    ignores what follows an object, so a truncated message would keep its id and
-    time. Only text that is one complete JSON object is parsed. Anything else gives NULL.
+    Spark's permissive parser ignores what follows an object, so the text is parsed as the
+    first of two elements: the second is only read if the message ends where it should.
+    Text fields and ``total`` stay variants, since the parser would turn numbers into text
+    and text into numbers; :func:`flatten_events` takes their values.
     """
-    c = F.col(json) if isinstance(json, str) else json
-    return F.when(is_object(c), F.from_json(c, ENVELOPE, {"allowSingleQuotes": "false"}))
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    closed = F.from_json(F.concat(F.lit("["), "json", F.lit(',{"end":true}]')), T.ArrayType(AS_SENT), options)
+    # A column of its own, so that each message is parsed once however often it is used.
+    parsed = decode_payload(log, keep).select(closed.alias("closed"), *keep)
+    whole = (F.size("closed") == 2) & F.get("closed", F.lit(1))["end"]
+    return parsed.select(F.when(whole, F.get("closed", F.lit(0))).alias("root"), *keep)
 
 
-def as_sent(value: Column, json: Column, path: str, suspicious: Column, kinds: str) -> Column:
-    """``value`` unless its JSON value at ``path`` has another type than ``kinds`` (a pattern).
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-    The parser turns numbers into text and quoted numbers into decimals. Only
-    ``suspicious`` rows are looked at again, since that costs another parse.
-    """
-    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(json), path, "variant"))
-    return F.when(~F.coalesce(suspicious, F.lit(False)) | kind.rlike(kinds), value)
 
+def _money(value: Column) -> Column:
+    """A JSON number rounded to cents."""
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), F.try_variant_get(value, "$", "decimal(18,2)"))
 
-def flatten_events(parsed: DataFrame, root: str = "root", with_items: bool = True,
-                   keep: tuple[str, ...] = (), json: str = "json") -> DataFrame:
-    """Lift ``data.*`` next to ``id`` and ``timestamp``: the raw event columns.
 
-    ``json`` names the column with the message text, to tell wrongly typed values.
-    """
-    text = F.col(json)
+def flatten_events(parsed: DataFrame, root: str = "root", with_items: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lift ``data.*`` next to ``id`` and ``timestamp``: the raw event columns."""
     cols = []
     for name in RAW_COLUMNS:
         if name == "items" and not with_items:
             continue
-        path = name if name in ("id", "timestamp") else f"data.{name}"
-        value = F.col(f"{root}.{path}")
-        if name in ("id", "timestamp", "event_type"):
-            value = as_sent(value, text, f"$.{path}", value.rlike(NOT_TEXT), "^STRING$")
-        elif name == "total":
-            value = as_sent(value, text, f"$.{path}", text.rlike(r'"total"\s*:\s*"'), "^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
-        cols.append(value.alias(name))
+        value = F.col(f"{root}.{name}" if name in ("id", "timestamp") else f"{root}.data.{name}")
+        read = _text if name in ("id", "timestamp", "event_type") else _money if name == "total" else lambda value: value
+        cols.append(read(value).alias(name))
     return parsed.select(*cols, *keep)
 
 
@@ -87,8 +71,7 @@ def parse_log(log: DataFrame, with_items: bool = True, keep: tuple[str, ...] = (
 
     ``keep`` names columns of the log to carry along after the event columns.
     """
-    parsed = decode_payload(log, keep).select("json", parse_envelope("json").alias("root"), *keep)
-    return flatten_events(parsed, with_items=with_items, keep=keep)
+    return flatten_events(parse_envelope(log, keep), with_items=with_items, keep=keep)
 
 
 def rejected_messages(log: DataFrame) -> DataFrame:
@@ -98,9 +81,9 @@ def rejected_messages(log: DataFrame) -> DataFrame:
     a ``bad_time`` names no time. Other faults reject nothing.
     """
     message = ("topic", "partition", "offset", "broker_time", "value")
-    parsed = parse_log(log, with_items=False, keep=message)
+    parsed = parse_envelope(log, message).select(*message, F.col("root").isNull().alias("broken"), _text(F.col("root.timestamp")).alias("timestamp"))
     reason = (
-        F.when(~F.coalesce(is_object(F.col("value").cast("string")), F.lit(False)), "malformed")
+        F.when(F.col("broken"), "malformed")
         .when(F.col("timestamp").isNull(), "no_time")
         .when(event_time("timestamp").isNull(), "bad_time")
     )

@@ -1,166 +1,155 @@
 """Live aggregates kept current from the log stream.
 
-The aggregates run in ``update`` mode: each micro-batch emits only the groups
-it changed. The sink appends those rows under a folder per batch id, and
-readers take the newest row per key, so the stored result is always the
-latest value of every group. A batch replayed after a crash appends the same
-rows again under the same id, which the read collapses.
-
-Without a watermark every group's state is kept, so late messages still
-change the hour they belong to; state then grows with the number of hours or
-users, which RocksDB state storage
-(``spark.sql.streaming.stateStore.providerClass``) keeps off the heap. With a
-watermark, state for windows older than the limit is dropped and messages
-later than it are dropped too.
+Totals without a lateness limit need no memory of earlier messages: each micro-batch is
+summed on its own and stored, and a read adds the sums up. So late messages change the
+hour they belong to, and the stream keeps no state however many hours or users there are.
+
+With a lateness limit, Spark keeps the hours that can still change and drops messages
+that come later. What moves the limit is a message's time, but never beyond its arrival,
+so that one dated far ahead doesn't make the following ones late.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from shopflow.functions.time import event_time
-from shopflow.functions.values import exact_sum_double
-from shopflow.schema import PURCHASE
-from shopflow.sources.log import parse_log
+from shopflow.schema import LOG, PURCHASE
+from shopflow.session import use_utc
+from shopflow.sources.log import arrival_time, parse_log
+from shopflow.streaming.generations import Generations
 from shopflow.streaming.progress import first_batch
 
+MONEY = "decimal(38,2)"
 
-def timed_messages(log: DataFrame) -> DataFrame:
-    """Parsed messages with their event time ``ts`` (NULL when unusable)."""
-    return parse_log(log).withColumn("ts", event_time("timestamp"))
 
+@dataclass(frozen=True)
+class Totals:
+    """Sums per key that can be added up over any parts of the log.
 
-def _hours(df: DataFrame) -> DataFrame:
-    return df.where(F.col("ts").isNotNull()).groupBy(F.window("ts", "1 hour").alias("w"))
+    ``events`` turns messages into rows with ``keys``. ``sums`` are SQL aggregates by name,
+    each the sum of what it is over the parts, and ``shown`` what a reader sees of them.
+    """
 
+    events: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    sums: dict[str, str]
+    shown: tuple[str, ...]
 
-def hourly_totals(log: DataFrame) -> DataFrame:
-    """Per UTC hour: messages with a usable time and exact purchase revenue."""
-    return _hours(timed_messages(log)).agg(
-        F.count(F.lit(1)).alias("events"),
-        exact_sum_double(F.when(F.col("event_type") == PURCHASE, F.col("total"))).alias("revenue"),
-    ).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events", "revenue"
-    )
+    def of(self, log: DataFrame) -> DataFrame:
+        """One row per key with the sums over a bounded part of the log."""
+        return self.events(log).groupBy(*self.keys).agg(*(F.expr(sql).alias(name) for name, sql in self.sums.items()))
 
+    def add(self, parts: DataFrame) -> DataFrame:
+        """One row per key with the sums over all micro-batches, each counted once."""
+        once = parts.select(*self.keys, *self.sums, "batch").distinct()
+        return once.groupBy(*self.keys).agg(*(F.sum(name).alias(name) for name in self.sums))
 
-def hourly_counts(log: DataFrame) -> DataFrame:
-    """Per UTC hour: messages with a usable time, counted in the hour they belong to."""
-    return _hours(timed_messages(log)).agg(F.count(F.lit(1)).alias("events")).select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events"
-    )
+    def show(self, added: DataFrame) -> DataFrame:
+        return added.selectExpr(*self.shown)
 
 
-def hourly_counts_watermarked(log: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Hourly counts whose state is bounded by a lateness limit; later messages are dropped."""
-    timed = timed_messages(log).where(F.col("ts").isNotNull()).withWatermark("ts", delay)
-    return (
-        timed.groupBy(F.window("ts", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("events"))
-        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "events")
-    )
+def _timed(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages with a usable time, and the UTC hour they belong to."""
+    timed = parse_log(log, with_items=False, keep=keep).withColumn("ts", event_time("timestamp"))
+    return timed.where("ts is not null").withColumn("window_start", F.date_trunc("hour", "ts"))
 
 
-def running_totals(log: DataFrame, *keys: str) -> DataFrame:
-    """Per key (NULL is a group), over all messages: count, exact sales sum and mean sale total."""
-    return parse_log(log, with_items=False).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("events"),
-        exact_sum_double("total").alias("total"),
-        F.try_divide(F.sum("total").cast("double"), F.count("total").cast("double")).alias("mean_total"),
-    )
+def _all(log: DataFrame) -> DataFrame:
+    return parse_log(log, with_items=False)
 
 
-def running_totals_by_type(log: DataFrame) -> DataFrame:
-    """Per exact event type: count, exact sales sum and mean sale total."""
-    return running_totals(log, "event_type")
+def _by_product_tag(log: DataFrame) -> DataFrame:
+    return _all(log).withColumn("product_id", F.coalesce(F.col("product_id").cast("string"), F.lit("none")))
 
 
-def running_totals_by_product(log: DataFrame) -> DataFrame:
-    """Per product tag of the speed layer (``none`` for purchases): count and exact sales sum."""
-    parsed = parse_log(log, with_items=False).withColumn(
-        "product_id", F.coalesce(F.col("product_id").cast("string"), F.lit("none"))
-    )
-    return parsed.groupBy("product_id").agg(
-        F.count(F.lit(1)).alias("events"), exact_sum_double("total").alias("total")
-    )
+WINDOW = ("window_start", "window_start + interval 1 hour AS window_end")
+SALES = {"events": "count(*)", "total": f"cast(sum(total) AS {MONEY})"}
 
+#: Per UTC hour: messages with a usable time, and exact purchase revenue.
+HOURLY_TOTALS = Totals(
+    _timed, ("window_start",),
+    {"events": "count(*)", "revenue": f"cast(sum(if(event_type = '{PURCHASE}', total, null)) AS {MONEY})"},
+    (*WINDOW, "events", "cast(revenue AS double) AS revenue"),
+)
+#: Per UTC hour: messages with a usable time.
+HOURLY_COUNTS = Totals(_timed, ("window_start",), {"events": "count(*)"}, (*WINDOW, "events"))
+#: Per exact event type (NULL is a group): messages, exact sales sum and mean sale total.
+TOTALS_BY_TYPE = Totals(
+    _all, ("event_type",), SALES | {"sales": "count(total)"},
+    ("event_type", "events", "cast(total AS double) AS total",
+     "try_divide(cast(total AS double), cast(sales AS double)) AS mean_total"),
+)
+#: Per product tag of the speed layer (``none`` for purchases): messages and exact sales sum.
+TOTALS_BY_PRODUCT = Totals(_by_product_tag, ("product_id",), SALES, ("product_id", "events", "cast(total AS double) AS total"))
+#: Per user (NULL is a group): messages, ranked when read.
+TOTALS_BY_USER = Totals(_all, ("user_id",), {"events": "count(*)"}, ("user_id", "events"))
 
-def running_totals_by_user(log: DataFrame) -> DataFrame:
-    """Per user (NULL is a group): the number of messages, ranked when read."""
-    return running_totals(log, "user_id").select("user_id", "events")
 
+def start_totals(
+    log_stream: DataFrame, totals: Totals, path: str, checkpoint: str, trigger: dict | None = None, batches: int = 100
+) -> StreamingQuery:
+    """Keep ``totals`` of the log current at ``path``, in generations of so many micro-batches.
 
-def update_writer(path: str, first: int = 0):
-    """The micro-batch callback that stores changed rows; ``first`` is the number of batch 0."""
+    A run on a new checkpoint counts from the log's start again, and replaces what earlier
+    checkpoints wrote.
+    """
+    use_utc(log_stream.sparkSession)
+    first = first_batch(log_stream.sparkSession, checkpoint)
+    results = Generations(path, totals.add, batches)
+    return _start(log_stream.writeStream, lambda batch, number: results.write(totals.of(batch), first, number), checkpoint, trigger)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("append").parquet(f"{path}/batch_id={first + batch_id}")
 
-    return write
+def read_totals(spark: SparkSession, totals: Totals, path: str) -> DataFrame:
+    """The totals over all messages that :func:`start_totals` has stored; none if it never ran."""
+    use_utc(spark)
+    added = Generations(path, totals.add).read(spark)
+    return totals.show(totals.of(spark.createDataFrame([], LOG)) if added is None else added)
 
 
-def start_update_sink(
-    aggregate: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
-) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into a last-write-wins folder.
+def _start(writer, write: Callable[[DataFrame, int], None], checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    writer = writer.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
-    A run on a new checkpoint counts from the log's start again, and what it writes
-    replaces the rows of earlier checkpoints.
-    """
-    first = first_batch(aggregate.sparkSession, checkpoint)
-    writer = (
-        aggregate.writeStream.outputMode("update")
-        .foreachBatch(update_writer(path, first))
-        .option("checkpointLocation", checkpoint)
-    )
-    if trigger:
-        writer = writer.trigger(**trigger)
-    return writer.start()
-
-
-def read_update_sink(
-    spark: SparkSession, path: str, keys: list[str], schema: StructType | None = None,
-    compacted: str | None = None,
-) -> DataFrame:
-    """The newest row of every key written by :func:`start_update_sink`.
-
-    ``schema`` (the aggregate's) gives an empty result when no batch wrote rows.
-    With ``compacted`` (a folder written by :func:`compact_update_sink`), only
-    batches after the compacted one are read from ``path``; partition pruning
-    on ``batch_id`` skips the rest.
-    """
-    try:
-        rows = spark.read.parquet(path)
-    except AnalysisException as err:
-        if schema is None or "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-    if compacted is not None:
-        base = spark.read.parquet(compacted)
-        upto = base.agg(F.max("batch_id")).first()[0]
-        if upto is not None:
-            rows = base.unionByName(rows.where(F.col("batch_id") > upto))
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    # Rows of one key and batch are equal (a replay appends the same rows).
-    newest = [F.max_by(c, "batch_id").alias(c) for c in values]
-    return rows.groupBy(*keys).agg(*newest)
-
-
-def compact_update_sink(spark: SparkSession, path: str, keys: list[str], out: str) -> int:
-    """Write the newest row of every key into the new folder ``out``; returns the last batch id.
-
-    The rows keep the id of the newest batch seen, so
-    :func:`read_update_sink` with ``compacted=out`` reads only later batches
-    from ``path``. Nothing is removed from ``path``.
+
+def hourly_counts_in_time(log: DataFrame, delay: str = "1 hour") -> DataFrame:
+    """Hourly counts of a stream, without messages that come more than ``delay`` late.
+
+    An hour has a row for each hour in which its messages came to count, mostly only its own:
+    a message dated after its arrival belongs to the hour it names, but is late or in time
+    by its arrival. Spark drops the state of hours that the limit has passed.
     """
-    rows = spark.read.parquet(path)
-    upto = rows.agg(F.max("batch_id")).first()[0]
-    newest = read_update_sink(spark, path, keys).withColumn("batch_id", F.lit(upto).cast("bigint"))
-    newest.write.parquet(out)
-    return int(upto)
+    arrival = arrival_time(log)
+    arrived = log.withColumn("_arrival", F.current_timestamp() if arrival is None else F.col(arrival))
+    timed = _timed(arrived, keep=("_arrival",)).withColumn("seen", F.least("ts", "_arrival")).withWatermark("seen", delay)
+    counted = timed.groupBy(F.window("seen", "1 hour").alias("seen"), "window_start").agg(F.count("*").alias("events"))
+    return counted.select("window_start", F.col("seen.start").alias("seen"), "events")
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """The count that the last micro-batch to change it gave."""
+    return rows.groupBy("window_start", "seen").agg(F.max_by("events", "batch").alias("events"))
+
+
+def start_hourly_counts_in_time(
+    log_stream: DataFrame, path: str, checkpoint: str, delay: str = "1 hour", trigger: dict | None = None, batches: int = 100
+) -> StreamingQuery:
+    """Keep :func:`hourly_counts_in_time` of the log current at ``path``."""
+    use_utc(log_stream.sparkSession)
+    first = first_batch(log_stream.sparkSession, checkpoint)
+    results = Generations(path, _newest, batches)
+    counted = hourly_counts_in_time(log_stream, delay).writeStream.outputMode("update")
+    return _start(counted, lambda batch, number: results.write(batch, first, number), checkpoint, trigger)
+
+
+def read_hourly_counts_in_time(spark: SparkSession, path: str) -> DataFrame:
+    """``(window_start, window_end, events)`` as far as the stream has come."""
+    counts = Generations(path, _newest).read(spark)
+    if counts is None:
+        return read_totals(spark, HOURLY_COUNTS, path)
+    return counts.groupBy("window_start").agg(F.sum("events").alias("events")).selectExpr(*WINDOW, "events")

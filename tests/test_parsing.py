@@ -113,3 +113,21 @@ def test_read_log_at_rest_from_either_folder_transport(spark, tmp_path):
     for fmt in ("text", "parquet"):
         back = parse_log(read_log(spark, str(tmp_path / ("text" if fmt == "text" else "broker")), fmt))
         assert back.exceptAll(raw).count() == 0 and raw.exceptAll(back).count() == 0, fmt
+
+
+def test_repeated_keys_escaped_keys_and_wrong_types(spark):
+    # Made-up messages, each with the id, type, user and total that it should give.
+    cases = {
+        '{"id":"12","timestamp":"t","x":1,"x":2}': ("12", None, None, None),
+        '{"id":"a","x":{"y":1,"y":2},"id":"b"}': ("b", None, None, None),
+        '{"id":"a","data":{"\\u0074otal":"5","user_id":1}}': ("a", None, 1, None),
+        '{"id":"a","data":{"\\u0074otal":5,"event_type":"compra"}}': ("a", "compra", None, 5),
+        '{"id":7,"data":{"event_type":true,"total":true,"user_id":1}}': (None, None, 1, None),
+        '{"id":{"a":1,"a":2},"data":{"user_id":1,"total":1e2}}': (None, None, 1, 100),
+        '{"id":"true","data":{"event_type":"[1]","user_id":"1"}}': ("true", "[1]", None, None),
+        '{"id":"a","end":5}': ("a", None, None, None),
+    }
+    broken = ['{"id":"a"} x', '{"id":"a"}{"id":"b"}', '{"id":"a"},{"id":"b"}', '{"id":"a"},0]', '{"id":"a"},{}]', '[{"id":"a"}]', '{"id":NaN}', "{'id':'a'}", "", "null"]
+    rows = parse_log(log_frame(spark, [*cases, *broken])).collect()
+    assert [(r.id, r.event_type, r.user_id, r.total) for r in rows[: len(cases)]] == list(cases.values())
+    assert all(v is None for r in rows[len(cases) :] for v in r)

@@ -19,6 +19,7 @@ from shopflow.sources.lake import scan_raw_lake
 from shopflow.sources.log import stream_log
 from shopflow.sources.points import scan_points
 from shopflow.streaming import aggregates as agg
+from shopflow.streaming.generations import Generations
 from shopflow.streaming.ingest import ingest_available
 from shopflow.streaming.progress import first_batch
 from tests.fixtures import CLEAN, log_frame
@@ -33,13 +34,16 @@ DELIVERIES = [
 
 
 def _message(event_id: str, clock: str) -> str:
-    return json.dumps({"id": event_id, "timestamp": f"2026-02-25T{clock}:00",
+    return json.dumps({"id": event_id, "timestamp": clock if clock == "9999" else f"2026-02-25T{clock}:00",
                        "data": {"event_type": "view_product", "user_id": 1, "product_id": 1001}})
 
 
 def _deliver(spark, folder: str, batches) -> None:
-    for i, batch in enumerate(batches):
-        frame = log_frame(spark, [_message(e, c) for e, c in batch], f"2026-02-25 1{i}:00:00")
+    """Each batch arrives just after the latest time that any message so far has on the day."""
+    latest = "00:00"
+    for batch in batches:
+        latest = max(latest, *(clock for _, clock in batch if clock != "9999"), latest)
+        frame = log_frame(spark, [_message(e, c) for e, c in batch], f"2026-02-25 {latest}:30")
         frame.coalesce(1).write.mode("append").parquet(folder)
         time.sleep(1.1)   # distinct modification times keep the delivery order
 
@@ -49,27 +53,75 @@ def scratch():
     return tempfile.mkdtemp(prefix="shopflow-stream-")
 
 
-def _hourly(spark, scratch, build, batches=DELIVERIES):
-    log_dir = os.path.join(scratch, "log")
-    _deliver(spark, log_dir, batches)
-    stream = stream_log(spark, log_dir, max_files_per_trigger=1)
-    query = agg.start_update_sink(build(stream), f"{scratch}/out", f"{scratch}/cp", {"availableNow": True})
+def _run_totals(spark, scratch, totals, checkpoint="cp", **options):
+    """Bring totals up to date, one file per micro-batch; the query's progress says what state it kept."""
+    stream = stream_log(spark, f"{scratch}/log", max_files_per_trigger=1)
+    query = agg.start_totals(stream, totals, f"{scratch}/out", f"{scratch}/{checkpoint}", {"availableNow": True}, **options)
     query.awaitTermination()
-    got = agg.read_update_sink(spark, f"{scratch}/out", ["window_start"]).collect()
-    return {r.window_end.hour: r.events for r in got}
+    return query
 
 
-def test_late_messages_update_their_own_hour(spark, scratch):
-    assert _hourly(spark, scratch, agg.hourly_counts) == {11: 3, 14: 2, 15: 1}
+def _by_hour(rows):
+    return {r.window_end.hour: r.events for r in rows.collect()}
 
 
-def test_watermark_drops_messages_later_than_the_limit(spark, scratch):
-    got = _hourly(spark, scratch, lambda s: agg.hourly_counts_watermarked(s, "1 hour"))
-    assert got == {11: 2, 14: 2, 15: 1}
+def test_late_messages_update_their_own_hour_without_state(spark, scratch):
+    _deliver(spark, f"{scratch}/log", DELIVERIES)
+    query = _run_totals(spark, scratch, agg.HOURLY_COUNTS)
+    assert _by_hour(agg.read_totals(spark, agg.HOURLY_COUNTS, f"{scratch}/out")) == {11: 3, 14: 2, 15: 1}
+    assert len(query.recentProgress) >= len(DELIVERIES) and not any(p["stateOperators"] for p in query.recentProgress)
 
 
-def test_hourly_totals_equal_the_batch_count(spark, scratch):
-    assert _hourly(spark, scratch, agg.hourly_totals) == {11: 3, 14: 2, 15: 1}
+@pytest.mark.parametrize("name", ["HOURLY_TOTALS", "TOTALS_BY_TYPE", "TOTALS_BY_PRODUCT", "TOTALS_BY_USER"])
+def test_totals_over_micro_batches_equal_those_at_rest(spark, scratch, data_dir, name):
+    totals = getattr(agg, name)
+    log = spark.read.parquet(f"{data_dir}/odd/event_log.parquet")
+    log.repartition(5).write.parquet(f"{scratch}/log")
+    _run_totals(spark, scratch, totals, batches=2)
+    found, expected = agg.read_totals(spark, totals, f"{scratch}/out"), totals.show(totals.of(log))
+    assert found.schema.names == expected.schema.names and found.count() == expected.count() > 1
+    assert found.exceptAll(expected).count() == 0
+
+
+def test_a_replayed_micro_batch_counts_once(spark, scratch):
+    results = Generations(f"{scratch}/out", agg.HOURLY_COUNTS.add, batches=2)
+    for number, batch in [(0, 0), (0, 0), (1, 1), (2, 2), (2, 2), (3, 3)]:
+        rows = agg.HOURLY_COUNTS.of(log_frame(spark, [_message(*m) for m in DELIVERIES[batch]]))
+        results.write(rows, 1000, number)
+    assert _by_hour(agg.read_totals(spark, agg.HOURLY_COUNTS, f"{scratch}/out")) == {11: 3, 14: 2, 15: 1}
+
+
+def test_a_read_opens_the_newest_generation_only(spark, scratch):
+    _deliver(spark, f"{scratch}/log", DELIVERIES)
+    _run_totals(spark, scratch, agg.HOURLY_COUNTS, batches=3)
+    first = first_batch(spark, f"{scratch}/cp")
+    files = Generations(f"{scratch}/out", lambda rows: rows).read(spark).inputFiles()
+    assert files and all(f"/from={first + 3}/" in file for file in files)
+    # A generation that was begun when the stream stopped, without a complete base, isn't read.
+    os.makedirs(f"{scratch}/out/from={first + 6}/base/_temporary")
+    assert _by_hour(agg.read_totals(spark, agg.HOURLY_COUNTS, f"{scratch}/out")) == {11: 3, 14: 2, 15: 1}
+
+
+def test_totals_that_never_ran_are_empty(spark, scratch):
+    assert agg.read_totals(spark, agg.TOTALS_BY_TYPE, f"{scratch}/none").columns == ["event_type", "events", "total", "mean_total"]
+    assert agg.read_hourly_counts_in_time(spark, f"{scratch}/none").count() == 0
+
+
+def _in_time(spark, scratch, deliveries, **options):
+    _deliver(spark, f"{scratch}/log", deliveries)
+    stream = stream_log(spark, f"{scratch}/log", max_files_per_trigger=1)
+    agg.start_hourly_counts_in_time(stream, f"{scratch}/out", f"{scratch}/cp", "1 hour", {"availableNow": True}, **options).awaitTermination()
+    return _by_hour(agg.read_hourly_counts_in_time(spark, f"{scratch}/out"))
+
+
+@pytest.mark.parametrize("batches", [2, 100])
+def test_watermark_drops_messages_later_than_the_limit(spark, scratch, batches):
+    assert _in_time(spark, scratch, DELIVERIES, batches=batches) == {11: 2, 14: 2, 15: 1}
+
+
+def test_a_message_dated_far_ahead_makes_no_other_late(spark, scratch):
+    ahead = [[("a", "10:10")], [("far", "9999")], [("b", "10:20")], [("far", "9999"), ("c", "11:30")]]     # made up for the test
+    assert _in_time(spark, scratch, ahead) == {11: 2, 12: 1, 1: 2}
 
 
 def test_ingest_twice_on_one_checkpoint_writes_each_message_once(spark, scratch):
@@ -201,41 +253,16 @@ def test_stream_without_now_uses_broker_arrival(spark, scratch):
     assert {(p.event_type, p.product_id) for p in points} == {("unknown", "none")}
 
 
-def test_compacted_sink_reads_like_the_full_one(spark, scratch):
-    log_dir = os.path.join(scratch, "log")
-    _deliver(spark, log_dir, DELIVERIES[:3])
-    sink, cp = f"{scratch}/out", f"{scratch}/cp"
-    build = agg.hourly_counts
-    q = agg.start_update_sink(build(stream_log(spark, log_dir, max_files_per_trigger=1)), sink, cp,
-                              {"availableNow": True})
-    q.awaitTermination()
-    upto = agg.compact_update_sink(spark, sink, ["window_start"], f"{scratch}/compacted")
-    assert upto == first_batch(spark, cp) + 2
-    _deliver(spark, log_dir, DELIVERIES[3:])
-    q = agg.start_update_sink(build(stream_log(spark, log_dir, max_files_per_trigger=1)), sink, cp,
-                              {"availableNow": True})
-    q.awaitTermination()
-    full = agg.read_update_sink(spark, sink, ["window_start"])
-    fast = agg.read_update_sink(spark, sink, ["window_start"], compacted=f"{scratch}/compacted")
-    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, fast.collect()))
-    assert {r.window_end.hour: r.events for r in fast.collect()} == {11: 3, 14: 2, 15: 1}
-
-
-def test_a_new_checkpoint_replaces_what_an_older_one_wrote(spark):
-    scratch = tempfile.mkdtemp(prefix="shopflow-streams-")
-    log_dir, sink = f"{scratch}/log", f"{scratch}/out"
-
+def test_a_new_checkpoint_replaces_what_an_older_one_wrote(spark, scratch):
     def run(checkpoint):
-        query = agg.start_update_sink(agg.hourly_counts(stream_log(spark, log_dir, max_files_per_trigger=1)), sink,
-                                      f"{scratch}/{checkpoint}", {"availableNow": True})
-        query.awaitTermination()
-        return {r.window_start.hour: r.events for r in agg.read_update_sink(spark, sink, ["window_start"]).collect()}
+        _run_totals(spark, scratch, agg.HOURLY_COUNTS, checkpoint)
+        return _by_hour(agg.read_totals(spark, agg.HOURLY_COUNTS, f"{scratch}/out"))
 
     one = '{"id":"a","timestamp":"2026-02-25T10:00:00"}'     # made up for the test
     for _ in range(2):
-        log_frame(spark, [one]).coalesce(1).write.mode("append").parquet(log_dir)
-    assert run("first") == {10: 2}
-    log_frame(spark, [one] * 3).coalesce(1).write.mode("append").parquet(log_dir)
-    assert run("second") == {10: 5}
-    log_frame(spark, [one]).coalesce(1).write.mode("append").parquet(log_dir)
-    assert run("second") == {10: 6}
+        log_frame(spark, [one]).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    assert run("first") == {11: 2}
+    log_frame(spark, [one] * 3).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    assert run("second") == {11: 5}
+    log_frame(spark, [one]).coalesce(1).write.mode("append").parquet(f"{scratch}/log")
+    assert run("second") == {11: 6}
