@@ -122,7 +122,7 @@ def top_products_by_revenue(live: DataFrame, start=None, stop=None, n: int = 10)
     return (
         allocated_lines(orders)
         .groupBy("product_id")
-        .agg((F.sum("cents") / 100.0).alias("revenue"))
+        .agg((F.sum(F.col("cents").cast("decimal(28,0)")) / 100).cast("double").alias("revenue"))
         .orderBy(F.desc("revenue"), F.asc_nulls_last("product_id"))
         .limit(n)
     )

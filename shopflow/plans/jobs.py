@@ -35,7 +35,7 @@ from shopflow.sources.log import parse_log, stream_table
 from shopflow.sources.points import scan_points
 from shopflow.streaming import aggregates as agg
 from shopflow.streaming.ingest import ingest_available, lake_events
-from shopflow.streaming.live import start_live_points, start_preview
+from shopflow.streaming.live import digest, start_live_points, start_preview
 
 log = logging.getLogger(__name__)
 
@@ -404,12 +404,17 @@ def ingest_log_to_lake(spark, tables_dir):
 def parse_log_preview(spark, tables_dir):
     """Show every parsed event per micro-batch, printed by the executors to standard error.
 
-    Returns the parsed rows that the preview showed, read from the same log.
+    Returns the rows that were shown. They aren't stored, so they are parsed again from the
+    log; if their digest differs from that of the printed rows, the job fails.
     """
-    work = work_dir(spark, "parse_log_preview")
+    work, shown = work_dir(spark, "parse_log_preview"), {}
     stream = _log_stream(spark, tables_dir)
-    _await(start_preview(stream, f"{work}/checkpoint", trigger={"availableNow": True}))
-    return _parsed_log(spark, tables_dir)
+    _await(start_preview(stream, f"{work}/checkpoint", trigger={"availableNow": True}, shown=shown))
+    events = _parsed_log(spark, tables_dir)
+    printed = tuple(map(sum, zip((0, 0), *shown.values())))
+    if printed != digest(events):
+        raise RuntimeError(f"the preview showed {printed[0]} rows, and not those that the log holds")
+    return events
 
 
 def live_points_stream(spark, tables_dir, now=NOW):

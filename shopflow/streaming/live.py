@@ -14,7 +14,9 @@ stream.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,36 +73,49 @@ def start_live_points(
     return writer.start()
 
 
+def digest(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows and the sum of their hashes, equal for equal rows in any order."""
+    hashed = F.xxhash64(*rows.columns) if "digest" not in rows.columns else F.col("digest")
+    found = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(hashed.cast("decimal(38,0)")).alias("sum")).first()
+    return found["n"], int(found["sum"] or 0)
+
+
 def print_rows(batch_id: int, out=None):
-    """Print each row of a partition in full, one line per row, where the partition lives."""
+    """Print each row in full, one line per row, where its partition lives; pass on the rows' hashes."""
 
-    def show(rows) -> None:
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target = out if out is not None else sys.stderr
-        for row in rows:
-            print(f"batch {batch_id}: {row!r}", file=target)
+        for batch in batches:
+            for row in batch.drop_columns(["digest"]).to_pylist():
+                print(f"batch {batch_id}: {row!r}", file=target)
+            yield batch.select(["digest"])
 
     return show
 
 
-def preview_writer(out=None):
+def preview_writer(out=None, shown: dict[int, tuple[int, int]] | None = None):
     """The micro-batch callback that shows the parsed events of a batch, untruncated.
 
     The executors print their own partitions, so no batch is collected to the
-    driver.
+    driver. ``shown`` gets the :func:`digest` of the printed rows of each batch.
     """
 
     def show(batch: DataFrame, batch_id: int) -> None:
-        batch.foreachPartition(print_rows(batch_id, out))
+        hashed = batch.withColumn("digest", F.xxhash64(*batch.columns))
+        printed = digest(hashed.mapInArrow(print_rows(batch_id, out), "digest long"))
+        if shown is not None:
+            shown[batch_id] = printed
 
     return show
 
 
 def start_preview(
     log_stream: DataFrame, checkpoint: str, out=None, trigger: dict | None = None,
+    shown: dict[int, tuple[int, int]] | None = None,
 ) -> StreamingQuery:
     """Show the parsed, flattened events of every micro-batch; nothing is stored."""
     writer = (
-        parse_log(log_stream).writeStream.foreachBatch(preview_writer(out))
+        parse_log(log_stream).writeStream.foreachBatch(preview_writer(out, shown))
         .option("checkpointLocation", checkpoint)
     )
     if trigger:

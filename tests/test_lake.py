@@ -14,8 +14,9 @@ from shopflow.plans import jobs
 from shopflow.plans.refresh import METRIC_NAMES, refresh_metrics
 from shopflow.session import read_table
 from shopflow.sources.lake import latest_run, scan_metric_table
+from shopflow.sources.log import stream_log
 from shopflow.sources.points import scan_points
-from tests.fixtures import CLEAN, DIRTY, write_tables
+from tests.fixtures import CLEAN, DIRTY, log_frame, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -188,3 +189,32 @@ def test_a_later_sync_with_defaults_replaces_a_higher_value(spark):
     for messages, mean in ((CLEAN, 73.5), (without_largest, 60.0)):
         jobs.sync_serving_layer(spark, write_tables(spark, messages), store=store).collect()
         assert [r.value for r in views.latest_aov(scan_points(spark, store)).collect()] == [mean]
+
+
+def test_an_update_publishes_days_that_got_events_and_retries_failed_metrics(spark, monkeypatch):
+    work = tempfile.mkdtemp(prefix="shopflow-update-")
+    places = (f"{work}/lake", f"{work}/checkpoint", f"{work}/metrics", f"{work}/points")
+
+    def update(messages, as_of, write_seq):
+        log_frame(spark, messages).coalesce(1).write.mode("append").parquet(f"{work}/log")
+        status = serving.update_batch_layer(stream_log(spark, f"{work}/log"), *places, as_of, write_seq).collect()
+        stored = scan_points(spark, places[-1], "batch")
+        days = stored.where((F.col("write_seq") == write_seq) & F.col("measurement").isin("events_per_day", "events_per_hour"))
+        return {r.metric: r.status for r in status}, {(r.measurement, r.time.day, r.value) for r in days.collect()}
+
+    assert update(CLEAN, "2026-03-01", 1)[1] >= {("events_per_day", 25, 8.0), ("events_per_day", 26, 2.0)}
+
+    real = serving.sync_metric
+
+    def fail(metric, name, *args):
+        if name == "events_per_hour":
+            raise OSError("store unavailable")  # a simulated failure
+        return real(metric, name, *args)
+
+    monkeypatch.setattr(serving, "sync_metric", fail)
+    status, days = update([CLEAN[0]], "2026-03-02", 2)       # a late event of the older day
+    assert status["events_per_hour"] == "failed" and days == {("events_per_day", 25, 9.0)}
+    monkeypatch.setattr(serving, "sync_metric", real)
+    status, days = update([DIRTY[0]], "2026-03-03", 3)       # nothing new with a time
+    assert days == {("events_per_hour", 25, 6.0), ("events_per_hour", 25, 3.0)}
+    assert status["events_per_day"] == "skipped" and status["aov"] == "written"

@@ -222,14 +222,24 @@ def test_text_log_round_trip_through_the_ingest(spark, scratch, data_dir):
 def test_preview_prints_each_row_in_full(spark):
     import io
 
+    from pyspark.sql import functions as F
+
     from shopflow.sources.log import parse_log
 
-    rows = parse_log(log_frame(spark, CLEAN)).collect()
+    rows = parse_log(log_frame(spark, CLEAN)).withColumn("digest", F.lit(1))
     out = io.StringIO()
-    live.print_rows(7, out)(iter(rows))
+    passed = list(live.print_rows(7, out)(iter(rows.toArrow().to_batches())))
     lines = out.getvalue().splitlines()
-    assert len(lines) == len(CLEAN) and all(ln.startswith("batch 7: Row(") for ln in lines)
-    assert "items=[Row(product_id=1002, quantity=3), Row(product_id=1002, quantity=1)" in lines[7]
+    assert len(lines) == len(CLEAN) == sum(map(len, passed)) and all(ln.startswith("batch 7: {'id': 'e") for ln in lines)
+    assert "'items': [{'product_id': 1002, 'quantity': 3}, {'product_id': 1002, 'quantity': 1}" in lines[7]
+
+
+def test_a_preview_that_shows_nothing_fails(spark, sf001, monkeypatch):
+    from shopflow.plans import jobs
+
+    monkeypatch.setattr(live, "print_rows", lambda *args: lambda batches: (b.select(["digest"]).slice(0, 0) for b in batches))
+    with pytest.raises(RuntimeError, match="showed 0 rows"):
+        jobs.parse_log_preview(spark, sf001)
 
 
 def test_without_now_messages_get_their_arrival_time(spark):
