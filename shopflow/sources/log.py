@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from shopflow.functions.time import event_time
 from shopflow.schema import AS_SENT, LOG, RAW_COLUMNS
+from shopflow.sources.folders import is_directory
 
 
 def decode_payload(log: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -111,14 +112,6 @@ def read_log(spark: SparkSession, path: str, fmt: str = "parquet", **options) ->
     return spark.read.options(**options).parquet(path)
 
 
-def is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a folder, on any file system Spark can reach."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory()
-
-
 def stream_table(spark: SparkSession, tables_dir: str, name: str = "event_log", **options) -> DataFrame:
     """Stream a log table kept as ``<tables_dir>/<name>.parquet``, a folder or a single file.
 

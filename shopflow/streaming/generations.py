@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopflow.sources.folders import is_whole, numbered, write_whole
+
 Merge = Callable[[DataFrame], DataFrame]
 
 
@@ -36,41 +38,22 @@ class Generations:
         """Store one micro-batch of a checkpoint whose micro-batch 0 has the number ``first``."""
         begin = first + batch_id - batch_id % self.batches
         spark = rows.sparkSession
-        if not self._complete(spark, begin):
+        if not is_whole(spark, f"{self._folder(begin)}/base"):
             base = rows.limit(0) if begin == first else self.read(spark, before=begin)
-            _write(base.withColumn("batch", F.lit(begin - 1).cast("long")), f"{self._folder(begin)}/base")
-        _write(rows.withColumn("batch", F.lit(first + batch_id).cast("long")), f"{self._folder(begin)}/batches/number={first + batch_id}")
+            write_whole(base.withColumn("batch", F.lit(begin - 1).cast("long")), f"{self._folder(begin)}/base")
+        write_whole(rows.withColumn("batch", F.lit(first + batch_id).cast("long")), f"{self._folder(begin)}/batches/number={first + batch_id}")
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame | None:
         """The merged rows of the newest generation, or None if there is none.
 
         ``before`` passes over generations from that number on.
         """
-        found = [n for n in self._numbers(spark) if before is None or n < before]
-        for begin in sorted(found, reverse=True):
-            if self._complete(spark, begin):
+        found = [n for n in numbered(spark, self.path, "from") if before is None or n < before]
+        for begin in reversed(found):
+            if is_whole(spark, f"{self._folder(begin)}/base"):
                 files = spark.read.option("recursiveFileLookup", "true").parquet(self._folder(begin))
                 return self.merge(files)
         return None
 
     def _folder(self, begin: int) -> str:
         return f"{self.path.rstrip('/')}/from={begin}"
-
-    def _complete(self, spark: SparkSession, begin: int) -> bool:
-        fs, path = _file_system(spark, f"{self._folder(begin)}/base/_SUCCESS")
-        return fs.exists(path)
-
-    def _numbers(self, spark: SparkSession) -> list[int]:
-        fs, path = _file_system(spark, self.path)
-        names = [status.getPath().getName() for status in fs.listStatus(path)] if fs.exists(path) else []
-        return [int(name.removeprefix("from=")) for name in names if name.startswith("from=")]
-
-
-def _write(rows: DataFrame, folder: str) -> None:
-    rows.write.mode("append").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-
-
-def _file_system(spark: SparkSession, path: str):
-    """Hadoop's file system of a path, and the path in its form."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path

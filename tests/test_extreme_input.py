@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from shopflow.functions.lineproto import line_text, with_value_text
-from shopflow.operators.unified import allocated_lines
+from shopflow.operators.unified import allocated_lines, top_products_by_revenue
 from shopflow.plans import jobs
 from shopflow.schema import POINT, POINT_COLUMNS
 from shopflow.sources.log import parse_log
@@ -60,7 +60,7 @@ def test_totals_are_split_exactly(spark, total, cents):
 
 
 def test_points_written_after_compaction_under_an_old_sequence_are_read(spark, tmp_path):
-    store, compacted = str(tmp_path / "store"), str(tmp_path / "compacted")
+    store = str(tmp_path / "store")
 
     def write(measurement: str, seq: int) -> None:
         point = dict.fromkeys(POINT_COLUMNS) | {
@@ -70,15 +70,15 @@ def test_points_written_after_compaction_under_an_old_sequence_are_read(spark, t
         write_points(spark.createDataFrame([tuple(point[f.name] for f in POINT)], POINT), store, "batch", measurement)
 
     write("aov", 5)
-    compact_points(spark, store, compacted)
+    assert compact_points(spark, store) == -1       # a writer could still be busy
     write("top_users", 5)
+    assert compact_points(spark, store) == 0
     write("funnel_counts", 4)
-    found = {r.measurement for r in scan_points(spark, store, compacted=compacted).collect()}
-    assert found == {"aov", "top_users", "funnel_counts"}
+    assert {r.measurement for r in scan_points(spark, store).collect()} == {"aov", "top_users", "funnel_counts"}
 
 
 def test_compaction_lowers_the_file_count_and_time_ranges_open_only_their_days(spark, tmp_path):
-    store, compacted = str(tmp_path / "store"), str(tmp_path / "compacted")
+    store = str(tmp_path / "store")
     for seq in range(6):
         hours = spark.range(72).selectExpr(
             "'speed' layer", "'sales' measurement", "'total' field", "timestamp'2026-01-01' + make_interval(0, 0, 0, 0, id) time",
@@ -86,13 +86,13 @@ def test_compaction_lowers_the_file_count_and_time_ranges_open_only_their_days(s
             *(f"string(null) {tag}" for tag in ("event_type", "product_id", "user_id", "stage", "ratio")),
         )
         write_points(hours, store, "speed", "sales")
-    compact_points(spark, store, compacted)
     assert len(scan_points(spark, store).inputFiles()) == 18
-    assert len(scan_points(spark, compacted).inputFiles()) == 3
-    assert {r.value for r in scan_points(spark, store, compacted=compacted).collect()} == {5.0}
+    compact_points(spark, store, writing=False)
+    assert len(scan_points(spark, store).inputFiles()) == 3
+    assert {r.value for r in scan_points(spark, store).collect()} == {5.0}
 
     one_day = scan_points(spark, store, "speed", start="2026-01-02 05:00:00", stop="2026-01-02 07:00:00")
-    assert sorted({r.time.hour for r in one_day.collect()}) == [5, 6] and one_day.count() == 12
+    assert sorted({r.time.hour for r in one_day.collect()}) == [5, 6] and one_day.count() == 2
     plan = one_day._jdf.queryExecution().executedPlan().toString()
     assert "day" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
@@ -102,3 +102,10 @@ def test_a_cutoff_within_an_hour_or_day_is_refused(spark, sf0001):
         jobs.unified_events_hourly(spark, sf0001, cutoff="2026-02-25 10:30:00")
     with pytest.raises(ValueError, match="start of a UTC day"):
         jobs.unified_revenue_daily(spark, sf0001, cutoff_day="2026-02-25 10:00:00")
+
+
+def test_revenue_beyond_a_long_of_cents_is_summed(spark):
+    order = {"event_type": "compra", "ts": datetime(2026, 1, 1), "total": Decimal("9999999999999999.99"), "items": [(1, 1)]}
+    schema = "event_type string, ts timestamp, total decimal(18,2), items array<struct<product_id: bigint, quantity: int>>"
+    live = spark.createDataFrame([tuple(order.values())] * 11, schema)
+    assert [r.revenue for r in top_products_by_revenue(live).collect()] == [float(11 * order["total"])]

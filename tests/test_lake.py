@@ -12,6 +12,7 @@ from shopflow.operators import views
 from shopflow.operators.points import upsert_points
 from shopflow.plans import jobs
 from shopflow.plans.refresh import METRIC_NAMES, refresh_metrics
+from shopflow.schema import POINT, POINT_COLUMNS
 from shopflow.session import read_table
 from shopflow.sources.lake import latest_run, scan_metric_table
 from shopflow.sources.log import stream_log
@@ -171,11 +172,12 @@ def test_compacted_point_store_answers_like_the_full_one(spark, tables):
     refresh_metrics(spark, read_table(spark, tables, "shop_events"), root)
     serving.sync_serving(spark, root, store, "2026-03-01 00:00:00", 100)
     write_points(live_points(log_frame(spark, CLEAN), "2026-03-10", 0), store, "speed", "sales")
-    upto = compact_points(spark, store, f"{work}/compacted")
-    assert upto == {"batch": 100, "speed": 0}
+    assert compact_points(spark, store, writing=False) == 0
     serving.sync_serving(spark, root, store, "2026-03-02 00:00:00", 101)
     write_points(live_points(log_frame(spark, CLEAN + DIRTY), "2026-03-10", 1), store, "speed", "sales")
-    full, fast = scan_points(spark, store), scan_points(spark, store, compacted=f"{work}/compacted")
+    fast = scan_points(spark, store)
+    written = [spark.read.schema(POINT).parquet(f"{store}/generation={n}").select(*POINT_COLUMNS) for n in (0, 1)]
+    full = written[0].union(written[1])
     a, b = upsert_points(full), upsert_points(fast)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     for name, panel in views.PANELS.items():
