@@ -19,6 +19,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SAFE = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 #: Characters from which a long text is encoded in parts.
 PART = 1 << 16
+#: White space of a length that the split pattern can't take. A run is one match of it, but for
+#: its last character where other text follows.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = re.compile(f"[{SPACE}]{{{PART},}}")
+NO_SPACE = re.compile(f"[^{SPACE}]")
 #: Texts whose ids and bytes are held at once in a round trip.
 ROWS = 1000
 
@@ -85,11 +90,35 @@ def _encoding(ranks: bytes, split: str) -> tiktoken.Encoding:
 
 
 def _encode(encoding: tiktoken.Encoding, text: str) -> np.ndarray:
-    return np.concatenate([np.array(encoding.encode_ordinary(part), "int32") for part in parts(text)])
+    return np.concatenate([np.array(encode_part(encoding, part), "int32") for part in parts(text)])
+
+
+def encode_part(encoding: tiktoken.Encoding, part: str) -> list[int]:
+    """The ids of one of a text's ``parts``; special strings are text."""
+    if is_long_space(part):
+        return encoding._encode_single_piece(part)
+    return encoding.encode_ordinary(part)
+
+
+def is_long_space(part: str) -> bool:
+    return len(part) >= PART - 1 and not NO_SPACE.search(part)
 
 
 def parts(text: str) -> Iterator[str]:
-    """A long text in parts that are encoded as they would be within the whole."""
+    """A long text in parts that are encoded as they would be within the whole.
+
+    Long white space is a part of its own, to be merged without being split.
+    """
+    at = 0
+    if len(text) >= PART:
+        for run in LONG_SPACE.finditer(text):
+            yield from _short_parts(text[at : run.start()])
+            at = run.end() - (run.end() < len(text))
+            yield text[run.start() : at]
+    yield from _short_parts(text[at:])
+
+
+def _short_parts(text: str) -> Iterator[str]:
     at = 0
     while len(text) - at > PART and (cut := SAFE.search(text, at + PART)):
         yield text[at : cut.start()]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopflow.llm.codec import SPLIT, parts
+from shopflow.llm.codec import SPLIT, encode_part, is_long_space, parts
 
 #: Characters beyond the Latin, Greek and Cyrillic letters.
 OTHER_SCRIPTS = re.compile("[^\x00-\u052d\u2000-\u206f\u20a0-\u20b8]")
@@ -101,7 +101,9 @@ class _Encoder:
     def encode(self, text: str) -> bytes:
         ids = []
         for part in parts(text):
-            if OTHER_SCRIPTS.search(part):
+            if is_long_space(part):
+                ids.append(np.array(encode_part(self._merges, part), "<u4").tobytes())
+            elif OTHER_SCRIPTS.search(part):
                 found = self._tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids
                 ids.append(np.array(found, "<u4").tobytes())
             else:

@@ -64,18 +64,28 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, max_distance: int =
     null if there are none. Other columns are ignored; no rows give no rows.
     """
     prints = settle(documents.select("doc_id", simhash(F.col("text"), shingle).alias("print")))
-    classes = prints.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("first"))
-    linked = connected_components(_links(classes, max_distance))
-    found = classes.join(linked, F.col("first") == F.col("node"), "left").select(
-        F.col("print"), F.coalesce("component", "first").alias("component_id")
-    )
-    return prints.join(found, "print", "left").select(
+    return prints.join(_groups(prints, max_distance), "print", "left").select(
         "doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
 
 
+def _groups(prints: DataFrame, max_distance: int) -> DataFrame:
+    """``(print, component_id, first)`` for each fingerprint of documents with an id.
+
+    ``first`` marks the one fingerprint of a component that stands for it, which the
+    document ``component_id`` has.
+    """
+    classes = prints.where("doc_id is not null").groupBy("print").agg(F.min("doc_id").alias("doc_id"))
+    links = _links(classes.select("print", F.col("print").alias("first")), max_distance)
+    linked = settle(connected_components(links).join(classes, F.col("node") == F.col("print")).select("component", "doc_id", "print"))
+    smallest = linked.groupBy("component").agg(F.min(F.struct("doc_id", "print")).alias("smallest"))
+    tied = linked.join(smallest, "component").select("print", "smallest")
+    own = F.coalesce("smallest", F.struct("doc_id", "print"))
+    return classes.join(tied, "print", "left").select("print", own["doc_id"].alias("component_id"), (own["print"] == F.col("print")).alias("first"))
+
+
 def _links(classes: DataFrame, max_distance: int) -> DataFrame:
-    """Links between the first documents of fingerprints, enough to connect all near ones."""
+    """Links between the ``first`` ids of fingerprints, enough to connect all near ones."""
     masks = [sum(255 << 8 * i for i in kept) for kept in combinations(range(8), 8 - max_distance)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     entries = F.array(*(F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(signed)))
@@ -163,15 +173,18 @@ def _near_in_one(prints: np.ndarray, distance: int) -> np.ndarray:
 def without_near_duplicates(documents: DataFrame, shingle: int = 3, max_distance: int = 3) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest ``doc_id``.
 
-    All columns are kept. Of rows that repeat an id one stays, and all without an id do.
+    All columns are kept. Documents that share an id but not their text are told apart by
+    their fingerprints, so a group never loses its last one. All rows without an id stay.
     """
-    groups = near_duplicates(documents, shingle, max_distance)
-    chosen = groups.where("doc_id = component_id").select("doc_id")
-    order = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.col("row")["text"]))
-    stay = (
-        documents.select("doc_id", F.struct("*").alias("row"))
-        .join(chosen, "doc_id", "left_semi")
-        .withColumn("place", F.row_number().over(order))
-        .where("place = 1")
-    )
-    return stay.select("row.*").union(documents.where("doc_id is null"))
+    prints = settle(documents.select("doc_id", simhash(F.col("text"), shingle).alias("print")))
+    chosen = settle(_groups(prints, max_distance).where("first").select(F.col("component_id").alias("doc_id"), "print"))
+    ids = prints.groupBy("doc_id").agg(F.min("print").alias("least"), F.max("print").alias("most"))
+    shared = settle(ids.where("doc_id is not null and least != most").select("doc_id"))
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    alone = rows.join(chosen, "doc_id", "left_semi").join(shared, "doc_id", "left_anti").withColumn("print", F.lit(0).cast("long"))
+    # Only texts with a shared id need their fingerprint again.
+    several = rows.join(shared, "doc_id", "left_semi").withColumn("print", simhash(F.col("row")["text"], shingle))
+    order = Window.partitionBy("doc_id", "print").orderBy(F.xxhash64(F.col("row")["text"]))
+    stay = alone.union(several.join(chosen, ["doc_id", "print"], "left_semi").select(*alone.columns))
+    first = stay.withColumn("place", F.row_number().over(order)).where("place = 1")
+    return first.select("row.*").union(documents.where("doc_id is null"))

@@ -5,6 +5,7 @@ All texts, numbers and addresses are made up for the tests.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
 import random
@@ -15,12 +16,13 @@ from itertools import combinations
 import numpy as np
 import pytest
 import sentencepiece
+import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopflow.llm import forest, inner_products, packing, personal, sharding, simhash, toxicity, urls
-from shopflow.llm.codec import BytePairCodec
+from shopflow.llm.codec import SPLIT, BytePairCodec
 from shopflow.llm.components import connected_components
 from shopflow.llm.counts import TokenCounter
 
@@ -85,6 +87,13 @@ def test_simhash_groups_equal_all_pairs(spark, documents):
     assert sorted(i for i in ids if i is not None) == sorted(set(expected.values())) and None in ids
 
 
+def test_different_texts_with_one_id_both_stay(spark):
+    texts = ["one two three four", "a wholly different text", "one two three four", "nothing like the others here", "a wholly different text"]
+    frame = spark.createDataFrame(list(zip([5, 5, 5, 6, 9], texts)), "doc_id long, text string")
+    kept = sorted((r.doc_id, r.text) for r in simhash.without_near_duplicates(frame).collect())
+    assert kept == [(5, texts[1]), (5, texts[0]), (6, texts[3])]
+
+
 def test_near_fingerprints_of_a_large_group_are_all_linked():
     chance = np.random.default_rng(2)
     prints = np.unique(chance.integers(0, 1 << 12, 700) | (5 << 40))
@@ -256,6 +265,28 @@ def test_codec_round_trip_encodes_and_decodes_alike(documents, nothing):
     assert nothing.select(codec.round_trip(F.col("text"))).count() == 0
 
 
+def test_ids_equal_the_library_also_with_long_white_space(spark):
+    path = vocabulary("byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    library = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    texts = [t or "" for t in TEXTS] + [f"a{space * 70_000}b c{space * 66_000}" for space in (" ", "\n", "\u3000", " \t")]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = frame.select("doc_id", BytePairCodec(path).encode(F.col("text")).alias("ids")).collect()
+    assert all(r.ids == library.encode_ordinary(texts[r.doc_id]) for r in found)
+
+    # The library gives up on these; a run is one match of its pattern, but for a last blank before a word.
+    run = " " * 2_000_000
+    texts = [run, run + "x", "x" + run, f"x{run}x"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.ids for r in frame.select("doc_id", BytePairCodec(path).encode(F.col("text")).alias("ids")).collect()}
+    whole, most, word = library._encode_single_piece(run), library._encode_single_piece(run[1:]), library.encode_ordinary(" x")
+    x = library.encode_ordinary("x")
+    assert found == {0: whole, 1: most + word, 2: x + whole, 3: x + most + word}
+    packed = packing.pack(frame, vocabulary("byte_bpe_50k.json")).groupBy("doc_id").agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("all"))
+    assert [r.n == r["all"] > 1 for r in packed.collect()] == [True] * 4
+
+
 def test_token_counts_equal_the_library_at_every_word_and_budget(documents):
     counter = TokenCounter(vocabulary("piece_bpe_32k.model"))
     library = sentencepiece.SentencePieceProcessor(model_file=vocabulary("piece_bpe_32k.model"))
