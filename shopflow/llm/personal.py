@@ -6,27 +6,23 @@ for instance); what passes is personal data. Others propose what that pattern
 misses, such as one of two card numbers in a row, or a phone number without its
 country. These must pass the rule too, and boosted trees judge them by format and
 context, which tells a phone number from an order number with the same digits. The
-trees learn from the checked matches of all documents and from labelled examples; a
-threshold that is calibrated on documents kept aside decides. All formats and contexts
-together have few different values, so the trees judge each combination once, and
-documents only look theirs up.
+trees learn from labelled examples only, and a threshold that is calibrated on examples
+kept aside decides. So a text's spans depend on nothing but the text, and one pass finds them.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import lru_cache, reduce
+from zlib import crc32
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopflow.llm.settle import settle
-
 KINDS = ("email", "ip", "card", "phone")
-#: Part of the accepted matches kept aside that must be right.
+#: Part of the accepted examples kept aside that must be right.
 PRECISION = 0.95
 #: The features of a span and how many values each has.
 FEATURES = {"kind": 4, "digits": 32, "separators": 16, "groups": 8, "lead": 3, "before": 4, "after": 4, "named": 3}
@@ -72,6 +68,11 @@ WIDER = (
         r"(?![ .,/-]?[0-9])",
         r"[0-9]{2}\)?[ ./-]?[0-9]{2}(?:[ .-]?[0-9]){4}",
     ),
+    Generator(  # 0049 30 1234567, and digits without a gap, which only words ahead can tell
+        "phone",
+        r"(?<![0-9A-Za-z+.,/_-])(?<![0-9][ )])(?:00[1-9][0-9]{0,2}(?:[ /-](?:\([0-9]{1,5}\)|[0-9]{1,8})){1,5}|[0-9]{9,12})(?![ .,/_-]?[0-9])(?![A-Za-z_])",
+        r"[0-9]{9}|00[1-9][0-9]{0,2}[ /-]",
+    ),
     Generator(  # name (at) example (dot) com, name at example dot com, name@example . com
         "email",
         r"(?iu)(?<![a-z0-9._%+-])[a-z0-9._%+-]++(?:(?: ?[\[({] ?(?:at|ät|arroba|arobase|@) ?[\])}] ?| ?@ ?)[a-z0-9-]++"
@@ -86,20 +87,26 @@ WIDER = (
         r"[0-9][\[(](?:\.|dot)[\])][0-9]|[0-9A-Fa-f]:[0-9A-Fa-f]{0,4}:[0-9A-Fa-f]",
     ),
 )
-#: Made-up texts to learn from: every wider match is personal data in the first, and none in the second.
-PERSONAL = (
-    "555-010-1234", "(555) 010-1234", "555 010 1234", "555.010.1234", "call 555-010-1234", "phone: (555) 010-1234", "tel 555 010 1234",
-    "030 1234567", "030/1234567", "(030) 1234567", "0171 123 45 67", "tel. 030 1234567.", "01 23 45 67 89", "01.23.45.67.89", "01-23-45-67-89.",
-    "612 34 56 78", "91 234 56 78", "tel. 612 34 56 78", "tel. 612 345 678", "call 612.345.678", "phone 612-345-678",
-    "jo (at) example (dot) com", "jo[at]example.org,", "jo at example dot com.", "jo@example . com", "mail jo (at) example.org",
-    "10[.]0[.]0[.]25", "2001:db8:0:0:0:0:0:1", "2001:db8::1,",
-    "555-010-1234.", "(555) 010-1234,", "phone number is (555) 010-1234.", "call 555 010 1234!", "4111 1111 1111 1111", "4111111111111111.",
+#: Last parts of addresses, without those that are common words.
+ENDINGS = "com|org|net|edu|gov|info|biz|io|eu|de|fr|es|uk|ch|nl|pt|mx|ar|ca"
+#: Made-up examples. These are personal data whatever is ahead, unless that names a thing.
+CLEAR = (
+    "555-010-1234", "(555) 010-1234", "555 010 1234", "555.010.1234", "030 1234567", "030/1234567", "(030) 1234567", "0171 123 45 67",
+    "0171-1234567", "01 23 45 67 89", "01.23.45.67.89", "01-23-45-67-89", "612 34 56 78", "91 234 56 78", "0049 30 1234567", "0033 1 23 45 67 89",
 )
-IMPERSONAL = (
-    "order 555-010-1234", "part no. 555-010-1234", "invoice 555 010 1234", "ref. 555.010.1234", "item (555) 010-1234",
-    "order 030 1234567", "part no. 030/1234567", "invoice 01 23 45 67 89", "item 612 34 56 78", "ref. 01.23.45.67.89",
-    "612 345 678", "612.345.678", "712 345 678.", "order 612 345 678", "order number is 555-010-1234.", "x555-010-1234", "555-010-1234x", "/555-010-1234", "=555.010.1234",
+#: These are phone numbers only where the text says so.
+UNCLEAR = ("612 345 678", "612.345.678", "612-345-678", "2125550101", "030123456", "491711234567")
+#: These are personal data everywhere.
+ALWAYS = (
+    "jo (at) example (dot) com", "jo[at]example.org", "jo at example dot com", "jo@example . net", "jo (at) example.de", "jo arroba example punto es",
+    "10[.]0[.]0[.]25", "2001:db8:0:0:0:0:0:1", "2001:db8::1", "4111 1111 1111 1111", "4111111111111111",
 )
+NEVER = ("stay at home dot then", "is at work point two", "one (at) a (dot) time", "sat@ noon . later", "all at sea dot after")
+#: What can surround an example: nothing telling, a person's word, a thing's word, or signs of a longer code.
+NEUTRAL = ("{}", "{}.", "and {}, then", "on {} today", "({})", "“{}”")
+PERSONS = ("call {}", "tel. {}.", "phone: {}, then", "fax number is {}", "mobile ({})")
+THINGS = ("order {}", "part no. {}.", "invoice {}, then", "ref: {}", "item number is {}")
+CODES = ("x{}", "{}x", "/{}", "={}", "#{}", "_{}", "{}_1", "{}/x")
 EMPTY = "array<struct<kind: int, start: int, end: int, code: int>>"
 
 
@@ -111,8 +118,8 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     plain patterns find, ``spans`` that and what the trees add. Null texts have none.
     """
     proposed = _propose(documents)
-    accepted = _accepted_codes(proposed)
-    chosen = F.filter("wider", lambda s: s["code"].isin(accepted)) if accepted else F.array().cast(EMPTY)
+    trees = fit(documents.sparkSession)
+    chosen = F.filter("wider", lambda s: _checked(s["code"]) & trees.accept(s["code"]))
     plain = F.filter("plain", lambda s: _checked(s["code"]))
     found = proposed.select("row", plain.alias("plain"), chosen.alias("wider"))
     added = F.filter("wider", lambda s: ~F.exists("plain", lambda p: (p["start"] < s["end"]) & (s["start"] < p["end"])))
@@ -197,7 +204,10 @@ def _code(kind: int, match: Column, before: Column, after: Column) -> Column:
         "phone": F.length(digits).between(9, 15),
     }[KINDS[kind]]
     groups = F.size(F.split(F.regexp_replace(match, "^[^0-9]+|[^0-9]+$", ""), "[^0-9]+"))
-    lead = F.when(match.startswith("+"), 2).when(match.rlike(r"^\(?0"), 1).otherwise(0)
+    if KINDS[kind] == "email":
+        lead = match.rlike(f"(?i)[^a-z](?:{ENDINGS})[^a-z]*$").cast("int")
+    else:
+        lead = F.when(match.startswith("+"), 2).when(match.rlike(r"^\(?0"), 1).otherwise(0)
     values = [
         F.lit(kind), F.least(F.length(digits), F.lit(31)), separators, F.least(groups, F.lit(7)), lead,
         _touching(F.right(before, F.lit(1))), _touching(F.left(after, F.lit(1))), _named(F.right(before, F.lit(30))),
@@ -213,55 +223,103 @@ def _named(before: Column) -> Column:
 
 
 def _touching(character: Column) -> Column:
-    """What is next to a span: white space or nothing, a letter, a digit, or a sign."""
-    return F.when(character.rlike(r"^\s*$"), 0).when(character.rlike(r"^\p{L}"), 1).when(character.rlike("^[0-9]"), 2).otherwise(3)
+    """What is next to a span: nothing, white space or punctuation; a letter; a digit; or another sign."""
+    ends = character.rlike(r"""^(?:$|[\s.,;:!?()\[\]{}"'“”„«»¿¡])""")
+    return F.when(ends, 0).when(character.rlike(r"^\p{L}"), 1).when(character.rlike("^[0-9]"), 2).otherwise(3)
 
 
 def _checked(code: Column) -> Column:
     return code % 2 == 1
 
 
-def _accepted_codes(proposed: DataFrame) -> list[int]:
-    """Feature combinations that pass their rule and that the trees take for personal data.
+@dataclass(frozen=True)
+class SpanTrees:
+    """Boosted trees over the features in a span's code.
 
-    The trees learn from the examples and from whether the plain matches of three
-    quarters of the documents passed their rule; the others set the threshold.
+    A tree is the number it adds, or ``(feature, most, left, right)``: values up to ``most``
+    go left. A span is personal data if the sum is at least ``threshold``.
     """
-    aside = (F.xxhash64(F.col("row")["text"], F.lit("aside")) % 4 == 0).alias("aside")
-    seen = F.concat(
-        F.transform("plain", lambda s: F.struct(s["code"].alias("code"), F.lit("plain").alias("source"))),
-        F.transform("wider", lambda s: F.struct(s["code"].alias("code"), F.lit("wider").alias("source"))),
-    )
-    counts = settle(proposed.select(aside, F.inline(seen)).groupBy("code", "source", "aside").count().coalesce(1))
-    if counts.where((F.col("source") == "wider") & _checked(F.col("code"))).isEmpty():
-        return []
-    texts = [(text, float(label)) for label, group in enumerate((IMPERSONAL, PERSONAL)) for text in group]
-    spark = proposed.sparkSession
-    found = _propose(spark.createDataFrame(texts, "text string, label double").coalesce(1)).select("row.label", "wider").collect()
-    lessons = [(s["code"], "example", False, 1.0, r["label"]) for r in found for s in r["wider"]]
-    examples = spark.createDataFrame(lessons, "code int, source string, aside boolean, weight double, label double")
-    total = counts.where("source = 'plain' and not aside").agg(F.sum("count")).first()[0] or 1
-    matches = counts.select(
-        "code", "source", "aside", (F.col("count") * (len(texts) / total)).alias("weight"), _checked(F.col("code")).cast("double").alias("label")
-    )
-    rest, features = F.floor(F.col("code") / 2), []
-    for name, values in reversed(FEATURES.items()):
-        features.append((rest % values).cast("double").alias(name))
-        rest = F.floor(rest / values)
-    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(matches.union(examples).select("*", *features))
-    trees = GBTClassifier(weightCol="weight", maxIter=10, maxDepth=5, seed=1).fit(table.where("source != 'wider' and not aside"))
-    judged = trees.transform(table.where("source = 'wider' or aside"))
-    rows = judged.select("code", "source", "label", "weight", vector_to_array("probability")[1].alias("p")).collect()
-    threshold = _threshold([(r["p"], r["label"], r["weight"]) for r in rows if r["source"] == "plain"])
-    return sorted({r["code"] for r in rows if r["source"] == "wider" and r["label"] and r["p"] >= threshold})
-
-
-def _threshold(judged: list[tuple[float, float, float]]) -> float:
-    """The lowest probability, 0.5 at least, from which ``PRECISION`` of the weight is right."""
-    lowest, right, taken = 0.5, 0.0, 0.0
-    judged = sorted((j for j in judged if j[0] >= 0.5), reverse=True)
-    for i, (p, label, weight) in enumerate(judged):
-        right, taken = right + weight * label, taken + weight
-        if i + 1 == len(judged) or judged[i + 1][0] < p:
-            lowest = p if right >= PRECISION * taken else lowest
+
+    trees: tuple
+    threshold: float
+
+    def accept(self, code: Column) -> Column:
+        sizes = list(FEATURES.values())
+
+        def value(feature: int) -> Column:
+            below = reduce(lambda a, b: a * b, sizes[feature + 1 :], 2)
+            return F.floor(code / below) % sizes[feature]
+
+        def grown(tree) -> Column:
+            if not isinstance(tree, tuple):
+                return F.lit(tree)
+            feature, most, left, right = tree
+            return F.when(value(feature) <= most, grown(left)).otherwise(grown(right))
+
+        return reduce(lambda a, b: a + b, map(grown, self.trees)) >= self.threshold
+
+    def evidence(self, values: list[int]) -> float:
+        """The sum for one span's features."""
+
+        def reach(tree) -> float:
+            while isinstance(tree, tuple):
+                feature, most, left, right = tree
+                tree = left if values[feature] <= most else right
+            return tree
+
+        return sum(map(reach, self.trees))
+
+
+def labelled_texts() -> list[tuple[str, int]]:
+    """Made-up texts and whether the wider spans in them are personal data."""
+    rules = (
+        (CLEAR, NEUTRAL + PERSONS, 1), (CLEAR, THINGS + CODES, 0), (UNCLEAR, PERSONS, 1), (UNCLEAR, NEUTRAL + THINGS + CODES, 0),
+        (ALWAYS, NEUTRAL + PERSONS + THINGS, 1), (NEVER, NEUTRAL + PERSONS + THINGS, 0),
+    )
+    return [(place.format(span), label) for spans, places, label in rules for span in spans for place in places]
+
+
+@lru_cache(maxsize=1)
+def fit(spark: SparkSession) -> SpanTrees:
+    """Learn from three quarters of the labelled texts; the others set the threshold."""
+    texts = spark.createDataFrame(labelled_texts(), "text string, label int").coalesce(1)
+    lessons = [
+        (r["label"], crc32(r["text"].encode()) % 4 == 0, _features(span["code"]))
+        for r in _propose(texts).select("row.*", "wider").collect()
+        for span in r["wider"]
+        if span["code"] % 2
+    ]
+    table = spark.createDataFrame([(float(label), *values) for label, kept, values in lessons if not kept], ["label", *FEATURES]).coalesce(1)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(table)
+    model = GBTClassifier(maxIter=6, maxDepth=5, stepSize=0.5, seed=1).fit(vectors)
+    trees = tuple(_tree(tree._java_obj.rootNode(), weight) for tree, weight in zip(model.trees, model.treeWeights))
+    grown = SpanTrees(trees, 0.0)
+    return SpanTrees(trees, _threshold([(grown.evidence(values), label) for label, kept, values in lessons if kept]))
+
+
+def _features(code: int) -> list[int]:
+    values, rest = [], code // 2
+    for size in reversed(FEATURES.values()):
+        values.append(rest % size)
+        rest //= size
+    return values[::-1]
+
+
+def _tree(node, weight: float):
+    """A fitted tree as plain numbers and tuples."""
+    if node.numDescendants() == 0:
+        return weight * node.prediction()
+    split = node.split()
+    return split.featureIndex(), split.threshold(), _tree(node.leftChild(), weight), _tree(node.rightChild(), weight)
+
+
+def _threshold(judged: list[tuple[float, int]]) -> float:
+    """The least evidence, 0 at least, from which ``PRECISION`` of the examples are right."""
+    right = taken = 0
+    lowest = 0.0
+    judged = sorted((j for j in judged if j[0] >= 0), reverse=True)
+    for i, (evidence, label) in enumerate(judged):
+        right, taken = right + label, taken + 1
+        if i + 1 == len(judged) or judged[i + 1][0] < evidence:
+            lowest = evidence if right >= PRECISION * taken else lowest
     return lowest

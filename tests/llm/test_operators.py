@@ -244,6 +244,21 @@ def test_national_numbers_and_written_out_addresses_are_redacted(spark):
     assert found == {i: clean or text for i, (text, clean) in enumerate(cases.items())}
 
 
+def test_spans_depend_on_the_text_alone_and_on_more_than_the_format(spark):
+    # None of these phrases is among the examples that the trees learn from.
+    cases = {
+        "Reach me on 555-010-1234 today": "Reach me on [PHONE] today", "look at example dot matrix printers": None,
+        "meet me at home dot not there": None, "My tel 2125550101": "My tel [PHONE]", "Ring 0049 30 1234567 now": "Ring [PHONE] now",
+        "llámame al 655 12 34 56": "llámame al [PHONE]", "ISBN 9783161484100": None, "our order 0221 9876543": None, "within 1700000000 seconds": None,
+        "write to mary.smith (at) uni-koeln (dot) de please": "write to [EMAIL] please", "population 612 345 678 people": None,
+    }
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    crowd = spark.range(80).selectExpr("id + 100 AS doc_id", "if(id % 2 = 0, 'Ruf +49 30 1234567' || id % 10, 'a' || id || '@example.com 1 + 1 = 2') AS text")
+    for table in (frame, frame.union(crowd)):
+        found = {r.doc_id: r.text for r in personal.redact(table).where("doc_id < 100").collect()}
+        assert found == {i: clean or text for i, (text, clean) in enumerate(cases.items())}
+
+
 def test_long_runs_of_digits_and_letters_are_searched(spark):
     texts = ["1" * 200_000, "1.1." * 20_000, "a" * 300_000 + "@", "a.b." * 20_000 + "@x"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
