@@ -181,10 +181,14 @@ def without_near_duplicates(documents: DataFrame, shingle: int = 3, max_distance
     ids = prints.groupBy("doc_id").agg(F.min("print").alias("least"), F.max("print").alias("most"))
     shared = settle(ids.where("doc_id is not null and least != most").select("doc_id"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    alone = rows.join(chosen, "doc_id", "left_semi").join(shared, "doc_id", "left_anti").withColumn("print", F.lit(0).cast("long"))
+
+    def one_of_each(found: DataFrame, *keys: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64(F.col("row")["text"]))
+        return found.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")
+
+    alone = rows.join(chosen, "doc_id", "left_semi").join(shared, "doc_id", "left_anti")
     # Only texts with a shared id need their fingerprint again.
     several = rows.join(shared, "doc_id", "left_semi").withColumn("print", simhash(F.col("row")["text"], shingle))
-    order = Window.partitionBy("doc_id", "print").orderBy(F.xxhash64(F.col("row")["text"]))
-    stay = alone.union(several.join(chosen, ["doc_id", "print"], "left_semi").select(*alone.columns))
-    first = stay.withColumn("place", F.row_number().over(order)).where("place = 1")
-    return first.select("row.*").union(documents.where("doc_id is null"))
+    several = several.join(chosen, ["doc_id", "print"], "left_semi")
+    stay = one_of_each(alone, "doc_id").union(one_of_each(several, "doc_id", "print"))
+    return stay.union(documents.where("doc_id is null"))
