@@ -46,6 +46,8 @@ def audit_filters(documents: DataFrame, labels: DataFrame, conditions: dict[str,
     marked = failing.withColumn("bit", bits)
     gone = marked.select("row", F.explode(F.filter(everything, lambda earlier: earlier.bitwiseAND(F.col("bit")) != 0)).alias("earlier"))
     due = marked.select("*", F.explode(F.filter(everything, lambda earlier: earlier.bitwiseAND(F.col("bit")) == 0)).alias("earlier"))
+    # Stored, the relation is small, but each row stands for half of all sets, so both sides are always sorted and merged.
+    gone = gone.hint("merge")
     case = ["part", "filter", "earlier"]
     removed = due.join(gone, ["row", "earlier"], "left_anti").groupBy(case).agg(
         F.count("*").alias("removed"), F.sum("good").alias("good_lost"), F.sum("toxic").alias("toxic_lost")

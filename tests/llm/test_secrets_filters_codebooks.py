@@ -175,6 +175,13 @@ def test_filter_interactions_equal_applying_every_order(spark, tables, no_rows):
     assert jobs.filter_interactions(spark, no_rows).count() == 0
 
 
+def test_failing_rows_of_the_filter_audit_are_not_broadcast(spark, tables):
+    """However small they are when stored, each stands for many sets of earlier filters."""
+    plan = jobs.filter_interactions(spark, tables)._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "LeftAnti" in line or "LeftSemi" in line]
+    assert len(joins) == 2 and all("SortMergeJoin" in join for join in joins)
+
+
 def plain_codes(rows):
     """Codebooks, and rows of (vec_id, code, error, label), by comparing every part with every entry."""
     kept = [r for r in rows if r.embedding and all(x is not None and np.isfinite(x) for x in r.embedding)]
