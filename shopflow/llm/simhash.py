@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopflow.llm.components import connected_components, fold
+from shopflow.llm.ids import split_by_ids
 from shopflow.llm.settle import settle
 
 #: Entries of up to so many fingerprints are compared side by side in one go.
@@ -187,8 +188,8 @@ def without_near_duplicates(documents: DataFrame, shingle: int = 3, max_distance
         return found.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")
 
     alone = rows.join(chosen, "doc_id", "left_semi").join(shared, "doc_id", "left_anti")
-    # Only texts with a shared id need their fingerprint again.
-    several = rows.join(shared, "doc_id", "left_semi").withColumn("print", simhash(F.col("row")["text"], shingle))
+    # Only texts with a shared id need their fingerprint again; the others are left where they are.
+    several = split_by_ids(rows, shared)[0].join(shared, "doc_id", "left_semi").withColumn("print", simhash(F.col("row")["text"], shingle))
     several = several.join(chosen, ["doc_id", "print"], "left_semi")
     stay = one_of_each(alone, "doc_id").union(one_of_each(several, "doc_id", "print"))
     return stay.union(documents.where("doc_id is null"))
